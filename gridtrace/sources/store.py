@@ -40,6 +40,32 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Sizes and modification times of input files, to key restartable state.
+
+    A restarted job finds the state of an earlier attempt only while its
+    inputs are unchanged.
+    """
+    parts = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            parts.append(f"{path}:missing")
+            continue
+        status = fs.getFileStatus(p)
+        if status.isDirectory():
+            total, latest = 0, 0
+            it = fs.listFiles(p, True)
+            while it.hasNext():
+                f = it.next()
+                total += f.getLen()
+                latest = max(latest, f.getModificationTime())
+            parts.append(f"{path}:{total}:{latest}")
+        else:
+            parts.append(f"{path}:{status.getLen()}:{status.getModificationTime()}")
+    return "|".join(parts)
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace a positions (id, latitude, longitude) or seed-id table."""
     cols = ["id", "latitude", "longitude"] if "latitude" in df.columns else ["id"]
