@@ -8,7 +8,7 @@ last), as one aggregation on id with a map-side partial step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtrace import schemas
@@ -29,13 +29,6 @@ def read_colonies(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.COLONIES).parquet(path)
 
 
-def _earliest_first(c: str) -> list[Column]:
-    return [
-        F.col(c).isNull().alias(f"{c}_missing"),
-        F.coalesce(F.unix_micros(c), F.lit(0)).alias(f"{c}_micros"),
-    ]
-
-
 def case_table(state: DataFrame) -> DataFrame:
     """Resolve a case state to one row per id: 'the case table'.
 
@@ -43,12 +36,11 @@ def case_table(state: DataFrame) -> DataFrame:
     deadDate, then the earliest recoveredDate, nulls last in each. Rows
     with a null id are dropped. Dates are returned as stored.
     """
-    key = F.struct(
-        *_earliest_first("infectedDate"),
-        *_earliest_first("deadDate"),
-        *_earliest_first("recoveredDate"),
-        *[F.col(c) for c in schemas.DATE_COLUMNS],
+    order = ",".join(
+        f"'{c}_missing', {c} IS NULL, '{c}_micros', coalesce(unix_micros({c}), 0L)" for c in schemas.DATE_COLUMNS
     )
+    payload = ",".join(f"'{c}', {c}" for c in schemas.DATE_COLUMNS)
+    key = F.expr(f"named_struct({order}, {payload})")
     best = state.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min(key).alias("w"))
     return best.select("id", *[F.col(f"w.{c}").alias(c) for c in schemas.DATE_COLUMNS])
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtrace import schemas
-from gridtrace.functions.geo import finite
 
 # Validation rules in the order they are checked; a row reports the first
 # rule it breaks.
@@ -32,34 +31,32 @@ def clean_label(c: Column) -> Column:
     return F.when(t != F.lit(""), t)
 
 
+_NON_FINITE = "(isnan({c}) OR abs({c}) = double('inf'))"
+
+# The validation rules as SQL text: each rule assumes the earlier ones hold.
+_RULES = [
+    ("missing_key", "id IS NULL OR snapshot IS NULL OR observed_at IS NULL"),
+    ("missing_coordinate", "latitude IS NULL OR longitude IS NULL"),
+    ("non_finite", f"{_NON_FINITE.format(c='latitude')} OR {_NON_FINITE.format(c='longitude')}"),
+    ("out_of_range", "abs(latitude) > 90.0D OR abs(longitude) > 180.0D"),
+    ("null_island", "latitude = 0.0D AND longitude = 0.0D"),
+]
+
+
 def invalid_reason() -> Column:
     """First validation rule a ping breaks, or null for a valid ping."""
-    lat, lon = F.col("latitude"), F.col("longitude")
-    inf = F.lit(float("inf"))
-    return (
-        F.when(
-            F.col("id").isNull() | F.col("snapshot").isNull() | F.col("observed_at").isNull(),
-            F.lit("missing_key"),
-        )
-        .when(lat.isNull() | lon.isNull(), F.lit("missing_coordinate"))
-        .when(F.isnan(lat) | F.isnan(lon) | (F.abs(lat) == inf) | (F.abs(lon) == inf), F.lit("non_finite"))
-        .when((F.abs(lat) > F.lit(90.0)) | (F.abs(lon) > F.lit(180.0)), F.lit("out_of_range"))
-        .when((lat == F.lit(0.0)) & (lon == F.lit(0.0)), F.lit("null_island"))
-    )
+    cases = " ".join(f"WHEN {cond} THEN '{name}'" for name, cond in _RULES)
+    return F.expr(f"CASE {cases} END")
 
 
 def is_valid() -> Column:
     """True for pings that pass every validation rule."""
-    lat, lon = F.col("latitude"), F.col("longitude")
-    return (
-        F.col("id").isNotNull()
-        & F.col("snapshot").isNotNull()
-        & F.col("observed_at").isNotNull()
-        & finite(lat)
-        & finite(lon)
-        & (F.abs(lat) <= F.lit(90.0))
-        & (F.abs(lon) <= F.lit(180.0))
-        & ~((lat == F.lit(0.0)) & (lon == F.lit(0.0)))
+    return F.expr(
+        "id IS NOT NULL AND snapshot IS NOT NULL AND observed_at IS NOT NULL"
+        " AND latitude IS NOT NULL AND longitude IS NOT NULL"
+        " AND NOT isnan(latitude) AND NOT isnan(longitude)"
+        " AND abs(latitude) <= 90.0D AND abs(longitude) <= 180.0D"
+        " AND NOT (latitude = 0.0D AND longitude = 0.0D)"
     )
 
 
@@ -80,21 +77,21 @@ def _winner_key() -> Column:
     smallest latitude, longitude, colony and source (nulls last). The payload
     rides along as trailing fields so one ``min`` returns the whole row.
     """
-    received_missing = F.col("received_at").isNull()
-    return F.struct(
-        (-F.unix_micros("observed_at")).alias("k_observed"),
-        received_missing.alias("k_received_missing"),
-        F.coalesce(-F.unix_micros("received_at"), F.lit(0)).alias("k_received"),
-        F.col("latitude").alias("k_latitude"),
-        F.col("longitude").alias("k_longitude"),
-        F.col("colony").isNull().alias("k_colony_missing"),
-        F.coalesce(F.col("colony"), F.lit("")).alias("k_colony"),
-        F.col("source").isNull().alias("k_source_missing"),
-        F.coalesce(F.col("source"), F.lit("")).alias("k_source"),
-        F.col("observed_at"),
-        F.col("received_at"),
-        F.col("colony"),
-        F.col("source"),
+    return F.expr(
+        "named_struct("
+        "'k_observed', -unix_micros(observed_at),"
+        "'k_received_missing', received_at IS NULL,"
+        "'k_received', coalesce(-unix_micros(received_at), 0L),"
+        "'k_latitude', latitude,"
+        "'k_longitude', longitude,"
+        "'k_colony_missing', colony IS NULL,"
+        "'k_colony', coalesce(colony, ''),"
+        "'k_source_missing', source IS NULL,"
+        "'k_source', coalesce(source, ''),"
+        "'observed_at', observed_at,"
+        "'received_at', received_at,"
+        "'colony', colony,"
+        "'source', source)"
     )
 
 
