@@ -52,6 +52,40 @@ def days_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(86_400_000_000.0)
 
 
-def label(ts: Column, pattern: str) -> Column:
-    """Format an instant with a datetime pattern in the session time zone (UTC)."""
+def hour_start(ts: Column) -> Column:
+    """The instant truncated to the whole UTC hour."""
+    hour_us = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(hour_us)) * F.lit(hour_us))
+
+
+def _utc_label_sql(c: str, pattern: str) -> str | None:
+    """SQL text formatting an instant as UTC wall-clock text, for common patterns."""
+    us = f"unix_micros({c})"
+    day = f"date_format(date_from_unix_date(CAST(floor({us} / 86400000000D) AS INT)), 'yyyy-MM-dd')"
+    in_day = f"({us} - floor({us} / 86400000000D) * 86400000000L)"
+    hour = f"CAST(floor({in_day} / 3600000000D) AS INT)"
+    minute = f"lpad(CAST(CAST(floor(pmod({in_day}, 3600000000L) / 60000000D) AS INT) AS STRING), 2, '0')"
+    hh24 = f"lpad(CAST({hour} AS STRING), 2, '0')"
+    hh12 = f"lpad(CAST(pmod({hour} + 11, 12) + 1 AS STRING), 2, '0')"
+    forms = {
+        "yyyy-MM-dd HH:mm": f"concat({day}, ' ', {hh24}, ':', {minute})",
+        "yyyy-MM-dd hh:mm": f"concat({day}, ' ', {hh12}, ':', {minute})",
+        "yyyy-MM-dd": day,
+        "yyyy-MM": f"substring({day}, 1, 7)",
+    }
+    return forms.get(pattern)
+
+
+def label(ts: Column | str, pattern: str) -> Column:
+    """Format an instant as UTC wall-clock text.
+
+    The patterns the reports use are computed from the instant's epoch
+    micros, so the label is UTC whatever the session time zone; other
+    patterns fall back to ``date_format`` in the session time zone.
+    """
+    if isinstance(ts, str):
+        text = _utc_label_sql(f"`{ts}`", pattern)
+        if text is not None:
+            return F.expr(f"CASE WHEN `{ts}` IS NULL THEN NULL ELSE {text} END")
+        ts = F.col(ts)
     return F.date_format(ts, pattern)

@@ -64,7 +64,7 @@ def incidence_history(cases: DataFrame, pattern: str = MINUTE) -> DataFrame:
     The default is the minute on the 24-hour clock. ``MINUTE_12H`` gives the
     12-hour label without AM/PM, which merges 02:05 with 14:05.
     """
-    return cases.groupBy(label(F.col("infectedDate"), pattern).alias("dateRep")).agg(
+    return cases.groupBy(label("infectedDate", pattern).alias("dateRep")).agg(
         F.count(F.lit(1)).alias("qty_infected")
     )
 
