@@ -3,9 +3,11 @@
 All three keep their state in Spark's state store under a checkpoint, so a
 restarted query continues from the last committed batch; sinks are either
 Spark's exactly-once file sink or the batch-folder sink of ``sources``.
-State is bounded by a watermark on ``received_at``, the collector's clock,
-which pings arrive in (nearly) in order: rows older than the watermark are
-not kept in state. The delay must cover how far out of order pings arrive.
+De-duplication is exact by default: every distinct ping stays in the state
+store (RocksDB, spilling to local disk and checkpointed), so repeats are
+caught however late or out of order they arrive. Passing ``delay`` bounds the
+state with a watermark on ``received_at`` instead; that is only exact when
+pings never arrive more than ``delay`` out of order.
 """
 
 from __future__ import annotations
@@ -25,7 +27,6 @@ from gridtrace.streaming.sources import (
 )
 
 RAW_COLUMNS = [f.name for f in schemas.RAW_POSITIONS]
-ARRIVAL_DELAY = "1 day"
 LATE_AFTER = 6 * 3600
 
 
@@ -35,7 +36,7 @@ def _normalised(c: str) -> F.Column:
     return F.when(F.isnan(x), F.lit(float("nan"))).otherwise(x + F.lit(0.0))
 
 
-def distinct_pings(stream: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
+def distinct_pings(stream: DataFrame, delay: str | None = None) -> DataFrame:
     """Drop exact repeats of a ping across the whole stream.
 
     Two pings are repeats when all nine columns are equal (nulls equal, NaNs
@@ -44,11 +45,9 @@ def distinct_pings(stream: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
     """
     keyed = stream.withColumns({"_lat_key": _normalised("latitude"), "_lon_key": _normalised("longitude")})
     key = [c for c in RAW_COLUMNS if c not in ("latitude", "longitude")] + ["_lat_key", "_lon_key"]
-    return (
-        keyed.withWatermark("received_at", delay)
-        .dropDuplicates(key)
-        .select(*RAW_COLUMNS)
-    )
+    if delay:
+        keyed = keyed.withWatermark("received_at", delay)
+    return keyed.dropDuplicates(key).select(*RAW_COLUMNS)
 
 
 def dedupe_positions(
@@ -109,7 +108,7 @@ def read_latest_positions(spark: SparkSession, table: str) -> DataFrame:
     return latest_per_key(rows, ["id"]).select("id", "snapshot", "observed_at", "latitude", "longitude")
 
 
-def on_time_pings(stream: DataFrame, delay: str = ARRIVAL_DELAY, late_after_seconds: int = LATE_AFTER) -> DataFrame:
+def on_time_pings(stream: DataFrame, delay: str | None = None, late_after_seconds: int = LATE_AFTER) -> DataFrame:
     """Valid, distinct pings received within ``late_after_seconds`` of observation,
     with their hour window and cleaned colony."""
     valid = distinct_pings(stream.filter(is_valid()), delay)
