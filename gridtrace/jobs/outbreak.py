@@ -3,6 +3,10 @@ per-tile reports, persisted state and the multi-snapshot run."""
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import pathlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -219,15 +223,30 @@ SELECT id, infectedDate, deadDate, recoveredDate FROM fresh WHERE id NOT IN (SEL
 """
 
 
-def _run_root(spark: SparkSession, root: str) -> str:
+@functools.lru_cache(maxsize=1)
+def _code_digest() -> str:
+    """Digest of the library's source, so saved runs of older code are not resumed."""
+    base = pathlib.Path(__file__).resolve().parents[1]
+    h = hashlib.sha1()
+    for path in sorted(base.rglob("*.py")):
+        h.update(path.relative_to(base).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()
+
+
+def _run_root(spark: SparkSession, root: str, run_id: str | None) -> str:
+    """The folder of the run: the same for the same inputs, code, settings and run id."""
     fp = store.input_fingerprint(
         spark, common.table_path(root, "rat_positions"), common.table_path(root, "index_cases")
     )
-    return stable_dir(spark, "outbreak-run", fp, common.PARAMS, common.STEPS, common.HOURS_PER_STEP, common.AS_OF)
+    return stable_dir(
+        spark, "outbreak-run", fp, _code_digest(), run_id, common.PARAMS, common.STEPS, common.HOURS_PER_STEP,
+        common.AS_OF,
+    )
 
 
-def _run(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
-    run_root = _run_root(spark, root)
+def _run(spark: SparkSession, root: str, run_id: str | None = None) -> tuple[str, DataFrame]:
+    run_root = _run_root(spark, root, run_id)
     ingest = f"{run_root}/clean_positions"
     if not store.is_complete(spark, ingest):
         common.clean(spark, root).write.mode("overwrite").partitionBy("snapshot").parquet(ingest)
@@ -239,19 +258,21 @@ def _run(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
     return run_root, final
 
 
-def update_cases_run(spark: SparkSession, root: str) -> DataFrame:
+def update_cases_run(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """The case table after updating from the seeds over all sixteen snapshots.
 
     Cleans the positions once (partitioned by snapshot), then runs the steps;
-    each step's state and reports are saved, and a rerun resumes after the
-    last complete step.
+    each step's state and reports are saved under a run folder keyed by the
+    inputs, the code, the settings and ``run_id``. Calling it again with the
+    same key resumes after the last complete step (and returns at once when
+    the run is complete); a new ``run_id`` starts a separate run.
     """
-    return _run(spark, root)[1]
+    return _run(spark, root, run_id)[1]
 
 
-def run_new_cases_per_step(spark: SparkSession, root: str) -> DataFrame:
+def run_new_cases_per_step(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """New, total and active cases after each step of the sixteen-snapshot run."""
-    run_root, _ = _run(spark, root)
+    run_root, _ = _run(spark, root, run_id)
     return update.step_summary(spark, run_root, common.AS_OF, common.STEPS, common.HOURS_PER_STEP)
 
 

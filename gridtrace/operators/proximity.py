@@ -208,42 +208,45 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def nearest_active_case(
-    points: DataFrame, cases: DataFrame, base_cell: int = 16, growth: int = 2, materialize=None
+    points: DataFrame, cases: DataFrame, base_cell: int = 16, growth: int = 4, materialize=None
 ) -> DataFrame:
     """Per point, the nearest case in tiles (Chebyshev) and the smallest such id.
 
     Exact, with no distance limit, by rings of growing cells: with cells of
-    ``c`` tiles, every case within ``c`` of a point lies in the 3 x 3 block
-    of cells around the point's cell, so a point whose best candidate in
-    that block is within ``c`` is settled. The others move on to cells
-    ``growth`` times larger. Cases are reduced to one row per tile (its
-    smallest id) first. ``materialize`` is called on each round's open points
-    to cut the lineage (default: ``DataFrame.checkpoint``).
+    ``c`` tiles, every case within ``c`` of a tile lies in the 3 x 3 block of
+    cells around that tile's cell, so a tile whose best candidate in the
+    block is within ``c`` is settled; the others move on to cells ``growth``
+    times larger, until a cell spans the whole grid. The search runs on
+    distinct occupied tiles against distinct case tiles (each with its
+    smallest case id), so its work is bounded by the grid's area rather than
+    by the number of entities, and crowded tiles cost nothing extra.
+    ``materialize`` cuts each round's lineage (default:
+    ``DataFrame.checkpoint`` into the shared folder).
     """
     if materialize is None:
         shared_dir(points.sparkSession)
         materialize = _checkpoint
-    case_tiles = (
+    case_tiles = materialize(
         cases.filter(F.col("tile_x").isNotNull() & F.col("tile_y").isNotNull())
         .groupBy(F.col("tile_x").alias("_qx"), F.col("tile_y").alias("_qy"))
         .agg(F.min("id").alias("_qid"))
     )
-    case_tiles = materialize(case_tiles)
     pts = points.select("id", "tile_x", "tile_y")
     if case_tiles.isEmpty():
-        return pts.select("id", F.lit(None).cast("long").alias("nearest_case_id"), F.lit(None).cast("int").alias("tile_distance"))
-    extent = case_tiles.agg(
-        F.min("_qx"), F.max("_qx"), F.min("_qy"), F.max("_qy")
-    ).first()
-    p_ext = pts.agg(F.min("tile_x"), F.max("tile_x"), F.min("tile_y"), F.max("tile_y")).first()
-    lo_x = min(v for v in (extent[0], p_ext[0]) if v is not None)
-    hi_x = max(v for v in (extent[1], p_ext[1]) if v is not None)
-    lo_y = min(v for v in (extent[2], p_ext[2]) if v is not None)
-    hi_y = max(v for v in (extent[3], p_ext[3]) if v is not None)
-    span = max(hi_x - lo_x, hi_y - lo_y, 1)
-
+        return pts.select(
+            "id", F.lit(None).cast("long").alias("nearest_case_id"), F.lit(None).cast("int").alias("tile_distance")
+        )
+    tiles = materialize(pts.filter(F.col("tile_x").isNotNull() & F.col("tile_y").isNotNull()).select("tile_x", "tile_y").distinct())
+    lo_hi = tiles.agg(F.min("tile_x"), F.max("tile_x"), F.min("tile_y"), F.max("tile_y")).first()
+    q_lo_hi = case_tiles.agg(F.min("_qx"), F.max("_qx"), F.min("_qy"), F.max("_qy")).first()
+    span = max(
+        max(lo_hi[1], q_lo_hi[1]) - min(lo_hi[0], q_lo_hi[0]),
+        max(lo_hi[3], q_lo_hi[3]) - min(lo_hi[2], q_lo_hi[2]),
+        1,
+    )
     neighbours = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    remaining = materialize(pts.filter(F.col("tile_x").isNotNull() & F.col("tile_y").isNotNull()))
+    dist = F.greatest(F.abs(F.col("tile_x") - F.col("_qx")), F.abs(F.col("tile_y") - F.col("_qy")))
+    remaining = tiles
     settled = []
     cell = max(1, int(base_cell))
     while True:
@@ -251,21 +254,18 @@ def nearest_active_case(
         q = case_tiles.withColumn("_n", F.explode(neighbours)).withColumns(
             {"_zcx": _cell(F.col("_qx"), cell) + F.col("_n.i"), "_zcy": _cell(F.col("_qy"), cell) + F.col("_n.j")}
         )
-        p = _with_cell(remaining, cell)
-        cand = p.join(q, (F.col("_pcx") == F.col("_zcx")) & (F.col("_pcy") == F.col("_zcy")), "inner")
-        dist = F.greatest(F.abs(F.col("tile_x") - F.col("_qx")), F.abs(F.col("tile_y") - F.col("_qy")))
-        best = cand.groupBy("id").agg(F.min(F.struct(dist.alias("d"), F.col("_qid").alias("c"))).alias("_b"))
-        best = best.select("id", F.col("_b.c").alias("nearest_case_id"), F.col("_b.d").cast("int").alias("tile_distance"))
-        done = best if last else best.filter(F.col("tile_distance") <= F.lit(cell))
-        done = materialize(done)
+        cand = _with_cell(remaining, cell).join(q, (F.col("_pcx") == F.col("_zcx")) & (F.col("_pcy") == F.col("_zcy")))
+        best = cand.groupBy("tile_x", "tile_y").agg(F.min(F.struct(dist.alias("d"), F.col("_qid").alias("c"))).alias("_b"))
+        best = best.select("tile_x", "tile_y", F.col("_b.c").alias("nearest_case_id"), F.col("_b.d").cast("int").alias("tile_distance"))
+        done = materialize(best if last else best.filter(F.col("tile_distance") <= F.lit(cell)))
         settled.append(done)
         if last:
             break
-        remaining = materialize(remaining.join(done.select("id"), "id", "left_anti"))
+        remaining = materialize(remaining.join(done.select("tile_x", "tile_y"), ["tile_x", "tile_y"], "left_anti"))
         if remaining.isEmpty():
             break
         cell *= max(2, int(growth))
     found = settled[0]
     for part in settled[1:]:
         found = found.unionByName(part)
-    return pts.select("id").join(found, "id", "left").select("id", "nearest_case_id", "tile_distance")
+    return pts.join(found, ["tile_x", "tile_y"], "left").select("id", "nearest_case_id", "tile_distance")

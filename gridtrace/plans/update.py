@@ -14,6 +14,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,9 +119,13 @@ def export_reports(cases: DataFrame, susceptible: DataFrame, root: str, as_of: d
     infection. Each is its own Parquet table. Returns the run folder.
     """
     folder = f"{root.rstrip('/')}/{store.run_folder_name(as_of)}"
-    cases_per_tile(cases).write.mode("overwrite").parquet(f"{folder}/infected_tiles")
-    population_extent(susceptible, cases).write.mode("overwrite").parquet(f"{folder}/border_info")
-    incidence_history(cases).write.mode("overwrite").parquet(f"{folder}/infecteds_history")
+    store.write_tables(
+        [
+            (cases_per_tile(cases), f"{folder}/infected_tiles"),
+            (population_extent(susceptible, cases), f"{folder}/border_info"),
+            (incidence_history(cases), f"{folder}/infecteds_history"),
+        ]
+    )
     return folder
 
 
@@ -206,7 +211,9 @@ def run_updates(
     last = min(steps - 1, stop_after) if stop_after is not None else steps - 1
     while k <= last:
         as_of = step_as_of(start, k, hours_per_step)
-        entities = snapshot_entities(clean, k, params.tile_m)
+        # The step's entities feed the update and the three reports; keep
+        # them for the step (recomputed from the clean table if lost).
+        entities = snapshot_entities(clean, k, params.tile_m).persist(StorageLevel.MEMORY_AND_DISK)
         if k not in done:
             if k == 0:
                 table = case_rows(initial_cases(seed_ids, entities, as_of, params))
@@ -220,6 +227,7 @@ def run_updates(
             cases = refresh_positions(saved, entities)
             susceptible = susceptible_entities(entities, saved)
             export_reports(cases, susceptible, reports_root, as_of)
+        entities.unpersist()
         k += 1
     final = max(0, min(last, steps - 1))
     saved = store.read_case_state_step(spark, state_root, final)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtrace import schemas
+from gridtrace.sources import store
 
 # Validation rules in the order they are checked; a row reports the first
 # rule it breaks.
@@ -123,12 +124,9 @@ def ingest_positions(
     prune to one folder. Returns both tables as read back from storage.
     """
     raw = read_positions(spark, raw_path)
-    quarantine_positions(raw).write.mode("overwrite").parquet(quarantine_path)
-    (
-        clean_positions(raw)
-        .write.mode("overwrite")
-        .partitionBy("snapshot")
-        .parquet(clean_path)
+    store.write_tables(
+        [(quarantine_positions(raw), quarantine_path), (clean_positions(raw), clean_path)],
+        partition_by={clean_path: ["snapshot"]},
     )
     clean = spark.read.parquet(clean_path).select(*schemas.CLEAN_POSITION_COLUMNS)
     return clean, spark.read.parquet(quarantine_path)

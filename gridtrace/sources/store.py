@@ -10,6 +10,7 @@ a restarted run resumes after the highest complete step.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,29 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     return "|".join(parts)
 
 
+def write_tables(outputs: list[tuple[DataFrame, str]], partition_by: dict[str, list[str]] | None = None) -> None:
+    """Overwrite several independent Parquet tables as concurrent Spark jobs.
+
+    Small jobs leave most cores idle; submitting them together lets the
+    scheduler run their tasks side by side. Any failure is raised.
+    """
+    partition_by = partition_by or {}
+
+    def write(item: tuple[DataFrame, str]) -> None:
+        df, path = item
+        writer = df.write.mode("overwrite")
+        if path in partition_by:
+            writer = writer.partitionBy(*partition_by[path])
+        writer.parquet(path)
+
+    if len(outputs) == 1:
+        write(outputs[0])
+        return
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        for future in [pool.submit(write, item) for item in outputs]:
+            future.result()
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace a positions (id, latitude, longitude) or seed-id table."""
     cols = ["id", "latitude", "longitude"] if "latitude" in df.columns else ["id"]
