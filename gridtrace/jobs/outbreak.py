@@ -318,3 +318,21 @@ def approx_infected_tile_count(spark: SparkSession, root: str) -> DataFrame:
     hit = tiled.join(cases, "id", "left_semi")
     key = F.shiftleft(F.col("tile_x").cast("long"), 32) + (F.col("tile_y").cast("long") + F.lit(2**31))
     return hit.groupBy("snapshot").agg(F.approx_count_distinct(key, rsd=0.01).alias("infected_tiles"))
+
+
+def _tiles_per_snapshot_sql() -> str:
+    from gridtrace.jobs.sqlparts import step_literal
+
+    s = step_literal(1.0)
+    return with_clause(CLEAN_CTE, CASES_CTE) + f"""
+, o AS (SELECT snapshot, min(latitude) AS lat0, min(longitude) AS lon0 FROM clean GROUP BY snapshot)
+SELECT c.snapshot, count(DISTINCT (CAST(floor((c.latitude - o.lat0) / {s}) AS INTEGER),
+                                   CAST(floor((c.longitude - o.lon0) / {s}) AS INTEGER))) AS infected_tiles
+FROM clean c JOIN o ON c.snapshot = o.snapshot
+WHERE c.id IN (SELECT id FROM cases)
+GROUP BY c.snapshot
+"""
+
+
+# Exact distinct counts for tests; the job's counts must lie within 5% of these.
+INFECTED_TILE_COUNT_EXACT_SQL = _tiles_per_snapshot_sql()
