@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtrace import schemas
 from gridtrace.jobs import common
-from gridtrace.jobs.sqlparts import CASES_CTE, CLEAN_CTE, CLEAN_LABEL, VALID_WHERE, with_clause
+from gridtrace.jobs.sqlparts import CASES_CTE, CLEAN_CTE, CLEAN_LABEL, VALID_WHERE, entities_cte, with_clause
 from gridtrace.operators import colonies as colony_ops
 from gridtrace.operators import movement, quality
 from gridtrace.operators.grid import select_seed_cohort as seed_cohort
@@ -73,6 +73,27 @@ def write_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 WRITE_SNAPSHOT_SQL = with_clause(CLEAN_CTE) + "SELECT id, latitude, longitude FROM clean WHERE snapshot = 0"
 
+def scan_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Store snapshot 0's clean positions as a positions table, then scan it as tiled entities."""
+    path = f"{fresh_dir(spark, 'positions')}/positions"
+    snap = common.clean(spark, root).filter(F.col("snapshot") == common.FIRST_SNAPSHOT)
+    store.write_snapshot(snap, path)
+    return store.scan_positions(spark, path)
+
+
+SCAN_POSITIONS_SQL = with_clause(CLEAN_CTE, entities_cte("ent", 0)) + "SELECT * FROM ent"
+
+
+def scan_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Save the case table as one step's state, then scan that state back."""
+    state_root = fresh_dir(spark, "case-state")
+    path = store.write_case_state(common.cases(spark, root), state_root, 0)
+    return store.scan_cases(spark, path)
+
+
+SCAN_CASES_SQL = with_clause(CASES_CTE) + "SELECT id, infectedDate, deadDate, recoveredDate FROM cases"
+
+
 SEED_COHORT_BELOW = 7300010000000
 
 

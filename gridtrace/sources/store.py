@@ -100,6 +100,23 @@ def step_path(root: str, step: int) -> str:
     return f"{root.rstrip('/')}/step={step}"
 
 
+def scan_positions(spark: SparkSession, path: str, tile_m: float = 1.0) -> DataFrame:
+    """Read a stored positions table as tiled entities with null dates.
+
+    The table holds ``id``, ``latitude`` and ``longitude`` (as written by
+    ``write_snapshot``); tiles are on the grid of the table's own minimum.
+    """
+    from gridtrace.operators.grid import assign_tiles, to_entities
+
+    return to_entities(assign_tiles(spark.read.schema(schemas.POSITIONS).parquet(path), tile_m))
+
+
+def scan_cases(spark: SparkSession, path: str, ids_only: bool = False) -> DataFrame:
+    """Read a saved case state (id and three dates), or with ``ids_only`` a seed-id list."""
+    schema = schemas.SEED_IDS if ids_only else schemas.CASE_STATE
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_case_state(cases: DataFrame, root: str, step: int) -> str:
     """Save id and the three dates as the state of one step.
 
