@@ -307,6 +307,23 @@ FROM upd{k}"""
 )
 
 
+def reproduction_per_step(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Infectious cases, new cases and new cases per infectious case at each step of the run."""
+    run_root, _ = _run(spark, root, run_id)
+    return update.reproduction_per_step(spark, run_root, common.AS_OF, common.STEPS, common.HOURS_PER_STEP)
+
+
+REPRODUCTION_PER_STEP_SQL = with_clause(*_run_chain()) + """
+SELECT step, infectious_cases, new_cases,
+       CASE WHEN infectious_cases > 0 THEN new_cases / infectious_cases END AS reproduction
+FROM (""" + "\nUNION ALL\n".join(
+    f"""SELECT {k} AS step,
+       (SELECT CAST(count(*) FILTER (WHERE {active(f"(TIMESTAMPTZ '2026-05-04 00:00:00+00' + INTERVAL {6 * k} HOUR)")}) AS BIGINT) FROM old{k}) AS infectious_cases,
+       (SELECT CAST(count(*) AS BIGINT) FROM fresh{k}) AS new_cases"""
+    for k in range(16)
+) + ")"
+
+
 def approx_infected_tile_count(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct tiles holding a case, per snapshot, each on its own grid.
 

@@ -258,6 +258,40 @@ def step_summary(
     return out
 
 
+def reproduction_per_step(
+    spark: SparkSession, root: str, start: dt.datetime | str, steps: int, hours_per_step: float = 6.0
+) -> DataFrame:
+    """Cases infectious at each step of a run, the new cases they caused, and the ratio.
+
+    A step's saved state holds the cases it started from (moved onto its
+    snapshot) and the cases it added, which carry the step's time as their
+    infection date. The infectious cases are the former that are still
+    active at the step's time: exactly those whose zones the step used.
+    ``reproduction`` is new cases per infectious case (null when none).
+    All steps are read in one scan and counted in one aggregation.
+    """
+    saved = store.read_case_state_steps(spark, f"{root.rstrip('/')}/state", list(range(steps)))
+    step_us = int(round(hours_per_step * 3_600_000_000))
+    as_of = F.timestamp_micros(F.unix_micros(ts_literal(start)) + F.col("step").cast("long") * F.lit(step_us))
+    is_new = F.col("infectedDate") == as_of
+    per_step = saved.groupBy(F.col("step").cast("int").alias("step")).agg(
+        F.count(F.when(~F.coalesce(is_new, F.lit(False)) & is_active(as_of), 1)).alias("infectious_cases"),
+        F.count(F.when(is_new, 1)).alias("new_cases"),
+    )
+    # Steps whose state is empty have no group; give them zero counts. The
+    # step list has one row per step, so it is broadcast.
+    every = spark.range(steps).select(F.col("id").cast("int").alias("step"))
+    joined = every.join(F.broadcast(per_step), "step", "left")
+    infectious = F.coalesce(F.col("infectious_cases"), F.lit(0)).cast("long")
+    new = F.coalesce(F.col("new_cases"), F.lit(0)).cast("long")
+    return joined.select(
+        "step",
+        infectious.alias("infectious_cases"),
+        new.alias("new_cases"),
+        F.when(infectious > 0, new / infectious).alias("reproduction"),
+    )
+
+
 def merge_new_cases(spark: SparkSession, target_path: str, source: DataFrame) -> DataFrame:
     """Insert the source's ids that the case table lacks; keep existing rows.
 

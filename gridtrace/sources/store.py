@@ -13,6 +13,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from gridtrace import schemas
 from gridtrace.functions.times import as_utc
@@ -135,6 +136,22 @@ def read_case_state_step(spark: SparkSession, root: str, step: int) -> DataFrame
     return spark.read.schema(schemas.CASE_STATE).parquet(path)
 
 
+def read_case_state_steps(spark: SparkSession, root: str, steps: list[int]) -> DataFrame:
+    """Read several steps' saved state in one scan, with their ``step`` number.
+
+    Every step must be complete; the step folders are read as partitions of
+    ``root``, so Spark lists and splits them like one table.
+    """
+    paths = []
+    for k in steps:
+        path = step_path(root, k)
+        if not is_complete(spark, path):
+            raise FileNotFoundError(f"no complete case state at {path}")
+        paths.append(path)
+    schema = T.StructType([*schemas.CASE_STATE.fields, T.StructField("step", T.IntegerType())])
+    return spark.read.schema(schema).option("basePath", root.rstrip("/")).parquet(*paths)
+
+
 def complete_steps(spark: SparkSession, root: str) -> list[int]:
     """Steps under ``root`` whose state was written completely, ascending."""
     steps = []
