@@ -12,9 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtrace import schemas
 from gridtrace.operators.grid import snapshot_entities
 from gridtrace.plans.update import OutbreakParams
 from gridtrace.sources.cases import case_table, read_case_state, read_colonies, read_index_cases
+from gridtrace.session import code_digest, stable_dir
+from gridtrace.sources import store
 from gridtrace.sources.positions import clean_positions, read_positions
 
 # The update a job reports on: the first snapshot, taken at its start.
@@ -37,7 +40,21 @@ def raw_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, root: str) -> DataFrame:
-    return clean_positions(raw_positions(spark, root))
+    """The clean positions, derived once per version of the pings and read back.
+
+    De-duplicating the pings is the costliest step every job shares, so it
+    runs once per version of the input files (and of this library) into a
+    table partitioned by snapshot under the shared folder. Later jobs read
+    only the snapshot folders and columns they need.
+    """
+    raw_path = table_path(root, "rat_positions")
+    folder = stable_dir(spark, "clean-positions", store.input_fingerprint(spark, raw_path), code_digest())
+
+    def write(path: str) -> None:
+        clean_positions(raw_positions(spark, root)).write.partitionBy("snapshot").parquet(path)
+
+    path = store.write_once(spark, folder, write)
+    return spark.read.schema(schemas.CLEAN_POSITIONS).parquet(path).select(*schemas.CLEAN_POSITION_COLUMNS)
 
 
 def entities(spark: SparkSession, root: str, snapshot: int = FIRST_SNAPSHOT, tile_m: float = 1.0) -> DataFrame:

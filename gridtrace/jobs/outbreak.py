@@ -3,10 +3,6 @@ per-tile reports, persisted state and the multi-snapshot run."""
 
 from __future__ import annotations
 
-import functools
-import hashlib
-import pathlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +24,7 @@ from gridtrace.operators import cases as case_ops
 from gridtrace.operators import reports
 from gridtrace.operators.movement import tiled_snapshots
 from gridtrace.plans import update
-from gridtrace.session import fresh_dir, stable_dir
+from gridtrace.session import code_digest, fresh_dir, stable_dir
 from gridtrace.sources import store
 from gridtrace.sources.cases import case_rows, seed_ids
 
@@ -223,34 +219,20 @@ SELECT id, infectedDate, deadDate, recoveredDate FROM fresh WHERE id NOT IN (SEL
 """
 
 
-@functools.lru_cache(maxsize=1)
-def _code_digest() -> str:
-    """Digest of the library's source, so saved runs of older code are not resumed."""
-    base = pathlib.Path(__file__).resolve().parents[1]
-    h = hashlib.sha1()
-    for path in sorted(base.rglob("*.py")):
-        h.update(path.relative_to(base).as_posix().encode())
-        h.update(path.read_bytes())
-    return h.hexdigest()
-
-
 def _run_root(spark: SparkSession, root: str, run_id: str | None) -> str:
     """The folder of the run: the same for the same inputs, code, settings and run id."""
     fp = store.input_fingerprint(
         spark, common.table_path(root, "rat_positions"), common.table_path(root, "index_cases")
     )
     return stable_dir(
-        spark, "outbreak-run", fp, _code_digest(), run_id, common.PARAMS, common.STEPS, common.HOURS_PER_STEP,
+        spark, "outbreak-run", fp, code_digest(), run_id, common.PARAMS, common.STEPS, common.HOURS_PER_STEP,
         common.AS_OF,
     )
 
 
 def _run(spark: SparkSession, root: str, run_id: str | None = None) -> tuple[str, DataFrame]:
     run_root = _run_root(spark, root, run_id)
-    ingest = f"{run_root}/clean_positions"
-    if not store.is_complete(spark, ingest):
-        common.clean(spark, root).write.mode("overwrite").partitionBy("snapshot").parquet(ingest)
-    clean = spark.read.parquet(ingest)
+    clean = common.clean(spark, root)
     seeds = seed_ids(common.index_cases(spark, root))
     final = update.run_updates(
         spark, clean, seeds, run_root, common.AS_OF, common.STEPS, common.PARAMS, common.HOURS_PER_STEP

@@ -17,12 +17,13 @@ same snapshot) never resolve a column to the wrong side.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtrace import schemas
-from gridtrace.session import shared_dir
+from gridtrace.session import fresh_dir
 from gridtrace.operators.cases import active_cases
 from gridtrace.operators.grid import buffer_tiles
 
@@ -203,8 +204,20 @@ def area_at_risk(zones: DataFrame, entities: DataFrame, distance: int = 10) -> D
     )
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint()
+def _written_under(folder: str):
+    """Cut lineage by writing each table once to Parquet under ``folder`` and reading it back.
+
+    Unlike ``DataFrame.checkpoint`` without a cache, the input is computed
+    once; the copy lives in the shared folder, so it survives lost executors.
+    """
+    count = itertools.count()
+
+    def write(df: DataFrame) -> DataFrame:
+        path = f"{folder}/part-{next(count)}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    return write
 
 
 def nearest_active_case(
@@ -220,12 +233,11 @@ def nearest_active_case(
     distinct occupied tiles against distinct case tiles (each with its
     smallest case id), so its work is bounded by the grid's area rather than
     by the number of entities, and crowded tiles cost nothing extra.
-    ``materialize`` cuts each round's lineage (default:
-    ``DataFrame.checkpoint`` into the shared folder).
+    ``materialize`` cuts each round's lineage (default: a Parquet copy in a
+    new folder under the shared folder).
     """
     if materialize is None:
-        shared_dir(points.sparkSession)
-        materialize = _checkpoint
+        materialize = _written_under(fresh_dir(points.sparkSession, "nearest-case"))
     case_tiles = materialize(
         cases.filter(F.col("tile_x").isNotNull() & F.col("tile_y").isNotNull())
         .groupBy(F.col("tile_x").alias("_qx"), F.col("tile_y").alias("_qy"))

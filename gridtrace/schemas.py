@@ -77,3 +77,9 @@ def require_columns(df, columns, what: str = "input") -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"{what} lacks required columns {missing}; has {df.columns}")
+
+# The clean positions table as stored: one row per (id, snapshot).
+CLEAN_POSITIONS = T.StructType(
+    [f for f in RAW_POSITIONS.fields if f.name in CLEAN_POSITION_COLUMNS and f.name != "snapshot"]
+    + [T.StructField("snapshot", T.IntegerType())]
+)

@@ -9,7 +9,9 @@ work out of the box while a cluster never writes to a machine-local path.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import pathlib
 import tempfile
 import uuid
 
@@ -105,3 +107,14 @@ def stable_dir(spark: SparkSession, name: str, *key: object) -> str:
     """
     digest = hashlib.sha1("|".join(map(str, key)).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/{name}-{digest}"
+
+
+@functools.lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of the library's source, so tables saved by older code are not reused."""
+    base = pathlib.Path(__file__).resolve().parent
+    h = hashlib.sha1()
+    for path in sorted(base.rglob("*.py")):
+        h.update(path.relative_to(base).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()

@@ -10,6 +10,8 @@ a restarted run resumes after the highest complete step.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +99,22 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").parquet(path)
 
 
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """The path of a complete copy of a derived table under ``folder``, written if none exists.
+
+    Each writer uses its own ``attempt=<uuid>`` subfolder and nothing is
+    ever overwritten, so concurrent or failed attempts cannot damage a copy
+    that readers use; readers take the first complete attempt by name.
+    """
+    for name in sorted(list_children(spark, folder)):
+        path = f"{folder.rstrip('/')}/{name}"
+        if name.startswith("attempt=") and is_complete(spark, path):
+            return path
+    path = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}"
+    write(path)
+    return path
+
+
 def step_path(root: str, step: int) -> str:
     return f"{root.rstrip('/')}/step={step}"
 

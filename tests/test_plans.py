@@ -7,6 +7,8 @@ filter reaches the Parquet scan and unused columns are not read.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from gridtrace.jobs import cases, grid, history, ingest, movement, outbreak, proximity
@@ -57,9 +59,12 @@ def test_zone_join_is_an_equi_join_on_cells(spark, data_root, job):
 
 
 def test_snapshot_filter_and_pruning_reach_the_scan(spark, data_root):
+    """One snapshot's entities read one partition of the clean table, and only coordinates."""
     df = grid.snapshot_entities(spark, f"{data_root}/sf0.001")
     text = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    parts = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
-    assert pushed and all("EqualTo(snapshot,0)" in line for line in pushed)
-    assert schemas and all("device_tag" not in line for line in schemas)
+    assert parts and all(re.search(r"\(snapshot#\d+ = 0\)", line) for line in parts)
+    assert "Exchange hashpartitioning" not in text
+    unused = ("observed_at", "received_at", "colony", "source", "device_tag")
+    assert schemas and all(not any(c in line for c in unused) for line in schemas)
