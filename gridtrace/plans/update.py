@@ -234,28 +234,38 @@ def run_updates(
     return refresh_positions(saved, snapshot_entities(clean, final, params.tile_m))
 
 
+def _saved_steps(spark: SparkSession, root: str, start: dt.datetime | str, steps: int, hours_per_step: float):
+    """Every step's saved state in one scan, and each row's step time as a column."""
+    saved = store.read_case_state_steps(spark, f"{root.rstrip('/')}/state", list(range(steps)))
+    step_us = int(round(hours_per_step * 3_600_000_000))
+    as_of = F.timestamp_micros(F.unix_micros(ts_literal(start)) + F.col("step").cast("long") * F.lit(step_us))
+    return saved, as_of
+
+
+def _every_step(spark: SparkSession, steps: int, per_step: DataFrame, counts: list[str]) -> DataFrame:
+    """One row per step 0..steps-1; steps with empty state get zero counts.
+
+    ``per_step`` has at most one row per step, so it is broadcast.
+    """
+    every = spark.range(steps).select(F.col("id").cast("int").alias("step"))
+    joined = every.join(F.broadcast(per_step), "step", "left")
+    return joined.select("step", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
 def step_summary(
     spark: SparkSession, root: str, start: dt.datetime | str, steps: int, hours_per_step: float = 6.0
 ) -> DataFrame:
-    """New, total and active cases of every saved step of a run."""
-    state_root = f"{root.rstrip('/')}/state"
-    parts = []
-    for k in range(steps):
-        as_of = step_as_of(start, k, hours_per_step)
-        saved = store.read_case_state_step(spark, state_root, k)
-        t = ts_literal(as_of)
-        parts.append(
-            saved.agg(
-                F.lit(k).alias("step"),
-                F.count(F.when(F.col("infectedDate") == t, 1)).alias("new_cases"),
-                F.count(F.lit(1)).alias("total_cases"),
-                F.count(F.when(is_active(as_of), 1)).alias("active_cases"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """New, total and active cases of every saved step of a run.
+
+    All steps are read in one scan and counted in one aggregation.
+    """
+    saved, as_of = _saved_steps(spark, root, start, steps, hours_per_step)
+    per_step = saved.groupBy(F.col("step").cast("int").alias("step")).agg(
+        F.count(F.when(F.col("infectedDate") == as_of, 1)).alias("new_cases"),
+        F.count(F.lit(1)).alias("total_cases"),
+        F.count(F.when(is_active(as_of), 1)).alias("active_cases"),
+    )
+    return _every_step(spark, steps, per_step, ["new_cases", "total_cases", "active_cases"])
 
 
 def reproduction_per_step(
@@ -270,25 +280,16 @@ def reproduction_per_step(
     ``reproduction`` is new cases per infectious case (null when none).
     All steps are read in one scan and counted in one aggregation.
     """
-    saved = store.read_case_state_steps(spark, f"{root.rstrip('/')}/state", list(range(steps)))
-    step_us = int(round(hours_per_step * 3_600_000_000))
-    as_of = F.timestamp_micros(F.unix_micros(ts_literal(start)) + F.col("step").cast("long") * F.lit(step_us))
+    saved, as_of = _saved_steps(spark, root, start, steps, hours_per_step)
     is_new = F.col("infectedDate") == as_of
     per_step = saved.groupBy(F.col("step").cast("int").alias("step")).agg(
         F.count(F.when(~F.coalesce(is_new, F.lit(False)) & is_active(as_of), 1)).alias("infectious_cases"),
         F.count(F.when(is_new, 1)).alias("new_cases"),
     )
-    # Steps whose state is empty have no group; give them zero counts. The
-    # step list has one row per step, so it is broadcast.
-    every = spark.range(steps).select(F.col("id").cast("int").alias("step"))
-    joined = every.join(F.broadcast(per_step), "step", "left")
-    infectious = F.coalesce(F.col("infectious_cases"), F.lit(0)).cast("long")
-    new = F.coalesce(F.col("new_cases"), F.lit(0)).cast("long")
-    return joined.select(
-        "step",
-        infectious.alias("infectious_cases"),
-        new.alias("new_cases"),
-        F.when(infectious > 0, new / infectious).alias("reproduction"),
+    counts = _every_step(spark, steps, per_step, ["infectious_cases", "new_cases"])
+    return counts.withColumn(
+        "reproduction",
+        F.when(F.col("infectious_cases") > 0, F.col("new_cases") / F.col("infectious_cases")),
     )
 
 
