@@ -306,6 +306,29 @@ FROM (""" + "\nUNION ALL\n".join(
 ) + ")"
 
 
+def exposure_time_per_entity(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Per entity ever inside a zone during the run: steps exposed, first exposure, first infection."""
+    run_root, _ = _run(spark, root, run_id)
+    return update.exposure_per_entity(
+        spark, run_root, common.clean(spark, root), common.AS_OF, common.STEPS, common.PARAMS, common.HOURS_PER_STEP
+    )
+
+
+EXPOSURE_TIME_PER_ENTITY_SQL = with_clause(
+    *_run_chain(),
+    "\nexposed AS (" + "\nUNION ALL\n".join(
+        f"""SELECT {k} AS step, s.id FROM sus{k} s WHERE EXISTS (
+  SELECT 1 FROM zones{k} z WHERE s.tile_x BETWEEN z.x_min AND z.x_max AND s.tile_y BETWEEN z.y_min AND z.y_max)"""
+        for k in range(16)
+    ) + ")",
+    "\ninfected AS (" + "\nUNION ALL\n".join(f"SELECT {k} AS step, id FROM fresh{k}" for k in range(16)) + ")",
+) + """
+SELECT e.id, CAST(count(*) AS BIGINT) AS exposed_steps, min(e.step) AS first_exposed_step,
+       (SELECT min(i.step) FROM infected i WHERE i.id = e.id) AS infected_step
+FROM exposed e GROUP BY e.id
+"""
+
+
 def approx_infected_tile_count(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct tiles holding a case, per snapshot, each on its own grid.
 

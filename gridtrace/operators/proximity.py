@@ -43,9 +43,13 @@ def infection_zones(cases: DataFrame, distance: int, as_of: dt.datetime | str) -
     return buffer_tiles(act.select("tile_x", "tile_y").distinct(), distance).select(*schemas.ZONE_COLUMNS)
 
 
-def _zone_cells(zones: DataFrame, cell: int) -> DataFrame:
-    """One row per zone and cell it touches, with private column names."""
+def _zone_cells(zones: DataFrame, cell: int, by: list[str] | None = None) -> DataFrame:
+    """One row per zone and cell it touches, with private column names.
+
+    ``by`` columns (such as the step) are carried as ``_zb_<name>``.
+    """
     z = zones.select(
+        *[F.col(c).alias(f"_zb_{c}") for c in by or []],
         F.col("x_min").alias("_zx_min"),
         F.col("x_max").alias("_zx_max"),
         F.col("y_min").alias("_zy_min"),
@@ -86,11 +90,21 @@ def points_in_zones(points: DataFrame, zones: DataFrame, distance: int = 10) ->
     )
 
 
-def exposed_entities(points: DataFrame, zones: DataFrame, distance: int = 10) -> DataFrame:
-    """Points inside at least one zone, once each, with their own columns."""
+def exposed_entities(
+    points: DataFrame, zones: DataFrame, distance: int = 10, by: list[str] | None = None
+) -> DataFrame:
+    """Points inside at least one zone, once each, with their own columns.
+
+    With ``by`` (columns present in both inputs, such as a step number), a
+    point only counts zones of its own group; the group columns join the
+    cell in the equi-join key.
+    """
     cell = zone_cell_size(distance)
     p = _with_cell(points, cell)
-    return p.join(_zone_cells(zones, cell), _inside(), "left_semi").drop("_pcx", "_pcy")
+    cond = _inside()
+    for c in by or []:
+        cond = cond & (F.col(c) == F.col(f"_zb_{c}"))
+    return p.join(_zone_cells(zones, cell, by), cond, "left_semi").drop("_pcx", "_pcy")
 
 
 def zones_per_tile(tiles: DataFrame, zones: DataFrame, distance: int = 10) -> DataFrame:

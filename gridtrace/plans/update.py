@@ -28,7 +28,8 @@ from gridtrace.operators.cases import (
     refresh_positions,
     susceptible_entities,
 )
-from gridtrace.operators.grid import snapshot_entities
+from gridtrace.operators.grid import buffer_tiles, snapshot_entities
+from gridtrace.operators.movement import tiled_snapshots
 from gridtrace.operators.outcomes import assign_outcomes, bernoulli_sample
 from gridtrace.operators.proximity import exposed_entities, infection_zones
 from gridtrace.operators.reports import cases_per_tile, incidence_history, population_extent
@@ -293,6 +294,51 @@ def reproduction_per_step(
     )
 
 
+def exposure_per_entity(
+    spark: SparkSession,
+    root: str,
+    clean: DataFrame,
+    start: dt.datetime | str,
+    steps: int,
+    params: OutbreakParams,
+    hours_per_step: float = 6.0,
+) -> DataFrame:
+    """Per entity ever inside a zone during a run: steps exposed, first such step, first infection step.
+
+    Rebuilds every step's exposure from the saved states in one plan: the
+    cases a step started from are its state's rows not infected at the
+    step's time, placed on the step's snapshot; the active ones span the
+    step's zones; the step's susceptibles are its snapshot's entities that
+    are not among those cases. Exposure is counted before sampling, so it
+    includes entities the draw spared. All steps share one range join, with
+    the step in the join key.
+    """
+    saved, as_of = _saved_steps(spark, root, start, steps, hours_per_step)
+    is_new = F.coalesce(F.col("infectedDate") == as_of, F.lit(False))
+    ent = (
+        tiled_snapshots(clean.filter(F.col("snapshot") < F.lit(steps)), params.tile_m)
+        .select(F.col("snapshot").cast("int").alias("step"), "id", "tile_x", "tile_y")
+    )
+    old = saved.filter(~is_new)
+    placed = old.join(ent, ["step", "id"])
+    zones = buffer_tiles(
+        placed.filter(is_active(as_of) & F.col("tile_x").isNotNull() & F.col("tile_y").isNotNull())
+        .select("step", "tile_x", "tile_y")
+        .distinct(),
+        params.distance,
+    ).select("step", *schemas.ZONE_COLUMNS)
+    susceptible = ent.join(old.select("step", "id"), ["step", "id"], "left_anti")
+    exposed = exposed_entities(susceptible, zones, params.distance, by=["step"])
+    per_entity = exposed.groupBy("id").agg(
+        F.count(F.lit(1)).alias("exposed_steps"),
+        F.min("step").alias("first_exposed_step"),
+    )
+    infected = saved.filter(is_new).groupBy("id").agg(F.min(F.col("step").cast("int")).alias("infected_step"))
+    return per_entity.join(infected, "id", "left").select(
+        "id", "exposed_steps", F.col("first_exposed_step").cast("int"), "infected_step"
+    )
+
+
 def merge_new_cases(spark: SparkSession, target_path: str, source: DataFrame) -> DataFrame:
     """Insert the source's ids that the case table lacks; keep existing rows.
 
