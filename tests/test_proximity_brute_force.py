@@ -67,6 +67,28 @@ def test_points_in_zones_and_exposure(spark, seed, distance):
     assert got_counts == counts
 
 
+@pytest.mark.parametrize("seed,distance", [(6, 10), (7, 1)])
+def test_exposure_within_groups(spark, seed, distance):
+    """With a group column, a point only counts zones of its own group."""
+    rows, zone_rows = [], []
+    for step in range(3):
+        points, cases = _world(seed + step, distance)
+        rows += [(step, i, x, y) for i, x, y in points]
+        zone_rows += [(step, *z) for z in _zones(cases[: 4 + step], distance)]
+    pdf = spark.createDataFrame(rows, "step INT, " + PTS)
+    zdf = spark.createDataFrame(zone_rows, "step INT, x_min INT, x_max INT, y_min INT, y_max INT")
+    want = sorted(
+        {
+            (s, i)
+            for s, i, x, y in rows
+            for zs, x0, x1, y0, y1 in zone_rows
+            if zs == s and x0 <= x <= x1 and y0 <= y <= y1
+        }
+    )
+    got = sorted((r.step, r.id) for r in exposed_entities(pdf, zdf, distance, by=["step"]).collect())
+    assert got == want
+
+
 @pytest.mark.parametrize("seed,distance", [(4, 10), (5, 2)])
 def test_case_contacts(spark, seed, distance):
     points, cases = _world(seed, distance)
