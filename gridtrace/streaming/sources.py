@@ -14,7 +14,7 @@ batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,9 +64,16 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def latest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
-    """For every key, the row written by the highest batch."""
-    w = Window.partitionBy(*key).orderBy(F.col("batch").desc())
-    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank", "batch")
+    """For every key, the row written by the highest batch.
+
+    One aggregation on the key with a map-side partial step: a key written
+    by many batches is reduced on every partition before the shuffle, so
+    it never has to be ranked in one task. Ties within a batch go to the
+    largest row.
+    """
+    others = [c for c in rows.columns if c not in key and c != "batch"]
+    best = rows.groupBy(*key).agg(F.max(F.struct(F.col("batch"), *[F.col(c) for c in others])).alias("_w"))
+    return best.select(*[F.col(c) if c in key else F.col(f"_w.{c}").alias(c) for c in rows.columns if c != "batch"])
 
 
 def run_available(query_builder, checkpoint: str):
