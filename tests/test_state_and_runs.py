@@ -33,6 +33,23 @@ def test_steps_are_written_apart_and_only_complete_ones_count(spark):
     assert store.complete_steps(spark, root) == [0, 1]
 
 
+def test_a_derived_table_is_written_once_and_interrupted_attempts_are_ignored(spark):
+    folder = tempfile.mkdtemp(prefix="gridtrace-once-")
+    # An attempt without its completion marker, as a lost job leaves it.
+    os.makedirs(f"{folder}/attempt=0-interrupted")
+    calls = []
+
+    def write(path):
+        calls.append(path)
+        spark.range(3).write.parquet(path)
+
+    first = store.write_once(spark, folder, write)
+    again = store.write_once(spark, folder, write)
+    assert first == again and len(calls) == 1
+    assert "interrupted" not in first
+    assert sorted(r.id for r in spark.read.parquet(first).collect()) == [0, 1, 2]
+
+
 def test_a_restarted_run_resumes_and_matches_a_full_run(spark, data_root):
     src = f"{data_root}/sf0.001"
     clean = common.clean(spark, src)
