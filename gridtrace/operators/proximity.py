@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -235,7 +236,7 @@ def _written_under(folder: str):
 
 
 def nearest_active_case(
-    points: DataFrame, cases: DataFrame, base_cell: int = 16, growth: int = 4, materialize=None
+    points: DataFrame, cases: DataFrame, base_cell: int | None = None, growth: int = 4, materialize=None
 ) -> DataFrame:
     """Per point, the nearest case in tiles (Chebyshev) and the smallest such id.
 
@@ -247,8 +248,12 @@ def nearest_active_case(
     distinct occupied tiles against distinct case tiles (each with its
     smallest case id), so its work is bounded by the grid's area rather than
     by the number of entities, and crowded tiles cost nothing extra.
-    ``materialize`` cuts each round's lineage (default: a Parquet copy in a
-    new folder under the shared folder).
+    ``base_cell`` is the first round's cell size; by default it is the
+    grid's span divided by the square root of the number of case tiles, the
+    typical distance to the nearest case, so the first round settles most
+    tiles with about nine candidates each. ``materialize`` cuts each
+    round's lineage (default: a Parquet copy in a new folder under the
+    shared folder).
     """
     if materialize is None:
         materialize = _written_under(fresh_dir(points.sparkSession, "nearest-case"))
@@ -274,6 +279,8 @@ def nearest_active_case(
     dist = F.greatest(F.abs(F.col("tile_x") - F.col("_qx")), F.abs(F.col("tile_y") - F.col("_qy")))
     remaining = tiles
     settled = []
+    if base_cell is None:
+        base_cell = math.ceil(span / math.sqrt(max(1, case_tiles.count())))
     cell = max(1, int(base_cell))
     while True:
         last = cell >= span

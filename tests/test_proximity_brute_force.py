@@ -117,8 +117,8 @@ def test_contact_pairs(spark, seed, distance):
     assert got == want
 
 
-@pytest.mark.parametrize("seed", [9, 10])
-def test_nearest_active_case(spark, seed):
+@pytest.mark.parametrize("seed,base_cell", [(9, 4), (10, 4), (11, None), (12, None)])
+def test_nearest_active_case(spark, seed, base_cell):
     points, cases = _world(seed, 5)
     points.append((99999, 5000, -4000))  # far from everything
     pdf = spark.createDataFrame(points, PTS)
@@ -128,7 +128,7 @@ def test_nearest_active_case(spark, seed):
         return min((max(abs(x - cx), abs(y - cy)), cid) for cid, cx, cy in cases)
 
     want = {i: best(x, y) for i, x, y in points}
-    got = {r.id: (r.tile_distance, r.nearest_case_id) for r in nearest_active_case(pdf, cdf, base_cell=4).collect()}
+    got = {r.id: (r.tile_distance, r.nearest_case_id) for r in nearest_active_case(pdf, cdf, base_cell=base_cell).collect()}
     assert got == want
 
 
