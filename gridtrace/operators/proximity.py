@@ -219,6 +219,12 @@ def area_at_risk(zones: DataFrame, entities: DataFrame, distance: int = 10) -> D
     )
 
 
+# First-round cell of the nearest-case search when case tiles are many, and
+# the most candidates a tile then meets: the tiles of a 3 x 3 block of cells.
+SMALL_CELL = 16
+FIRST_ROUND_CANDIDATES = 9 * SMALL_CELL * SMALL_CELL
+
+
 def _written_under(folder: str):
     """Cut lineage by writing each table once to Parquet under ``folder`` and reading it back.
 
@@ -248,10 +254,13 @@ def nearest_active_case(
     distinct occupied tiles against distinct case tiles (each with its
     smallest case id), so its work is bounded by the grid's area rather than
     by the number of entities, and crowded tiles cost nothing extra.
-    ``base_cell`` is the first round's cell size; by default it is the
+    ``base_cell`` is the first round's cell size. By default it is the
     grid's span divided by the square root of the number of case tiles, the
     typical distance to the nearest case, so the first round settles most
-    tiles with about nine candidates each. ``materialize`` cuts each
+    tiles with about nine candidates each; with many case tiles it is at
+    most ``SMALL_CELL``, so no tile ever meets more than
+    ``FIRST_ROUND_CANDIDATES`` candidates in the first round, however the
+    cases cluster. ``materialize`` cuts each
     round's lineage (default: a Parquet copy in a new folder under the
     shared folder).
     """
@@ -280,7 +289,12 @@ def nearest_active_case(
     remaining = tiles
     settled = []
     if base_cell is None:
-        base_cell = math.ceil(span / math.sqrt(max(1, case_tiles.count())))
+        n_case_tiles = max(1, case_tiles.count())
+        typical = math.ceil(span / math.sqrt(n_case_tiles))
+        # A tile's first-round candidates are at most the case tiles in its
+        # 3 x 3 block of cells: never more than FIRST_ROUND_CANDIDATES, either
+        # because there are few case tiles or because the cell is small.
+        base_cell = typical if n_case_tiles <= FIRST_ROUND_CANDIDATES else min(typical, SMALL_CELL)
     cell = max(1, int(base_cell))
     while True:
         last = cell >= span

@@ -132,6 +132,24 @@ def test_nearest_active_case(spark, seed, base_cell):
     assert got == want
 
 
+def test_nearest_active_case_with_many_clustered_cases(spark):
+    """Over 2,304 case tiles, most packed in one block: the bounded first round is used."""
+    rnd = random.Random(21)
+    cases = [(10_000 + i * 60 + j, i, j) for i in range(55) for j in range(55)]
+    cases += [(20_000 + k, rnd.randint(-900, 900), rnd.randint(-900, 900)) for k in range(20)]
+    points = [(k, rnd.randint(-1000, 1000), rnd.randint(-1000, 1000)) for k in range(300)]
+    points += [(1000 + k, rnd.randint(-5, 60), rnd.randint(-5, 60)) for k in range(60)]
+    pdf = spark.createDataFrame(points, PTS)
+    cdf = spark.createDataFrame(cases, PTS)
+
+    def best(x, y):
+        return min((max(abs(x - cx), abs(y - cy)), cid) for cid, cx, cy in cases)
+
+    want = {i: best(x, y) for i, x, y in points}
+    got = {r.id: (r.tile_distance, r.nearest_case_id) for r in nearest_active_case(pdf, cdf).collect()}
+    assert got == want
+
+
 def test_nearest_active_case_without_cases(spark):
     pdf = spark.createDataFrame([(1, 0, 0)], PTS)
     cdf = spark.createDataFrame([], PTS)
