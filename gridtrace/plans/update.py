@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -171,6 +172,15 @@ def step_as_of(start: dt.datetime | str, step: int, hours_per_step: float) -> dt
     return as_utc(start) + dt.timedelta(hours=hours_per_step * step)
 
 
+def _export_then_release(
+    cases: DataFrame, susceptible: DataFrame, root: str, as_of: dt.datetime, entities: DataFrame
+) -> str:
+    try:
+        return export_reports(cases, susceptible, root, as_of)
+    finally:
+        entities.unpersist()
+
+
 def run_updates(
     spark: SparkSession,
     clean: DataFrame,
@@ -210,26 +220,35 @@ def run_updates(
     while k < steps and step_done(k):
         k += 1
     last = min(steps - 1, stop_after) if stop_after is not None else steps - 1
-    while k <= last:
-        as_of = step_as_of(start, k, hours_per_step)
-        # The step's entities feed the update and the three reports; keep
-        # them for the step (recomputed from the clean table if lost).
-        entities = snapshot_entities(clean, k, params.tile_m).persist(StorageLevel.MEMORY_AND_DISK)
-        if k not in done:
-            if k == 0:
-                table = case_rows(initial_cases(seed_ids, entities, as_of, params))
+    # A step's reports depend only on its saved state, so they are written
+    # by Spark jobs submitted from a background thread while the next step
+    # updates. A step counts as done only once its reports are complete, so
+    # a restart redoes any reports still pending when it stopped.
+    pending = []
+    with ThreadPoolExecutor(max_workers=1) as reporter:
+        while k <= last:
+            as_of = step_as_of(start, k, hours_per_step)
+            # The step's entities feed the update and the three reports; keep
+            # them for the step (recomputed from the clean table if lost).
+            entities = snapshot_entities(clean, k, params.tile_m).persist(StorageLevel.MEMORY_AND_DISK)
+            if k not in done:
+                if k == 0:
+                    table = case_rows(initial_cases(seed_ids, entities, as_of, params))
+                else:
+                    table = store.read_case_state_step(spark, state_root, k - 1)
+                updated = update_cases(entities, table, as_of, k, params)
+                store.write_case_state(updated, state_root, k)
+                done.add(k)
+            if with_reports:
+                saved = store.read_case_state_step(spark, state_root, k)
+                cases = refresh_positions(saved, entities)
+                susceptible = susceptible_entities(entities, saved)
+                pending.append(reporter.submit(_export_then_release, cases, susceptible, reports_root, as_of, entities))
             else:
-                table = store.read_case_state_step(spark, state_root, k - 1)
-            updated = update_cases(entities, table, as_of, k, params)
-            store.write_case_state(updated, state_root, k)
-            done.add(k)
-        if with_reports:
-            saved = store.read_case_state_step(spark, state_root, k)
-            cases = refresh_positions(saved, entities)
-            susceptible = susceptible_entities(entities, saved)
-            export_reports(cases, susceptible, reports_root, as_of)
-        entities.unpersist()
-        k += 1
+                entities.unpersist()
+            k += 1
+        for job in pending:
+            job.result()
     final = max(0, min(last, steps - 1))
     saved = store.read_case_state_step(spark, state_root, final)
     return refresh_positions(saved, snapshot_entities(clean, final, params.tile_m))
