@@ -329,6 +329,38 @@ FROM exposed e GROUP BY e.id
 """
 
 
+def secondary_cases_per_colony(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Per colony over the run: infectious case-steps, new cases, and new cases per infectious case-step."""
+    run_root, _ = _run(spark, root, run_id)
+    return update.secondary_cases_per_colony(
+        spark, run_root, common.clean(spark, root), common.AS_OF, common.STEPS, common.HOURS_PER_STEP
+    )
+
+
+def _placed_cases_sql() -> str:
+    parts = []
+    for k in range(16):
+        as_of = f"(TIMESTAMPTZ '2026-05-04 00:00:00+00' + INTERVAL {6 * k} HOUR)"
+        parts.append(
+            f"""SELECT c.colony, ({active(as_of)}) AS infectious, false AS is_new
+FROM old{k} JOIN clean c ON c.id = old{k}.id AND c.snapshot = {k}"""
+        )
+        parts.append(
+            f"""SELECT c.colony, false AS infectious, true AS is_new
+FROM fresh{k} JOIN clean c ON c.id = fresh{k}.id AND c.snapshot = {k}"""
+        )
+    return "\nplaced AS (" + "\nUNION ALL\n".join(parts) + ")"
+
+
+SECONDARY_CASES_PER_COLONY_SQL = with_clause(*_run_chain(), _placed_cases_sql()) + """
+SELECT colony, infectious_case_steps, new_cases,
+       CASE WHEN infectious_case_steps > 0 THEN new_cases / infectious_case_steps END AS new_per_infectious
+FROM (SELECT colony, CAST(count(*) FILTER (WHERE infectious) AS BIGINT) AS infectious_case_steps,
+             CAST(count(*) FILTER (WHERE is_new) AS BIGINT) AS new_cases
+      FROM placed GROUP BY colony)
+"""
+
+
 def approx_infected_tile_count(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct tiles holding a case, per snapshot, each on its own grid.
 

@@ -358,6 +358,41 @@ def exposure_per_entity(
     )
 
 
+def secondary_cases_per_colony(
+    spark: SparkSession,
+    root: str,
+    clean: DataFrame,
+    start: dt.datetime | str,
+    steps: int,
+    hours_per_step: float = 6.0,
+) -> DataFrame:
+    """Per colony: infectious case-steps over a run, new cases infected there, and their ratio.
+
+    Every saved row of a step stands in that step's snapshot, so it takes
+    its colony from its clean ping there. An infectious case-step is a
+    case the step started from that is active at the step's time; a new
+    case is one the step added. Colonies without cases in the run have no
+    row; the ratio is null when no case was infectious there.
+    """
+    saved, as_of = _saved_steps(spark, root, start, steps, hours_per_step)
+    is_new = F.coalesce(F.col("infectedDate") == as_of, F.lit(False))
+    where = clean.filter(F.col("snapshot") < F.lit(steps)).select(
+        F.col("snapshot").cast("int").alias("step"), "id", "colony"
+    )
+    per = saved.join(where, ["step", "id"]).groupBy("colony").agg(
+        F.count(F.when(~is_new & is_active(as_of), 1)).alias("infectious_case_steps"),
+        F.count(F.when(is_new, 1)).alias("new_cases"),
+    )
+    return per.select(
+        "colony",
+        "infectious_case_steps",
+        "new_cases",
+        F.when(F.col("infectious_case_steps") > 0, F.col("new_cases") / F.col("infectious_case_steps")).alias(
+            "new_per_infectious"
+        ),
+    )
+
+
 def merge_new_cases(spark: SparkSession, target_path: str, source: DataFrame) -> DataFrame:
     """Insert the source's ids that the case table lacks; keep existing rows.
 
