@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL that the jobs are tested against.
+"""Shared pieces of the DuckDB SQL that the jobs are tested against.
 
-The reference SQL restates each job's result in plain SQL over the raw
+The SQL restates each job's result in plain SQL over the raw
 tables, registered as views under their own names. It is independent of
 the Spark code: plain window functions for the de-duplication and plain
 ``BETWEEN`` joins for the zones, so it checks the cell-based range join and

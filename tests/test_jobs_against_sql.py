@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the rows its SQL states.
+"""Every job that has DuckDB SQL returns the rows its SQL states.
 
 The SQL restates each job plainly over the raw tables (window functions for
 the de-duplication, ``BETWEEN`` joins for zones), so this checks the Spark
