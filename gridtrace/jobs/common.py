@@ -43,12 +43,14 @@ def clean(spark: SparkSession, root: str) -> DataFrame:
     """The clean positions, derived once per version of the pings and read back.
 
     De-duplicating the pings is the costliest step every job shares, so it
-    runs once per version of the input files (and of this library) into a
+    runs once per version of the input files (and of the code defining it) into a
     table partitioned by snapshot under the shared folder. Later jobs read
     only the snapshot folders and columns they need.
     """
     raw_path = table_path(root, "rat_positions")
-    folder = stable_dir(spark, "clean-positions", store.input_fingerprint(spark, raw_path), code_digest())
+    # Keyed on the modules that define the clean table, not the whole library.
+    digest = code_digest("sources/positions.py", "schemas.py")
+    folder = stable_dir(spark, "clean-positions", store.input_fingerprint(spark, raw_path), digest)
 
     def write(path: str) -> None:
         clean_positions(raw_positions(spark, root)).write.partitionBy("snapshot").parquet(path)

@@ -109,12 +109,19 @@ def stable_dir(spark: SparkSession, name: str, *key: object) -> str:
     return f"{shared_dir(spark)}/{name}-{digest}"
 
 
-@functools.lru_cache(maxsize=1)
-def code_digest() -> str:
-    """Digest of the library's source, so tables saved by older code are not reused."""
+@functools.lru_cache(maxsize=None)
+def code_digest(*modules: str) -> str:
+    """Digest of library source files, so tables saved by older code are not reused.
+
+    ``modules`` are paths relative to the package (such as
+    ``"sources/positions.py"``); with none, every module counts. A derived
+    table keyed on only the modules that define it survives unrelated
+    changes to the rest of the library.
+    """
     base = pathlib.Path(__file__).resolve().parent
+    paths = [base / m for m in modules] if modules else list(base.rglob("*.py"))
     h = hashlib.sha1()
-    for path in sorted(base.rglob("*.py")):
+    for path in sorted(paths):
         h.update(path.relative_to(base).as_posix().encode())
         h.update(path.read_bytes())
     return h.hexdigest()
