@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from gridtrace.llm import decontaminate
+from gridtrace.llm import decontaminate, hashing
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -47,9 +47,9 @@ def test_documents_equal_the_plain_search(spark):
 
 def test_word_hashes_do_not_depend_on_where_a_text_is_cut(monkeypatch):
     text = b" ".join(random.Random(2).choices([b"a", b"bc", b"long" * 9], k=5000))
-    whole = decontaminate.word_hashes(text)
-    monkeypatch.setattr(decontaminate, "SLICE_BYTES", 100)
-    for a, b in zip(whole, decontaminate.word_hashes(text), strict=True):
+    whole = hashing.word_hashes(text)
+    monkeypatch.setattr(hashing, "SLICE_BYTES", 100)
+    for a, b in zip(whole, hashing.word_hashes(text), strict=True):
         assert (a == b).all()
     assert len(whole[0]) == 5000 and len(set(whole[0].tolist())) == 3
 
