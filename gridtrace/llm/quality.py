@@ -38,6 +38,18 @@ KIND = np.array([
 STATISTICS = 9 + 4
 
 
+def slices(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in groups of bounded size; a long text is a group of its own."""
+    start = 0
+    while start < len(texts):
+        end, size = start + 1, len(texts[start] or "")
+        while end < len(texts) and size + len(texts[end] or "") <= SLICE_BYTES:
+            size += len(texts[end] or "")
+            end += 1
+        yield texts[start:end]
+        start = end
+
+
 @dataclass
 class Features:
     """Hashed words of all texts, one after another, and a row of statistics for each text."""
@@ -100,15 +112,10 @@ class Machine:
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability of label 1 for each text."""
-        out, start = [np.zeros(0)], 0
-        while start < len(texts):
-            end, size = start + 1, len(texts[start] or "")
-            while end < len(texts) and size + len(texts[end] or "") <= SLICE_BYTES:
-                size += len(texts[end] or "")
-                end += 1
-            z = self.sums(*self.rows(features_of(texts[start:end])), end - start)[0]
+        out = [np.zeros(0)]
+        for part in slices(texts):
+            z = self.sums(*self.rows(features_of(part)), len(part))[0]
             out.append(1 / (1 + np.exp(-np.clip(z, -30, 30))))
-            start = end
         return np.concatenate(out)
 
 
@@ -116,7 +123,8 @@ def trained(texts: list[str | None], labels: np.ndarray, epochs: int = 12, step:
     """A machine fitted by gradient steps that shrink for features as they are used (AdaGrad)."""
     if not len(texts):
         return Machine(np.zeros(STATISTICS), np.ones(STATISTICS), 0.0)
-    f = features_of(texts)
+    parts = [features_of(part) for part in slices(texts)]
+    f = Features(*(np.concatenate([getattr(part, name) for part in parts]) for name in ("counts", "buckets", "shares", "statistics")))
     share = (labels.sum() + 1) / (len(labels) + 2)
     machine = Machine(f.statistics.mean(axis=0), f.statistics.std(axis=0) + 1e-3, float(np.log(share / (1 - share))))
     owner, number, value = machine.rows(f)
