@@ -50,8 +50,7 @@ def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their SentencePiece ids; ``text`` is what the ids decode to."""
-    model = piece_model()
-    coded = piece_codec.with_decoded(piece_codec.with_ids(docs, model), model, text="text")
+    coded = piece_codec.with_ids(docs, piece_model(), decoded="text")
     return coded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

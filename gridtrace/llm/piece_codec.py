@@ -23,7 +23,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 SPACE = "▁"
 NO_PAIR = np.int32(2**31 - 1)
@@ -259,30 +258,47 @@ def decode_ids(ids: list[int], vocab: Vocabulary) -> str:
     return text
 
 
-def with_ids(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add column ``ids`` (array of int; replaces one of that name) with the ids of each text."""
+def _id_lists(batch: pa.Array, model_file: str) -> pa.ListArray:
+    values, counts = encode_batch([t or "" for t in batch.to_pylist()], model_file)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(values, pa.int32()))
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+
+def _texts(ids: pa.ListArray, model_file: str) -> pa.Array:
+    vocab, edges, values = vocabulary(model_file), ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
+    return pa.array((decode_ids(values[a:b].tolist(), vocab) for a, b in zip(edges[:-1], edges[1:], strict=True)), pa.string())
+
+
+def with_ids(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """Add column ``ids`` (array of int) with the ids of each text; it replaces one of that name.
+
+    ``decoded`` names a column for the text that the ids decode to. It is made
+    in the same pass, so the ids don't travel to a second Python worker.
+    """
+    if decoded is None:
+
+        @F.arrow_udf("array<int>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                yield _id_lists(batch, model_file)
+
+        return docs.withColumn(ids, encode(F.col(text)))
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            values, counts = encode_batch([t or "" for t in batch.to_pylist()], model_file)
-            edges = np.append(0, np.cumsum(counts)).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(edges), pa.array(values, pa.int32()))
+            coded = _id_lists(batch, model_file)
+            yield pa.StructArray.from_arrays([coded, _texts(coded, model_file)], ["ids", "decoded"])
 
-    return docs.withColumn(ids, encode(F.col(text)))
+    both = docs.withColumn(ids, round_trip(F.col(text)))
+    return both.withColumns({decoded: F.col(ids)["decoded"], ids: F.col(ids)["ids"]})
 
 
 def with_decoded(docs: DataFrame, model_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """Add column ``text`` (replaces one of that name) with the text that the ids stand for."""
+    """Add column ``text`` (replaces one of that name) with the text that the ids stand for; null ids give an empty one."""
 
-    @F.arrow_udf(T.StringType())
+    @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocab = vocabulary(model_file)
         for batch in batches:
-            edges, values = batch.offsets.to_numpy(), batch.values.to_numpy(zero_copy_only=False)
-            yield pa.array(
-                [decode_ids(values[a:b].tolist(), vocab) for a, b in zip(edges[:-1], edges[1:], strict=True)],
-                pa.string(),
-            )
+            yield _texts(batch, model_file)
 
     return docs.withColumn(text, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))

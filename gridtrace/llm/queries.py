@@ -35,9 +35,8 @@ def piece_model(folder: str | None = None) -> str:
 
 def piece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Number and digest of every document's SentencePiece ids, and the digest of the text decoded from them."""
-    model = piece_model(tokenizers)
-    coded = piece_codec.with_ids(table(spark, folder, "documents").select("doc_id", "text"), model)
-    coded = piece_codec.with_decoded(coded.select("doc_id", "ids"), model)
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    coded = piece_codec.with_ids(docs, piece_model(tokenizers), decoded="decoded")
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

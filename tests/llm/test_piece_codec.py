@@ -65,3 +65,5 @@ def test_columns_round_trip_with_nulls_and_a_clashing_name(spark):
     assert rows[1].ids == rows[2].ids == [] and rows[1].decoded == rows[2].decoded == ""
     assert rows[3].decoded == " Añb  c\n"
     assert coded.limit(0).count() == 0
+    once = piece_codec.with_ids(docs, MODEL, decoded="text")
+    assert {r.doc_id: (r.ids, r.text) for r in once.collect()} == {i: (r.ids, r.decoded) for i, r in rows.items()}
