@@ -7,7 +7,7 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtrace.llm import decontaminate, piece_codec, pii, quality, simhash
@@ -27,17 +27,20 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Of rows that share an id one stays; documents without an id stay.
     """
-    groups = written(simhash.near_duplicates(docs, shingle_words=3, max_bits=3).select("doc_id", "component_id"), "near-duplicates")
-    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    one_each = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(one_each).select(docs.columns)
+    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
+    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    # Copies are a share of all documents, so both sides are sorted by id at any size;
+    # the window over repeated ids then needs no shuffle of its own.
+    kept = docs.join(copies.hint("merge"), "doc_id", "left_anti")
+    kept = kept.withColumn("_row", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
+    return kept.where("_row = 1 OR doc_id IS NULL").select(docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark text."""
     found = decontaminate.contamination(docs, table(spark, sf_dir, "benchmark"))
-    bad = found.where(decontaminate.is_contaminated()).select("doc_id").distinct()
+    # As a table of its own its size is known, and Spark broadcasts it while it is small.
+    bad = written(found.where(decontaminate.is_contaminated()).select("doc_id").distinct(), "contaminated")
     return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
 
 
