@@ -26,13 +26,13 @@ def tile_step_degrees(tile_m: float) -> float:
 
 
 def tile_index(coord: Column, origin: Column, step: float) -> Column:
-    """``floor((coord - origin) / step)`` as int; null for null input."""
-    return F.floor((coord - origin) / F.lit(step)).cast("int")
+    """``floor((coord - origin) / step)`` as int; null for null, NaN and infinite input."""
+    return F.floor((finite(coord) - origin) / F.lit(step)).cast("int")
 
 
 def finite(coord: Column) -> Column:
-    """True when the value is neither null, NaN nor infinite."""
-    return coord.isNotNull() & ~F.isnan(coord) & (F.abs(coord) != F.lit(float("inf")))
+    """The value, or null where it is NaN or infinite."""
+    return F.when(~F.isnan(coord) & (F.abs(coord) != F.lit(float("inf"))), coord)
 
 
 def disc_point(

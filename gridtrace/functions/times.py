@@ -42,11 +42,6 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
-def day_start(day: Column) -> Column:
-    """Midnight UTC at the start of a DATE, as an instant."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * F.lit(86400))
-
-
 def days_between(later: Column, earlier: Column) -> Column:
     """Fractional days from ``earlier`` to ``later``."""
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(86_400_000_000.0)
@@ -80,12 +75,12 @@ def label(ts: Column | str, pattern: str) -> Column:
     """Format an instant as UTC wall-clock text.
 
     The patterns the reports use are computed from the instant's epoch
-    micros, so the label is UTC whatever the session time zone; other
-    patterns fall back to ``date_format`` in the session time zone.
+    micros; for others the instant is shifted so that the session time zone
+    shows UTC wall-clock time.
     """
     if isinstance(ts, str):
         text = _utc_label_sql(f"`{ts}`", pattern)
         if text is not None:
             return F.expr(f"CASE WHEN `{ts}` IS NULL THEN NULL ELSE {text} END")
         ts = F.col(ts)
-    return F.date_format(ts, pattern)
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)

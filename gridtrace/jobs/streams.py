@@ -9,13 +9,11 @@ after more files arrive continues where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridtrace.jobs import common
 from gridtrace.jobs.history import INCIDENCE_HISTORY_SQL
 from gridtrace.jobs.sqlparts import CLEAN_LABEL, VALID_WHERE
 from gridtrace.session import fresh_dir
-from gridtrace.sources.positions import valid_pings
 from gridtrace.streaming import cases as stream_cases
 from gridtrace.streaming import positions as stream_positions
 
@@ -77,24 +75,15 @@ STREAM_INCIDENCE_HISTORY_SQL = INCIDENCE_HISTORY_SQL
 
 
 def stream_new_cases(spark: SparkSession, root: str) -> DataFrame:
-    """The case table after infecting susceptibles batch by batch from the ping stream.
+    """The case table after infecting susceptibles snapshot by snapshot from the ping stream.
 
-    Starts from the case table; the grid is pinned at the minimum valid
-    coordinates of the whole position table so tiles agree across batches.
+    Starts from the case table, on a grid with a fixed corner.
     """
-    origin_row = (
-        valid_pings(common.raw_positions(spark, root))
-        .agg(F.min("latitude").alias("lat0"), F.min("longitude").alias("lon0"))
-        .first()
-    )
-    if origin_row["lat0"] is None:
-        return common.cases(spark, root)
-    out = fresh_dir(spark, "stream-infection")
     return stream_cases.infect_from_pings(
         spark,
         common.table_path(root, "rat_positions"),
         common.cases(spark, root),
-        out,
-        (origin_row["lat0"], origin_row["lon0"]),
+        fresh_dir(spark, "stream-infection"),
+        stream_cases.ORIGIN,
         common.PARAMS,
     )

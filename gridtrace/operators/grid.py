@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtrace import schemas
-from gridtrace.functions.geo import tile_index, tile_step_degrees
+from gridtrace.functions.geo import finite, tile_index, tile_step_degrees
 from gridtrace.functions.times import ts_literal
 
 
@@ -39,7 +39,8 @@ def assign_tiles(
     """Add ``tile_x`` (from latitude) and ``tile_y`` (from longitude).
 
     ``origin`` pins the grid to a fixed (latitude, longitude); otherwise it
-    is the minimum of the rows, or of each group of ``by`` columns. Other
+    is the minimum of the rows, or of each group of ``by`` columns. NaN and
+    infinite coordinates get a null tile and don't count for the minimum. Other
     columns pass through; existing tile columns are replaced.
     """
     step = tile_step_degrees(tile_m)
@@ -52,7 +53,7 @@ def assign_tiles(
                 "tile_y": tile_index(F.col("longitude"), lon0, step),
             }
         )
-    mins = [F.min("latitude").alias("_lat0"), F.min("longitude").alias("_lon0")]
+    mins = [F.min(finite(F.col("latitude"))).alias("_lat0"), F.min(finite(F.col("longitude"))).alias("_lon0")]
     if by:
         origins = base.groupBy(*by).agg(*mins)
         joined = base.join(F.broadcast(origins), on=by, how="left")
@@ -111,6 +112,3 @@ def select_seed_cohort(df: DataFrame, k: int) -> DataFrame:
     """Distinct ids below ``k``: a predicate on the id, not a sample."""
     return df.filter(F.col("id") < F.lit(int(k))).select("id").distinct()
 
-
-def tile_key(df: DataFrame) -> list[Column]:
-    return [F.col("tile_x"), F.col("tile_y")]

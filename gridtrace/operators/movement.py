@@ -59,7 +59,7 @@ def snapshot_coverage(clean: DataFrame) -> DataFrame:
     lost in S when it was in the previous snapshot but its own next
     snapshot is not S. Both follow from one window per entity.
     """
-    seen = clean.select("id", "snapshot").distinct()
+    seen = clean.select("id", "snapshot")  # one row per pair
     snaps = seen.select("snapshot").distinct()
     order = Window.orderBy("snapshot")
     steps = snaps.select(

@@ -281,7 +281,7 @@ def step_summary(
     """
     saved, as_of = _saved_steps(spark, root, start, steps, hours_per_step)
     per_step = saved.groupBy(F.col("step").cast("int").alias("step")).agg(
-        F.count(F.when(F.col("infectedDate") == as_of, 1)).alias("new_cases"),
+        F.count(F.when(F.col("infectedDate") == whole_seconds(as_of), 1)).alias("new_cases"),
         F.count(F.lit(1)).alias("total_cases"),
         F.count(F.when(is_active(as_of), 1)).alias("active_cases"),
     )
@@ -301,7 +301,7 @@ def reproduction_per_step(
     All steps are read in one scan and counted in one aggregation.
     """
     saved, as_of = _saved_steps(spark, root, start, steps, hours_per_step)
-    is_new = F.col("infectedDate") == as_of
+    is_new = F.col("infectedDate") == whole_seconds(as_of)
     per_step = saved.groupBy(F.col("step").cast("int").alias("step")).agg(
         F.count(F.when(~F.coalesce(is_new, F.lit(False)) & is_active(as_of), 1)).alias("infectious_cases"),
         F.count(F.when(is_new, 1)).alias("new_cases"),
@@ -333,7 +333,7 @@ def exposure_per_entity(
     the step in the join key.
     """
     saved, as_of = _saved_steps(spark, root, start, steps, hours_per_step)
-    is_new = F.coalesce(F.col("infectedDate") == as_of, F.lit(False))
+    is_new = F.coalesce(F.col("infectedDate") == whole_seconds(as_of), F.lit(False))
     ent = (
         tiled_snapshots(clean.filter(F.col("snapshot") < F.lit(steps)), params.tile_m)
         .select(F.col("snapshot").cast("int").alias("step"), "id", "tile_x", "tile_y")
@@ -375,7 +375,7 @@ def secondary_cases_per_colony(
     row; the ratio is null when no case was infectious there.
     """
     saved, as_of = _saved_steps(spark, root, start, steps, hours_per_step)
-    is_new = F.coalesce(F.col("infectedDate") == as_of, F.lit(False))
+    is_new = F.coalesce(F.col("infectedDate") == whole_seconds(as_of), F.lit(False))
     where = clean.filter(F.col("snapshot") < F.lit(steps)).select(
         F.col("snapshot").cast("int").alias("step"), "id", "colony"
     )

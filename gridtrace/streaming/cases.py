@@ -6,12 +6,10 @@ the batch-folder sink, and reports counts per minute from the resolved
 table, so a late row with an earlier infection moves its case to another
 label.
 
-``infect_from_pings`` runs the outbreak update per micro-batch of pings
-instead of per stored snapshot: each batch's pings place the entities seen,
-cases among them make zones, and sampled susceptibles inside a zone become
-new cases at the batch's latest observation time. Each batch writes only
-its new cases to its own folder, so a replayed batch rewrites that folder;
-the case table is the initial cases plus every batch's new cases.
+``infect_from_pings`` runs the outbreak update while pings arrive: each
+snapshot's pings place the entities seen, cases among them make zones, and
+sampled susceptibles inside a zone become new cases. Late pings redo the
+snapshots from theirs on, from saved states.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from gridtrace.operators.grid import assign_tiles, to_entities
 from gridtrace.plans.update import OutbreakParams, new_cases
 from gridtrace.sources import store
 from gridtrace.sources.cases import case_rows, case_table
-from gridtrace.sources.positions import valid_pings
+from gridtrace.sources.positions import clean_positions, valid_pings
 from gridtrace.streaming.sources import (
     batch_writer,
     case_stream,
@@ -60,11 +58,8 @@ def read_resolved_cases(spark: SparkSession, table: str) -> DataFrame:
     return latest_per_key(rows, ["id"]).select(*schemas.CASE_COLUMNS)
 
 
-def _latest_ping_per_id(pings: DataFrame) -> DataFrame:
-    key = F.expr("named_struct('observed', unix_micros(observed_at), 'latitude', -latitude, 'longitude', -longitude,"
-                 " 'lat', latitude, 'lon', longitude)")
-    best = pings.groupBy("id").agg(F.max(key).alias("_b"))
-    return best.select("id", F.col("_b.lat").alias("latitude"), F.col("_b.lon").alias("longitude"))
+# The grid's default corner: every coordinate lies above it, so no ping has to be read to find one.
+ORIGIN = (-90.0, -180.0)
 
 
 def infect_from_pings(
@@ -76,41 +71,45 @@ def infect_from_pings(
     params: OutbreakParams,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Infect susceptibles batch by batch as pings arrive; return the final case table.
+    """Infect susceptibles snapshot by snapshot as pings arrive; return the final case table.
 
     ``initial_cases`` (id and dates) is the case table before the first
-    batch. ``origin`` pins the grid so tiles agree between batches. The
-    sampling draw of batch b is keyed ``gate:<b>``. Cases are never dropped
-    for not being seen: a stream has no complete snapshots.
+    snapshot. A batch adds its valid pings to the stored ones and redoes the
+    infections from the earliest snapshot it touches, starting at the state
+    saved before it. A snapshot's draws are keyed by its number and its time
+    is its latest observation, so the result doesn't depend on how the pings
+    were cut into batches or ordered. Cases are never dropped for not being
+    seen.
     """
-    deltas = f"{root.rstrip('/')}/new_cases"
-    initial_path = f"{root.rstrip('/')}/initial"
-    if not store.is_complete(spark, initial_path):
-        case_rows(initial_cases).write.mode("overwrite").parquet(initial_path)
-
-    def cases_before(batch_id: int | None) -> DataFrame:
-        table = spark.read.schema(schemas.CASE_STATE).parquet(initial_path)
-        added = read_batches(spark, deltas)
-        if added is not None:
-            if batch_id is not None:
-                added = added.filter(F.col("batch") < F.lit(batch_id))
-            table = table.unionByName(added.select(*schemas.CASE_COLUMNS))
-        return table
+    root = root.rstrip("/")
+    pings, states, initial = f"{root}/pings", f"{root}/state", f"{root}/initial"
+    if not store.is_complete(spark, initial):
+        case_rows(initial_cases).write.mode("overwrite").parquet(initial)
+
+    def state_before(snapshot: int | None) -> DataFrame:
+        earlier = [k for k in store.complete_steps(spark, states) if snapshot is None or k < snapshot]
+        if earlier:
+            return store.read_case_state_step(spark, states, earlier[-1])
+        return spark.read.schema(schemas.CASE_STATE).parquet(initial)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        before = cases_before(batch_id)
-        pings = valid_pings(batch)
-        latest_at = pings.agg(F.max("observed_at").alias("t")).first()["t"]
-        fresh = spark.createDataFrame([], schemas.CASE_STATE)
-        if latest_at is not None:
-            as_of = latest_at if latest_at.tzinfo else latest_at.replace(tzinfo=dt.timezone.utc)
-            seen = to_entities(assign_tiles(_latest_ping_per_id(pings), params.tile_m, origin=origin))
-            cases_here = refresh_positions(before, seen)
-            fresh = case_rows(new_cases(susceptible_entities(seen, before), cases_here, as_of, batch_id, params))
-        batch_writer(deltas)(fresh, batch_id)
+        batch_writer(pings)(valid_pings(batch), batch_id)
+        stored = read_batches(spark, pings)
+        first = stored.where(F.col("batch") == batch_id).agg(F.min("snapshot")).first()[0]
+        if first is None:
+            return
+        # One row per snapshot; microseconds, as a datetime would follow the driver's time zone.
+        times = stored.where(F.col("snapshot") >= first).groupBy("snapshot").agg(F.max(F.unix_micros("observed_at")).alias("at"))
+        clean = clean_positions(stored)
+        for snapshot, at in sorted(times.collect()):
+            as_of = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=at)
+            seen = to_entities(assign_tiles(clean.where(F.col("snapshot") == snapshot), params.tile_m, origin=origin))
+            before = state_before(snapshot)
+            fresh = new_cases(susceptible_entities(seen, before), refresh_positions(before, seen), as_of, snapshot, params)
+            store.write_case_state(before.unionByName(case_rows(fresh)), states, snapshot)
 
     run_available(
         position_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(step),
-        f"{root.rstrip('/')}/checkpoint",
+        f"{root}/checkpoint",
     )
-    return cases_before(None)
+    return state_before(None)

@@ -8,12 +8,15 @@ import math
 import os
 import tempfile
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from gridtrace.functions.geo import tile_step_degrees
 from gridtrace.jobs import common, history, outbreak
+from gridtrace.operators.grid import assign_tiles
 from gridtrace.streaming import cases as stream_cases
 from tests.conftest import duck_for
 
@@ -118,3 +121,33 @@ def test_streamed_infections_follow_the_rules(spark, data_root):
             assert (r.deadDate is None) != (r.recoveredDate is None)
             known[i] = r
     assert set(got) == set(known)
+
+
+def test_streamed_infections_do_not_depend_on_batches(spark, data_root):
+    """One file, one file per snapshot and shuffled files infect the same entities at the same times."""
+    table = pq.read_table(f"{data_root}/sf0.001/rat_positions.parquet")
+    table = table.filter(pc.less(table["snapshot"], 3))
+    order = np.random.default_rng(1).permutation(len(table))
+    cuts = {
+        "one": [table],
+        "snapshots": [table.filter(pc.equal(table["snapshot"], s)) for s in (0, 1, 2)],
+        "shuffled": [table.take(part) for part in np.array_split(order, 2)],
+    }
+    found = {}
+    for name, parts in cuts.items():
+        work = tempfile.mkdtemp(prefix="gridtrace-batches-")
+        os.makedirs(f"{work}/in")
+        for k, part in enumerate(parts):
+            pq.write_table(part, f"{work}/in/part-{k}.parquet")
+            os.utime(f"{work}/in/part-{k}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+        cases = common.cases(spark, f"{data_root}/sf0.001")
+        final = stream_cases.infect_from_pings(spark, f"{work}/in", cases, f"{work}/run", stream_cases.ORIGIN, common.PARAMS, 1)
+        found[name] = sorted(map(str, final.collect()))
+    assert found["one"] == found["snapshots"] == found["shuffled"]
+
+
+def test_non_finite_coordinates_have_no_tile(spark):
+    nan, inf = float("nan"), float("inf")
+    rows = [(1, 10.0, 10.0), (2, 10.0001, 10.0), (3, nan, 10.0), (4, -inf, 10.0), (5, 10.0, inf), (6, None, 10.0)]
+    tiles = assign_tiles(spark.createDataFrame(rows, "id long, latitude double, longitude double"), 1.0).collect()
+    assert {r.id: (r.tile_x, r.tile_y) for r in tiles} == {1: (0, 0), 2: (11, 0), 3: (None, 0), 4: (None, 0), 5: (0, None), 6: (None, 0)}
