@@ -53,7 +53,9 @@ def clean(spark: SparkSession, root: str) -> DataFrame:
     folder = stable_dir(spark, "clean-positions", store.input_fingerprint(spark, raw_path), digest)
 
     def write(path: str) -> None:
-        clean_positions(raw_positions(spark, root)).write.partitionBy("snapshot").parquet(path)
+        # Gathered by snapshot, each snapshot is a few large files however many tasks made its rows.
+        rows = clean_positions(raw_positions(spark, root)).hint("rebalance", "snapshot")
+        rows.write.partitionBy("snapshot").parquet(path)
 
     path = store.write_once(spark, folder, write)
     return spark.read.schema(schemas.CLEAN_POSITIONS).parquet(path).select(*schemas.CLEAN_POSITION_COLUMNS)

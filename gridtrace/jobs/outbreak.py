@@ -15,6 +15,7 @@ from gridtrace.jobs.sqlparts import (
     entities_cte,
     new_cases_cte,
     refreshed_cte,
+    step_literal,
     susceptible_cte,
     updated_cte,
     with_clause,
@@ -22,6 +23,7 @@ from gridtrace.jobs.sqlparts import (
 )
 from gridtrace.operators import cases as case_ops
 from gridtrace.operators import reports
+from gridtrace.operators.grid import assign_tiles
 from gridtrace.operators.movement import tiled_snapshots
 from gridtrace.plans import update
 from gridtrace.session import code_digest, fresh_dir, stable_dir
@@ -361,6 +363,40 @@ FROM (SELECT colony, CAST(count(*) FILTER (WHERE infectious) AS BIGINT) AS infec
 """
 
 
+def hot_tile_persistence(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Tiles of 10 m that stay among the ten busiest case tiles over consecutive snapshots of the run.
+
+    All snapshots share one grid, so that a tile is the same place throughout.
+    """
+    run_root, _ = _run(spark, root, run_id)
+    saved = store.read_case_state_steps(spark, f"{run_root}/state", list(range(common.STEPS)))
+    tiles = assign_tiles(common.clean(spark, root).select("id", "snapshot", "latitude", "longitude"), 10.0)
+    placed = saved.select("id", F.col("step").alias("snapshot")).join(tiles, ["id", "snapshot"])
+    return reports.hot_tile_streaks(placed)
+
+
+HOT_TILE_PERSISTENCE_SQL = with_clause(*_run_chain()) + f"""
+, placed AS ({" UNION ALL ".join(f"SELECT id, {k} AS snapshot FROM upd{k}" for k in range(16))})
+, counts AS (
+  SELECT snapshot, CAST(floor((latitude - lat0) / {step_literal(10.0)}) AS INTEGER) AS tile_x,
+         CAST(floor((longitude - lon0) / {step_literal(10.0)}) AS INTEGER) AS tile_y, count(*) AS n
+  FROM placed JOIN clean USING (id, snapshot), (SELECT min(latitude) AS lat0, min(longitude) AS lon0 FROM clean)
+  GROUP BY ALL)
+, hot AS (
+  SELECT * FROM counts c
+  WHERE (SELECT count(*) FROM counts d WHERE d.snapshot = c.snapshot AND d.n > c.n) < 10)
+SELECT a.tile_x, a.tile_y, a.snapshot AS first_snapshot, min(b.snapshot) AS last_snapshot,
+       CAST(min(b.snapshot) - a.snapshot + 1 AS INTEGER) AS snapshots
+FROM (SELECT * FROM hot h WHERE NOT EXISTS (
+        SELECT 1 FROM hot p WHERE p.tile_x = h.tile_x AND p.tile_y = h.tile_y AND p.snapshot = h.snapshot - 1)) a
+JOIN (SELECT * FROM hot h WHERE NOT EXISTS (
+        SELECT 1 FROM hot p WHERE p.tile_x = h.tile_x AND p.tile_y = h.tile_y AND p.snapshot = h.snapshot + 1)) b
+  ON a.tile_x = b.tile_x AND a.tile_y = b.tile_y AND b.snapshot >= a.snapshot
+GROUP BY a.tile_x, a.tile_y, a.snapshot
+HAVING min(b.snapshot) > a.snapshot
+"""
+
+
 def approx_infected_tile_count(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct tiles holding a case, per snapshot, each on its own grid.
 
@@ -375,8 +411,6 @@ def approx_infected_tile_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tiles_per_snapshot_sql() -> str:
-    from gridtrace.jobs.sqlparts import step_literal
-
     s = step_literal(1.0)
     return with_clause(CLEAN_CTE, CASES_CTE) + f"""
 , o AS (SELECT snapshot, min(latitude) AS lat0, min(longitude) AS lon0 FROM clean GROUP BY snapshot)

@@ -27,6 +27,28 @@ def cases_per_tile(cases: DataFrame) -> DataFrame:
     return cases.groupBy("tile_x", "tile_y").agg(F.count(F.lit(1)).alias("infected"))
 
 
+def hot_tile_streaks(placed: DataFrame, top: int = 10) -> DataFrame:
+    """Unbroken series of snapshots in which a tile is among the busiest by number of cases.
+
+    ``placed`` has one row per case and ``snapshot``, with its tile on a grid
+    that all snapshots share. A tile is hot while fewer than ``top`` tiles
+    hold more cases; streaks of one snapshot are left out. Cases are counted
+    before tiles are ranked, so a snapshot is ranked over tiles, not cases.
+    """
+    counts = placed.groupBy("snapshot", "tile_x", "tile_y").agg(F.count(F.lit(1)).alias("cases"))
+    place = F.rank().over(Window.partitionBy("snapshot").orderBy(F.desc("cases")))
+    hot = counts.withColumn("place", place).filter(F.col("place") <= top)
+    # Within a streak the snapshot and its number in the tile's series rise alike.
+    number = F.row_number().over(Window.partitionBy("tile_x", "tile_y").orderBy("snapshot"))
+    streaks = hot.withColumn("streak", F.col("snapshot") - number).groupBy("tile_x", "tile_y", "streak")
+    found = streaks.agg(
+        F.min("snapshot").alias("first_snapshot"),
+        F.max("snapshot").alias("last_snapshot"),
+        F.count(F.lit(1)).cast("int").alias("snapshots"),
+    )
+    return found.filter(F.col("snapshots") >= 2).drop("streak")
+
+
 def population_extent(*parts: DataFrame) -> DataFrame:
     """Min and max of coordinates and tiles, and the row count, over all parts.
 

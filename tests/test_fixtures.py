@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from gridtrace.functions.draws import keyed_uniform
 from gridtrace.functions.geo import tile_step_degrees
+from gridtrace.jobs import common
+from gridtrace.operators import reports
 from gridtrace.operators.cases import active_cases, is_active, refresh_positions, status_at
 from gridtrace.operators.grid import assign_tiles, buffer_tiles, to_entities
 from gridtrace.operators.outcomes import assign_outcomes
 from gridtrace.operators.proximity import infection_zones
 from gridtrace.plans.update import OutbreakParams, new_cases
+from gridtrace.session import fresh_dir
 
 UTC = dt.timezone.utc
 ENTITY_DDL = (
@@ -203,3 +206,22 @@ def test_gamma_draws_have_the_model_moments(spark):
     assert d.rm == pytest.approx(25.8, rel=0.01)
     assert d.rv == pytest.approx(30.96, rel=0.05)
     assert d.dmin > 0 and d.rmin > 0
+
+
+def test_hot_tile_streaks_by_hand(spark):
+    """Tile (1, 1) leads in snapshots 0, 1 and 3; (2, 2) ties with it in 1 and leads in 2; top 1."""
+    cases = {(0, 1): 2, (0, 2): 1, (1, 1): 3, (1, 2): 3, (2, 1): 1, (2, 2): 2, (3, 1): 1}
+    rows = [(s, tile, tile) for (s, tile), n in cases.items() for _ in range(n)]
+    placed = spark.createDataFrame(rows, "snapshot int, tile_x int, tile_y int")
+    assert sorted(map(tuple, reports.hot_tile_streaks(placed, top=1).collect())) == [(1, 1, 0, 1, 2), (2, 2, 1, 2, 2)]
+
+
+def test_clean_table_has_few_files_per_snapshot(spark, data_root, monkeypatch):
+    monkeypatch.setattr(common, "stable_dir", lambda spark, name, *key: fresh_dir(spark, name))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        files = common.clean(spark, f"{data_root}/sf0.001").inputFiles()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert 16 <= len(files) <= 32
