@@ -3,11 +3,9 @@
 All three keep their state in Spark's state store under a checkpoint, so a
 restarted query continues from the last committed batch; sinks are either
 Spark's exactly-once file sink or the batch-folder sink of ``sources``.
-De-duplication is exact by default: every distinct ping stays in the state
+De-duplication is exact: a digest of every distinct ping stays in the state
 store (RocksDB, spilling to local disk and checkpointed), so repeats are
-caught however late or out of order they arrive. Passing ``delay`` bounds the
-state with a watermark on ``received_at`` instead; that is only exact when
-pings never arrive more than ``delay`` out of order.
+caught however late or out of order they arrive.
 """
 
 from __future__ import annotations
@@ -36,18 +34,21 @@ def _normalised(c: str) -> F.Column:
     return F.when(F.isnan(x), F.lit(float("nan"))).otherwise(x + F.lit(0.0))
 
 
-def distinct_pings(stream: DataFrame, delay: str | None = None) -> DataFrame:
+def _digest() -> F.Column:
+    """SHA-256 of all nine columns; nulls and texts keep apart, and timestamps count to the microsecond."""
+    times = {c: F.unix_micros(c) for c in ("observed_at", "received_at")}
+    places = {c: _normalised(c).cast("string") for c in ("latitude", "longitude")}
+    values = [(times | places).get(c, F.col(c)).alias(c) for c in RAW_COLUMNS]
+    return F.sha2(F.to_json(F.struct(*values)), 256)
+
+
+def distinct_pings(stream: DataFrame) -> DataFrame:
     """Drop exact repeats of a ping across the whole stream.
 
     Two pings are repeats when all nine columns are equal (nulls equal, NaNs
-    equal). The de-duplication key holds the normalised coordinates; the
-    original values are passed through.
+    equal). The state store keeps a digest of each ping, not its texts.
     """
-    keyed = stream.withColumns({"_lat_key": _normalised("latitude"), "_lon_key": _normalised("longitude")})
-    key = [c for c in RAW_COLUMNS if c not in ("latitude", "longitude")] + ["_lat_key", "_lon_key"]
-    if delay:
-        keyed = keyed.withWatermark("received_at", delay)
-    return keyed.dropDuplicates(key).select(*RAW_COLUMNS)
+    return stream.withColumn("_digest", _digest()).dropDuplicates(["_digest"]).select(*RAW_COLUMNS)
 
 
 def dedupe_positions(
@@ -108,10 +109,10 @@ def read_latest_positions(spark: SparkSession, table: str) -> DataFrame:
     return latest_per_key(rows, ["id"]).select("id", "snapshot", "observed_at", "latitude", "longitude")
 
 
-def on_time_pings(stream: DataFrame, delay: str | None = None, late_after_seconds: int = LATE_AFTER) -> DataFrame:
+def on_time_pings(stream: DataFrame, late_after_seconds: int = LATE_AFTER) -> DataFrame:
     """Valid, distinct pings received within ``late_after_seconds`` of observation,
     with their hour window and cleaned colony."""
-    valid = distinct_pings(stream.filter(is_valid()), delay)
+    valid = distinct_pings(stream.filter(is_valid()))
     delay_us = F.unix_micros("received_at") - F.unix_micros("observed_at")
     on_time = valid.filter(F.col("received_at").isNotNull() & (delay_us <= F.lit(late_after_seconds * 1_000_000)))
     return on_time.select(
