@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -154,12 +153,35 @@ def case_contacts(cases: DataFrame, susceptibles: DataFrame, distance: int = 10)
     )
 
 
-def contact_pairs(entities: DataFrame, distance: int = 1) -> DataFrame:
+# Entities of one tile that a task pairs with each other at a time.
+BLOCK_ENTITIES = 2_000
+
+
+def _written_under(folder: str):
+    """Cut lineage by writing each table once to Parquet under ``folder`` and reading it back.
+
+    Unlike ``DataFrame.checkpoint`` without a cache, the input is computed
+    once; the copy lives in the shared folder, so it survives lost executors.
+    """
+    count = itertools.count()
+
+    def write(df: DataFrame) -> DataFrame:
+        path = f"{folder}/part-{next(count)}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    return write
+
+
+def contact_pairs(entities: DataFrame, distance: int = 1, block_entities: int = BLOCK_ENTITIES) -> DataFrame:
     """Unordered pairs of distinct entities within ``distance`` tiles on both axes.
 
     Each entity is copied to the tiles in the forward half of its
     neighbourhood (dx > 0, or dx = 0 and dy >= 0), so a pair on two tiles is
     found from one side only; pairs on one tile are kept once by id order.
+    A tile with more than ``block_entities`` entities is cut into blocks, and
+    every pair of blocks is a join key of its own, so the pairs of a crowded
+    tile are spread over many tasks.
     """
     if distance < 0:
         raise ValueError("distance must not be negative")
@@ -169,21 +191,32 @@ def contact_pairs(entities: DataFrame, distance: int = 1) -> DataFrame:
         for dy in range(-distance, distance + 1)
         if dx > 0 or dy >= 0
     ]
+    placed = entities.select("id", "tile_x", "tile_y").filter(F.col("tile_x").isNotNull() & F.col("tile_y").isNotNull())
+    # As a written table its size is known, and Spark broadcasts it only while it is small.
+    crowded = _written_under(fresh_dir(entities.sparkSession, "crowded-tiles"))(
+        placed.groupBy(F.col("tile_x").alias("_k_x"), F.col("tile_y").alias("_k_y"))
+        .agg(F.ceil(F.count(F.lit(1)) / F.lit(int(block_entities))).cast("int").alias("_blocks"))
+        .filter("_blocks > 1")
+    )
+
+    def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+        """One row per block that the entity's own block meets on the tile ``_k_x, _k_y``."""
+        blocks = F.coalesce(F.col("_blocks"), F.lit(1))
+        side = side.join(crowded, ["_k_x", "_k_y"], "left")
+        side = side.withColumn(own, F.pmod(F.xxhash64("_id"), blocks).cast("int"))
+        return side.withColumn(other, F.explode(F.sequence(F.lit(0), blocks - 1))).drop("_blocks")
+
     off = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in offsets])
-    a = entities.select(F.col("id").alias("_a_id"), F.col("tile_x").alias("_a_x"), F.col("tile_y").alias("_a_y"))
-    a = a.filter(F.col("_a_x").isNotNull() & F.col("_a_y").isNotNull())
-    a = a.withColumn("_o", F.explode(off)).withColumns(
-        {"_k_x": F.col("_a_x") + F.col("_o.dx"), "_k_y": F.col("_a_y") + F.col("_o.dy")}
+    a = placed.withColumn("_o", F.explode(off)).select(
+        F.col("id").alias("_id"), "_o", (F.col("tile_x") + F.col("_o.dx")).alias("_k_x"), (F.col("tile_y") + F.col("_o.dy")).alias("_k_y")
     )
-    b = entities.select(F.col("id").alias("_b_id"), F.col("tile_x").alias("_b_x"), F.col("tile_y").alias("_b_y"))
+    b = placed.select(F.col("id").alias("_id"), F.col("tile_x").alias("_k_x"), F.col("tile_y").alias("_k_y"))
+    a = in_blocks(a, "_a_block", "_b_block").withColumnRenamed("_id", "_a_id")
+    b = in_blocks(b, "_b_block", "_a_block").withColumnRenamed("_id", "_b_id")
     same_tile = (F.col("_o.dx") == 0) & (F.col("_o.dy") == 0)
-    cond = (
-        (F.col("_k_x") == F.col("_b_x"))
-        & (F.col("_k_y") == F.col("_b_y"))
-        & (F.col("_a_id") != F.col("_b_id"))
-        & (~same_tile | (F.col("_a_id") < F.col("_b_id")))
+    pairs = a.join(b, ["_k_x", "_k_y", "_a_block", "_b_block"]).filter(
+        (F.col("_a_id") != F.col("_b_id")) & (~same_tile | (F.col("_a_id") < F.col("_b_id")))
     )
-    pairs = a.join(b, cond, "inner")
     a_first = F.col("_a_id") < F.col("_b_id")
     sign = F.when(a_first, F.lit(1)).otherwise(F.lit(-1))
     return pairs.select(
@@ -219,100 +252,64 @@ def area_at_risk(zones: DataFrame, entities: DataFrame, distance: int = 10) -> D
     )
 
 
-# First-round cell of the nearest-case search when case tiles are many, and
-# the most candidates a tile then meets: the tiles of a 3 x 3 block of cells.
-SMALL_CELL = 16
-FIRST_ROUND_CANDIDATES = 9 * SMALL_CELL * SMALL_CELL
+def _finer(pairs: DataFrame, tiles: DataFrame, case_tiles: DataFrame, size: int, growth: int) -> DataFrame:
+    """Replace each pair of cells by the pairs of occupied cells of ``size`` tiles inside them."""
+    for table, x, y in ((tiles, "_tx", "_ty"), (case_tiles, "_qx", "_qy")):
+        inner = table.select(_cell(F.col(x), size).alias("_nx"), _cell(F.col(y), size).alias("_ny")).distinct()
+        inner = inner.withColumns({x: _cell(F.col("_nx"), growth), y: _cell(F.col("_ny"), growth)})
+        pairs = pairs.join(inner, [x, y]).drop(x, y).withColumnsRenamed({"_nx": x, "_ny": y})
+    return pairs
 
 
-def _written_under(folder: str):
-    """Cut lineage by writing each table once to Parquet under ``folder`` and reading it back.
+def nearest_candidates(tiles: DataFrame, case_tiles: DataFrame, span: int, growth: int = 4) -> DataFrame:
+    """Pairs of a tile (``_tx, _ty``) and a case tile (``_qx, _qy``), among them every nearest one.
 
-    Unlike ``DataFrame.checkpoint`` without a cache, the input is computed
-    once; the copy lives in the shared folder, so it survives lost executors.
+    Coordinates run from 0 to ``span``. The search goes from one cell around
+    the whole grid to cells of single tiles, each ``growth`` times smaller
+    than the last. Of the case cells a cell is paired with, only those stay
+    that can still hold the nearest case of one of its tiles: cells at most
+    one farther away than the closest. A cell far from all cases keeps the
+    near edge of their cluster, not the whole of it.
     """
-    count = itertools.count()
-
-    def write(df: DataFrame) -> DataFrame:
-        path = f"{folder}/part-{next(count)}"
-        df.write.parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
-
-    return write
-
-
-def nearest_active_case(
-    points: DataFrame, cases: DataFrame, base_cell: int | None = None, growth: int = 4, materialize=None
-) -> DataFrame:
+    size = growth
+    while size <= span:
+        size *= growth
+    pairs = tiles.sparkSession.range(1).select(*(F.lit(0).alias(c) for c in ("_tx", "_ty", "_qx", "_qy")))
+    apart = F.greatest(F.abs(F.col("_tx") - F.col("_qx")), F.abs(F.col("_ty") - F.col("_qy")))
+    closest = F.min("_apart").over(Window.partitionBy("_tx", "_ty"))
+    while size > growth:
+        size //= growth
+        pairs = _finer(pairs, tiles, case_tiles, size, growth).withColumn("_apart", apart)
+        pairs = pairs.withColumn("_closest", closest).filter("_apart <= _closest + 1").drop("_apart", "_closest")
+    return _finer(pairs, tiles, case_tiles, 1, growth)
+
+
+def nearest_active_case(points: DataFrame, cases: DataFrame, growth: int = 4) -> DataFrame:
     """Per point, the nearest case in tiles (Chebyshev) and the smallest such id.
 
-    Exact, with no distance limit, by rings of growing cells: with cells of
-    ``c`` tiles, every case within ``c`` of a tile lies in the 3 x 3 block of
-    cells around that tile's cell, so a tile whose best candidate in the
-    block is within ``c`` is settled; the others move on to cells ``growth``
-    times larger, until a cell spans the whole grid. The search runs on
-    distinct occupied tiles against distinct case tiles (each with its
-    smallest case id), so its work is bounded by the grid's area rather than
-    by the number of entities, and crowded tiles cost nothing extra.
-    ``base_cell`` is the first round's cell size. By default it is the
-    grid's span divided by the square root of the number of case tiles, the
-    typical distance to the nearest case, so the first round settles most
-    tiles with about nine candidates each; with many case tiles it is at
-    most ``SMALL_CELL``, so no tile ever meets more than
-    ``FIRST_ROUND_CANDIDATES`` candidates in the first round, however the
-    cases cluster. ``materialize`` cuts each
-    round's lineage (default: a Parquet copy in a new folder under the
-    shared folder).
+    Exact, with no distance limit; both are null when there are no cases or
+    the point has no tile. The search (``nearest_candidates``) runs on
+    distinct occupied tiles against distinct case tiles, so crowded tiles
+    cost nothing extra.
     """
-    if materialize is None:
-        materialize = _written_under(fresh_dir(points.sparkSession, "nearest-case"))
-    case_tiles = materialize(
-        cases.filter(F.col("tile_x").isNotNull() & F.col("tile_y").isNotNull())
-        .groupBy(F.col("tile_x").alias("_qx"), F.col("tile_y").alias("_qy"))
-        .agg(F.min("id").alias("_qid"))
-    )
+    materialize = _written_under(fresh_dir(points.sparkSession, "nearest-case"))
     pts = points.select("id", "tile_x", "tile_y")
-    if case_tiles.isEmpty():
-        return pts.select(
-            "id", F.lit(None).cast("long").alias("nearest_case_id"), F.lit(None).cast("int").alias("tile_distance")
-        )
-    tiles = materialize(pts.filter(F.col("tile_x").isNotNull() & F.col("tile_y").isNotNull()).select("tile_x", "tile_y").distinct())
-    lo_hi = tiles.agg(F.min("tile_x"), F.max("tile_x"), F.min("tile_y"), F.max("tile_y")).first()
-    q_lo_hi = case_tiles.agg(F.min("_qx"), F.max("_qx"), F.min("_qy"), F.max("_qy")).first()
-    span = max(
-        max(lo_hi[1], q_lo_hi[1]) - min(lo_hi[0], q_lo_hi[0]),
-        max(lo_hi[3], q_lo_hi[3]) - min(lo_hi[2], q_lo_hi[2]),
-        1,
+    placed = F.col("tile_x").isNotNull() & F.col("tile_y").isNotNull()
+    case_tiles = materialize(cases.filter(placed).groupBy("tile_x", "tile_y").agg(F.min("id").alias("_qid")))
+    tiles = materialize(pts.filter(placed).select("tile_x", "tile_y").distinct())
+    both = tiles.unionByName(case_tiles.drop("_qid"))
+    low_x, high_x, low_y, high_y = both.agg(F.min("tile_x"), F.max("tile_x"), F.min("tile_y"), F.max("tile_y")).first()
+    if low_x is None:
+        low_x = high_x = low_y = high_y = 0
+    x, y = F.col("tile_x") - F.lit(low_x), F.col("tile_y") - F.lit(low_y)
+    case_tiles = case_tiles.select(x.alias("_qx"), y.alias("_qy"), "_qid")
+    pairs = nearest_candidates(
+        tiles.select(x.alias("_tx"), y.alias("_ty")), case_tiles, max(high_x - low_x, high_y - low_y), growth
+    )
+    dist = F.greatest(F.abs(F.col("_tx") - F.col("_qx")), F.abs(F.col("_ty") - F.col("_qy")))
+    best = pairs.join(case_tiles, ["_qx", "_qy"]).groupBy("_tx", "_ty").agg(F.min(F.struct(dist.alias("d"), "_qid")).alias("_b"))
+    found = best.select(
+        (F.col("_tx") + F.lit(low_x)).alias("tile_x"), (F.col("_ty") + F.lit(low_y)).alias("tile_y"),
+        F.col("_b._qid").alias("nearest_case_id"), F.col("_b.d").cast("int").alias("tile_distance"),
     )
-    neighbours = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    dist = F.greatest(F.abs(F.col("tile_x") - F.col("_qx")), F.abs(F.col("tile_y") - F.col("_qy")))
-    remaining = tiles
-    settled = []
-    if base_cell is None:
-        n_case_tiles = max(1, case_tiles.count())
-        typical = math.ceil(span / math.sqrt(n_case_tiles))
-        # A tile's first-round candidates are at most the case tiles in its
-        # 3 x 3 block of cells: never more than FIRST_ROUND_CANDIDATES, either
-        # because there are few case tiles or because the cell is small.
-        base_cell = typical if n_case_tiles <= FIRST_ROUND_CANDIDATES else min(typical, SMALL_CELL)
-    cell = max(1, int(base_cell))
-    while True:
-        last = cell >= span
-        q = case_tiles.withColumn("_n", F.explode(neighbours)).withColumns(
-            {"_zcx": _cell(F.col("_qx"), cell) + F.col("_n.i"), "_zcy": _cell(F.col("_qy"), cell) + F.col("_n.j")}
-        )
-        cand = _with_cell(remaining, cell).join(q, (F.col("_pcx") == F.col("_zcx")) & (F.col("_pcy") == F.col("_zcy")))
-        best = cand.groupBy("tile_x", "tile_y").agg(F.min(F.struct(dist.alias("d"), F.col("_qid").alias("c"))).alias("_b"))
-        best = best.select("tile_x", "tile_y", F.col("_b.c").alias("nearest_case_id"), F.col("_b.d").cast("int").alias("tile_distance"))
-        done = materialize(best if last else best.filter(F.col("tile_distance") <= F.lit(cell)))
-        settled.append(done)
-        if last:
-            break
-        remaining = materialize(remaining.join(done.select("tile_x", "tile_y"), ["tile_x", "tile_y"], "left_anti"))
-        if remaining.isEmpty():
-            break
-        cell *= max(2, int(growth))
-    found = settled[0]
-    for part in settled[1:]:
-        found = found.unionByName(part)
     return pts.join(found, ["tile_x", "tile_y"], "left").select("id", "nearest_case_id", "tile_distance")

@@ -14,6 +14,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -113,21 +114,26 @@ def update_cases(
 REPORT_NAMES = ("infected_tiles", "border_info", "infecteds_history")
 
 
-def export_reports(cases: DataFrame, susceptible: DataFrame, root: str, as_of: dt.datetime | str) -> str:
+def write_reports(cases: DataFrame, susceptible: DataFrame, folder: str, single_file: bool = False) -> None:
+    """Write the three reports of one update into ``folder``."""
+    reports = (cases_per_tile(cases), population_extent(susceptible, cases), incidence_history(cases))
+    if single_file:
+        reports = [report.repartition(1) for report in reports]
+    store.write_tables([(report, f"{folder}/{name}") for report, name in zip(reports, REPORT_NAMES, strict=True)])
+
+
+def export_reports(
+    cases: DataFrame, susceptible: DataFrame, root: str, as_of: dt.datetime | str, single_file: bool = False
+) -> str:
     """Write the three reports of one update under ``<root>/run=<UTC time>``.
 
     ``infected_tiles``: cases per tile; ``border_info``: extent over
     susceptibles and cases; ``infecteds_history``: cases per minute of
-    infection. Each is its own Parquet table. Returns the run folder.
+    infection. Each is its own Parquet table, with ``single_file`` in one file
+    for tools that read no folders. Returns the run folder.
     """
     folder = f"{root.rstrip('/')}/{store.run_folder_name(as_of)}"
-    store.write_tables(
-        [
-            (cases_per_tile(cases), f"{folder}/infected_tiles"),
-            (population_extent(susceptible, cases), f"{folder}/border_info"),
-            (incidence_history(cases), f"{folder}/infecteds_history"),
-        ]
-    )
+    write_reports(cases, susceptible, folder, single_file)
     return folder
 
 
@@ -172,11 +178,9 @@ def step_as_of(start: dt.datetime | str, step: int, hours_per_step: float) -> dt
     return as_utc(start) + dt.timedelta(hours=hours_per_step * step)
 
 
-def _export_then_release(
-    cases: DataFrame, susceptible: DataFrame, root: str, as_of: dt.datetime, entities: DataFrame
-) -> str:
+def _export_then_release(cases: DataFrame, susceptible: DataFrame, folder: str, entities: DataFrame) -> None:
     try:
-        return export_reports(cases, susceptible, root, as_of)
+        store.write_apart(cases.sparkSession, folder, lambda path: write_reports(cases, susceptible, path), reports_complete)
     finally:
         entities.unpersist()
 
@@ -200,21 +204,19 @@ def run_updates(
     Each step's case state goes to ``<root>/state/step=<k>`` and, with
     ``with_reports``, its reports to ``<root>/reports/run=<time>``. A step
     counts as done once its state (and reports) are complete, so a restart
-    resumes after the last done step and a rerun replaces only the steps it
-    runs. ``stop_after`` ends early after that step (for staged runs).
-    Returns the last step's cases with their positions.
+    resumes after the last done step. Several runs may share ``root``: the
+    first to finish a step settles it. ``stop_after`` ends early after that
+    step (for staged runs). Returns the last step's cases with their positions.
     """
     state_root = f"{root.rstrip('/')}/state"
     reports_root = f"{root.rstrip('/')}/reports"
     done = set(store.complete_steps(spark, state_root))
 
+    def reports_folder(k: int) -> str:
+        return f"{reports_root}/{store.run_folder_name(step_as_of(start, k, hours_per_step))}"
+
     def step_done(k: int) -> bool:
-        if k not in done:
-            return False
-        if not with_reports:
-            return True
-        folder = f"{reports_root}/{store.run_folder_name(step_as_of(start, k, hours_per_step))}"
-        return reports_complete(spark, folder)
+        return k in done and (not with_reports or reports_complete(spark, reports_folder(k)))
 
     k = 0
     while k < steps and step_done(k):
@@ -237,13 +239,13 @@ def run_updates(
                 else:
                     table = store.read_case_state_step(spark, state_root, k - 1)
                 updated = update_cases(entities, table, as_of, k, params)
-                store.write_case_state(updated, state_root, k)
+                store.write_apart(spark, store.step_path(state_root, k), partial(store.write_cases, updated))
                 done.add(k)
             if with_reports:
                 saved = store.read_case_state_step(spark, state_root, k)
                 cases = refresh_positions(saved, entities)
                 susceptible = susceptible_entities(entities, saved)
-                pending.append(reporter.submit(_export_then_release, cases, susceptible, reports_root, as_of, entities))
+                pending.append(reporter.submit(_export_then_release, cases, susceptible, reports_folder(k), entities))
             else:
                 entities.unpersist()
             k += 1

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridtrace import schemas
@@ -58,13 +59,10 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
             continue
         status = fs.getFileStatus(p)
         if status.isDirectory():
-            total, latest = 0, 0
-            it = fs.listFiles(p, True)
-            while it.hasNext():
-                f = it.next()
-                total += f.getLen()
-                latest = max(latest, f.getModificationTime())
-            parts.append(f"{path}:{total}:{latest}")
+            # Spark lists the files, in parallel when they are many, and never opens them.
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            found = files.agg(F.count(F.lit(1)), F.sum("length"), F.unix_micros(F.max("modificationTime"))).first()
+            parts.append(":".join(map(str, (path, *found))))
         else:
             parts.append(f"{path}:{status.getLen()}:{status.getModificationTime()}")
     return "|".join(parts)
@@ -115,6 +113,31 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
     return path
 
 
+def write_apart(
+    spark: SparkSession, path: str, write: Callable[[str], None], whole: Callable[[SparkSession, str], bool] = is_complete
+) -> None:
+    """Write a folder next to ``path`` and move it there once it is whole.
+
+    When several writers make the same rows, the first one's folder stays and
+    the others remove their own, so no reader ever sees a folder change. A
+    folder at ``path`` that isn't ``whole``, as an interrupted copy leaves it,
+    is written over.
+    """
+    if whole(spark, path):
+        return
+    if path_exists(spark, path):
+        write(path)
+        return
+    parent = path.rstrip("/").rsplit("/", 1)[0]
+    # Readers skip names that start with an underscore.
+    attempt = f"{parent}/_attempt-{uuid.uuid4().hex}"
+    write(attempt)
+    fs, made = _fs(spark, attempt)
+    target = _fs(spark, path)[1]
+    if fs.exists(target) or not fs.rename(made, target):
+        fs.delete(made, True)
+
+
 def step_path(root: str, step: int) -> str:
     return f"{root.rstrip('/')}/step={step}"
 
@@ -142,10 +165,15 @@ def write_case_state(cases: DataFrame, root: str, step: int) -> str:
     Overwrites only ``<root>/step=<step>``; other steps stay untouched.
     """
     path = step_path(root, step)
-    cases.select(*schemas.CASE_COLUMNS).write.mode("overwrite").parquet(path)
+    write_cases(cases, path)
     return path
 
 
+def write_cases(cases: DataFrame, path: str) -> None:
+    """Write id and the three dates, replacing what is at ``path``."""
+    cases.select(*schemas.CASE_COLUMNS).write.mode("overwrite").parquet(path)
+
+
 def read_case_state_step(spark: SparkSession, root: str, step: int) -> DataFrame:
     """Read a step's saved state; fails unless its write completed."""
     path = step_path(root, step)

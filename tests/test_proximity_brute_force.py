@@ -18,6 +18,7 @@ from gridtrace.operators.proximity import (
     exposed_entities,
     exposure_counts,
     nearest_active_case,
+    nearest_candidates,
     points_in_zones,
 )
 
@@ -117,8 +118,18 @@ def test_contact_pairs(spark, seed, distance):
     assert got == want
 
 
-@pytest.mark.parametrize("seed,base_cell", [(9, 4), (10, 4), (11, None), (12, None)])
-def test_nearest_active_case(spark, seed, base_cell):
+def test_contact_pairs_of_a_tile_cut_into_blocks(spark):
+    points = [(i, 3, 3) for i in range(3000)] + [(5000 + i, 4, 2) for i in range(5)]
+    pairs = contact_pairs(spark.createDataFrame(points, PTS), 1, block_entities=500)
+    want = 3000 * 2999 // 2 + 3000 * 5 + 10
+    assert pairs.count() == want
+    assert pairs.distinct().count() == want
+    assert pairs.filter("id_a >= id_b").isEmpty()
+    assert {tuple(r) for r in pairs.filter("id_b >= 5000 AND id_a < 5000").select("dx", "dy").distinct().collect()} == {(1, -1)}
+
+
+@pytest.mark.parametrize("seed,growth", [(9, 4), (10, 2), (11, 8), (12, 3)])
+def test_nearest_active_case(spark, seed, growth):
     points, cases = _world(seed, 5)
     points.append((99999, 5000, -4000))  # far from everything
     pdf = spark.createDataFrame(points, PTS)
@@ -128,17 +139,15 @@ def test_nearest_active_case(spark, seed, base_cell):
         return min((max(abs(x - cx), abs(y - cy)), cid) for cid, cx, cy in cases)
 
     want = {i: best(x, y) for i, x, y in points}
-    got = {r.id: (r.tile_distance, r.nearest_case_id) for r in nearest_active_case(pdf, cdf, base_cell=base_cell).collect()}
+    got = {r.id: (r.tile_distance, r.nearest_case_id) for r in nearest_active_case(pdf, cdf, growth).collect()}
     assert got == want
 
 
-def test_nearest_active_case_with_many_clustered_cases(spark):
-    """Over 2,304 case tiles, most packed in one block: the bounded first round is used."""
+def test_nearest_active_case_with_all_cases_in_one_corner(spark):
     rnd = random.Random(21)
-    cases = [(10_000 + i * 60 + j, i, j) for i in range(55) for j in range(55)]
-    cases += [(20_000 + k, rnd.randint(-900, 900), rnd.randint(-900, 900)) for k in range(20)]
-    points = [(k, rnd.randint(-1000, 1000), rnd.randint(-1000, 1000)) for k in range(300)]
-    points += [(1000 + k, rnd.randint(-5, 60), rnd.randint(-5, 60)) for k in range(60)]
+    cases = [(100_000 + i * 90 + j, i, j) for i in range(90) for j in range(90)]
+    points = [(k, rnd.randint(0, 4000), rnd.randint(0, 4000)) for k in range(400)]
+    points += [(1000 + k, rnd.randint(-5, 95), rnd.randint(-5, 95)) for k in range(60)]
     pdf = spark.createDataFrame(points, PTS)
     cdf = spark.createDataFrame(cases, PTS)
 
@@ -148,6 +157,10 @@ def test_nearest_active_case_with_many_clustered_cases(spark):
     want = {i: best(x, y) for i, x, y in points}
     got = {r.id: (r.tile_distance, r.nearest_case_id) for r in nearest_active_case(pdf, cdf).collect()}
     assert got == want
+    # Most tiles are far away; they meet the near edge of the cluster only.
+    tiles = pdf.selectExpr("tile_x + 5 AS _tx", "tile_y + 5 AS _ty").distinct()
+    compared = nearest_candidates(tiles, cdf.selectExpr("tile_x + 5 AS _qx", "tile_y + 5 AS _qy"), 4005).count()
+    assert compared < tiles.count() * len(cases) / 10
 
 
 def test_nearest_active_case_without_cases(spark):

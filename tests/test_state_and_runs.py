@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -69,6 +70,49 @@ def test_a_restarted_run_resumes_and_matches_a_full_run(spark, data_root):
     assert sorted(reports) == [f"run=202605{4 + (6 * k) // 24:02d}T{(6 * k) % 24:02d}0000" for k in range(steps)]
 
 
+def test_two_runs_in_one_folder_leave_each_other_whole(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    clean, seeds = common.clean(spark, src), seed_ids(common.index_cases(spark, src))
+    alone, shared = (tempfile.mkdtemp(prefix="gridtrace-run-") for _ in range(2))
+    want = _sorted(update.run_updates(spark, clean, seeds, alone, common.AS_OF, 3, common.PARAMS))
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(update.run_updates, spark, clean, seeds, shared, common.AS_OF, 3, common.PARAMS) for _ in range(2)]
+        assert [_sorted(run.result()) for run in runs] == [want, want]
+    assert sorted(os.listdir(f"{shared}/state")) == ["step=0", "step=1", "step=2"]
+    assert len(os.listdir(f"{shared}/reports")) == 3
+
+
+def test_a_late_writer_removes_its_own_copy_only(spark):
+    root = tempfile.mkdtemp(prefix="gridtrace-apart-")
+
+    def slower(path):
+        spark.range(2).write.parquet(path)
+        if "_attempt" in path:  # another writer finishes meanwhile
+            spark.range(5).write.parquet(f"{root}/table")
+
+    store.write_apart(spark, f"{root}/table", slower)
+    assert os.listdir(root) == ["table"]
+    assert spark.read.parquet(f"{root}/table").count() == 5
+
+
+def test_reports_in_single_files(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    entities = common.entities(spark, src)
+    out = tempfile.mkdtemp(prefix="gridtrace-reports-")
+    folder = update.export_reports(entities, entities.limit(0), out, common.AS_OF, single_file=True)
+    for name in update.REPORT_NAMES:
+        assert len([f for f in os.listdir(f"{folder}/{name}") if f.endswith(".parquet")]) == 1
+
+
+def test_the_fingerprint_of_a_folder_follows_its_files(spark):
+    path = f"{tempfile.mkdtemp(prefix='gridtrace-files-')}/table"
+    spark.range(10).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(path)
+    before = store.input_fingerprint(spark, path)
+    assert store.input_fingerprint(spark, path) == before
+    spark.range(1).selectExpr("id", "0 AS part").write.mode("append").partitionBy("part").parquet(path)
+    assert store.input_fingerprint(spark, path) != before
+
+
 def test_merge_is_in_place_and_idempotent(spark):
     target = f"{tempfile.mkdtemp(prefix='gridtrace-merge-')}/cases"
     ts = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
