@@ -76,19 +76,12 @@ def snapshot_coverage(clean: DataFrame) -> DataFrame:
     ).join(F.broadcast(steps), "snapshot")
     is_new = F.col("_prev").isNull() | F.col("_own_prev").isNull() | (F.col("_own_prev") != F.col("_prev"))
     vanishes = F.col("_next").isNotNull() & (F.col("_own_next").isNull() | (F.col("_own_next") != F.col("_next")))
-    per = own.select(
-        "snapshot",
-        F.when(is_new, 1).otherwise(0).alias("_new"),
-        F.when(vanishes, F.col("_next")).alias("_lost_in"),
-    )
-    counts = per.groupBy("snapshot").agg(
-        F.count(F.lit(1)).alias("entities"), F.sum("_new").cast("long").alias("new_entities")
-    )
-    lost = per.filter(F.col("_lost_in").isNotNull()).groupBy(F.col("_lost_in").alias("snapshot")).agg(
-        F.count(F.lit(1)).alias("lost_entities")
-    )
-    return counts.join(lost, "snapshot", "left").select(
-        "snapshot", "entities", "new_entities", F.coalesce(F.col("lost_entities"), F.lit(0)).cast("long").alias("lost_entities")
+    # A row counts in its own snapshot and, if the entity vanishes, as lost in the next.
+    here = F.struct("snapshot", F.lit(1).alias("seen"), is_new.cast("int").alias("new"), F.lit(0).alias("lost"))
+    after = F.struct(F.col("_next").alias("snapshot"), F.lit(0).alias("seen"), F.lit(0).alias("new"), F.lit(1).alias("lost"))
+    events = own.select(F.inline(F.when(vanishes, F.array(here, after)).otherwise(F.array(here))))
+    return events.groupBy("snapshot").agg(
+        F.sum("seen").alias("entities"), F.sum("new").alias("new_entities"), F.sum("lost").alias("lost_entities")
     )
 
 
