@@ -93,8 +93,9 @@ def infect_from_pings(
         return spark.read.schema(schemas.CASE_STATE).parquet(initial)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch_writer(pings)(valid_pings(batch), batch_id)
-        stored = read_batches(spark, pings)
+        # Stored by snapshot, so that redoing one reads its own pings only.
+        batch_writer(pings, partition_by="snapshot")(valid_pings(batch), batch_id)
+        stored = read_batches(spark, pings, schemas.RAW_POSITIONS)
         first = stored.where(F.col("batch") == batch_id).agg(F.min("snapshot")).first()[0]
         if first is None:
             return

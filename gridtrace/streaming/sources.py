@@ -44,23 +44,36 @@ def case_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return table_stream(spark, path, schemas.CASE_STATE, max_files_per_trigger)
 
 
-def batch_writer(root: str):
-    """A ``foreachBatch`` function writing each batch to ``<root>/batch=<id>``."""
+def batch_writer(root: str, partition_by: str | None = None):
+    """A ``foreachBatch`` function writing each batch to ``<root>/batch=<id>``.
+
+    With ``partition_by`` a batch has one folder per value of that column, so
+    that later reads can skip the others.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
+        if partition_by:
+            batch = batch.hint("rebalance", partition_by)
+        writer = batch.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{root.rstrip('/')}/batch={batch_id}")
 
     return write
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """All complete batch folders under ``root`` with a ``batch`` column, or None."""
+def read_batches(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
+    """All complete batch folders under ``root`` with a ``batch`` column, or None.
+
+    Partitioned batches need their ``schema``, as one without rows has no file to tell it.
+    """
     names = [n for n in store.list_children(spark, root) if n.startswith("batch=")]
     done = [n for n in names if store.is_complete(spark, f"{root.rstrip('/')}/{n}")]
     if not done:
         return None
     paths = [f"{root.rstrip('/')}/{n}" for n in done]
-    return spark.read.option("basePath", root).parquet(*paths)
+    reader = spark.read.option("basePath", root)
+    return (reader.schema(schema) if schema else reader).parquet(*paths)
 
 
 def latest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:

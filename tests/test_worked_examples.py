@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridtrace import schemas
 from gridtrace.operators import colonies, movement, quality, reports
+from gridtrace.operators.grid import to_entities
 from gridtrace.sources import store
 from gridtrace.sources.cases import case_table
 from gridtrace.sources.positions import clean_positions, quarantine_positions
@@ -174,3 +175,10 @@ def test_writing_a_snapshot_replaces_the_table(spark):
     store.write_snapshot(spark.createDataFrame([(1, 1.0, 2.0, "a"), (2, 1.0, 2.0, "a")], places), path)
     store.write_snapshot(spark.createDataFrame([(3, 4.0, 5.0, "b")], places), path)
     assert rows(spark.read.parquet(path)) == [(3, 4.0, 5.0)]
+
+
+def test_entities_with_dates_without_a_time_zone(spark):
+    tiled = spark.createDataFrame([(1, 40.0, -74.0, 3, 4)], "id BIGINT, latitude DOUBLE, longitude DOUBLE, tile_x INT, tile_y INT")
+    got = to_entities(tiled, "2026-05-04T02:00:00.250+02:00", ts_type="timestamp_ntz")
+    assert [got.schema[c].dataType.typeName() for c in schemas.DATE_COLUMNS] == ["timestamp_ntz"] * 3
+    assert got.select(*schemas.DATE_COLUMNS).first() == (dt.datetime(2026, 5, 4, 0, 0, 0, 250_000), None, None)
