@@ -7,7 +7,7 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtrace.llm import decontaminate, piece_codec, pii, quality, simhash
@@ -22,26 +22,28 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.with_score(docs, machine, score="_score").where("_score >= 0.5").drop("_score")
 
 
-def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id.
+def _with_row(docs: DataFrame) -> DataFrame:
+    """The documents with a key of each row, ``_row``, as ids may be missing or repeated."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
 
-    Of rows that share an id one stays; documents without an id stay.
-    """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    # Copies are a share of all documents, so both sides are sorted by id at any size;
-    # the window over repeated ids then needs no shuffle of its own.
-    kept = docs.join(copies.hint("merge"), "doc_id", "left_anti")
-    kept = kept.withColumn("_row", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
-    return kept.where("_row = 1 OR doc_id IS NULL").select(docs.columns)
+def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates, the one with the smallest id; ids that are null come last."""
+    rows = _with_row(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(key.alias("key"), "text"), shingle_words=3, max_bits=3, doc_id="key")
+    copies = groups.where("doc_id._row != component_id._row").select("doc_id._row")
+    # Copies are a share of all documents, so both sides are sorted by row at any size.
+    return rows.join(copies.hint("merge"), "_row", "left_anti").select(docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark text."""
-    found = decontaminate.contamination(docs, table(spark, sf_dir, "benchmark"))
+    rows = _with_row(docs)
+    found = decontaminate.contamination(rows, table(spark, sf_dir, "benchmark"), doc_id="_row")
     # As a table of its own its size is known, and Spark broadcasts it while it is small.
-    bad = written(found.where(decontaminate.is_contaminated()).select("doc_id").distinct(), "contaminated")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    bad = written(found.where(decontaminate.is_contaminated()).select(F.col("doc_id").alias("_row")), "contaminated")
+    return rows.join(bad, "_row", "left_anti").select(docs.columns)
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

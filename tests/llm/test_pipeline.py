@@ -47,5 +47,14 @@ def test_every_decision_takes_effect(spark, folder):
     assert rows[403].text.endswith("Call [PHONE].") and rows[403].n_chars == len(rows[403].text) and rows[403].n_tokens == len(rows[403].ids)
 
 
+def test_missing_and_repeated_ids_decide_nothing(spark, folder):
+    texts = [(None, prose(1)), (None, prose(1)), (None, prose(2)), (7, prose(2)), (8, prose(4)), (8, prose(5)), (None, prose(999, 40)), (8, prose(999, 40) + " End.")]
+    docs = written(spark.createDataFrame([(i, t, "en", "x", len(t)) for i, t in texts], COLUMNS), "documents")
+    rows = lambda found: sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+    kept = [texts[i] for i in (0, 3, 4, 5)]
+    assert rows(corpus_pipeline.distinct_documents(spark, docs.where("n_chars > 300"), folder)) == sorted(kept, key=str)
+    assert rows(corpus_pipeline.uncontaminated_documents(spark, docs, folder)) == sorted(texts[:6], key=str)
+
+
 def test_run_gives_the_last_stage(spark, folder):
     assert corpus_pipeline.run(spark, folder).columns == [*(c.split()[0] for c in COLUMNS.split(", ")), "ids", "n_tokens"]
