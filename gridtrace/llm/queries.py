@@ -11,9 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtrace.llm import chat, decontaminate, embedding_dedup, html_text, piece_codec, pii, quality, simhash, token_counts, url_filter
+from gridtrace.llm import (
+    byte_codec, chat, collocations, decontaminate, embedding_dedup, filter_audit, html_text, piece_codec, pii, quality, simhash, token_counts, url_filter,
+)
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 TOKEN_LIMIT = 4096
 URL_RULES = [
     ("allow", "org", "/"),
@@ -114,3 +117,29 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), decontaminate.is_contaminated().alias("contaminated"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes per language, at every step of every order of them.
+
+    The filters: A few words, B repeated words, C many capitals, D markup
+    characters, E copies of a document with a smaller id.
+    """
+    counted = filter_audit.counted_failures(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return filter_audit.audit(counted, "ABCDE", others=["good", "toxic"])
+
+
+def byte_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Number and digest of every document's byte-level BPE ids, and the digest of the bytes decoded from them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    coded = byte_codec.with_ids(docs, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], BYTE_RANKS))
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most clearly."""
+    return collocations.collocations(table(spark, folder, "documents"), least=30, most=2000)
