@@ -159,19 +159,19 @@ def cut(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     return texts.select("row", "text").mapInArrow(chunks, "row long, begin long, own long, text string")
 
 
-def boundaries(text: str, own: int) -> tuple[list[int], list[int]]:
-    """Where pre-tokens begin in the first characters of a chunk, and where they surely do beyond its own."""
+def boundaries(text: str, own: int, overlap_chars: int) -> tuple[list[int], list[int]]:
+    """Where pre-tokens begin in the first ``overlap_chars`` of a chunk, and where they surely do beyond its own characters."""
     starts = np.cumsum([0, *map(len, pretokens(text))])
     sure = starts[(starts >= own) & (starts <= len(text) - LOOKAHEAD)]
-    return starts[starts <= len(text) - own].tolist(), (sure - own).tolist()
+    return starts[starts <= overlap_chars].tolist(), (sure - own).tolist()
 
 
-def stitched(chunks: DataFrame) -> DataFrame:
+def stitched(chunks: DataFrame, overlap_chars: int) -> DataFrame:
     """The chunks with ``start`` and ``end``, the part of ``text`` between their seams; chunks that don't agree are joined."""
 
     @F.arrow_udf("struct<head: array<long>, tail: array<long>>")
     def edges(text: pa.Array, own: pa.Array) -> pa.Array:
-        rows = [boundaries(*row) for row in zip(text.to_pylist(), own.to_pylist(), strict=True)]
+        rows = [boundaries(*row, overlap_chars) for row in zip(text.to_pylist(), own.to_pylist(), strict=True)]
         return pa.array([{"head": head, "tail": tail} for head, tail in rows], pa.struct([("head", pa.list_(pa.int64())), ("tail", pa.list_(pa.int64()))]))
 
     order = Window.partitionBy("row").orderBy("begin")
@@ -203,7 +203,7 @@ def long_text_ids(texts: DataFrame, ranks_file: str, chunk_chars: int = CHUNK_CH
         rows = zip(text.to_pylist(), start.to_pylist(), end.to_pylist(), strict=True)
         return _id_lists((t[a:b] for t, a, b in rows), vocabulary(ranks_file))
 
-    coded = stitched(cut(texts, chunk_chars, overlap_chars)).select("row", "begin", encode("text", "start", "end").alias("ids"))
+    coded = stitched(cut(texts, chunk_chars, overlap_chars), overlap_chars).select("row", "begin", encode("text", "start", "end").alias("ids"))
     parts = F.sort_array(F.collect_list(F.struct("begin", "ids")))
     return coded.groupBy("row").agg(parts.alias("parts")).select("row", F.flatten("parts.ids").alias("ids"))
 
