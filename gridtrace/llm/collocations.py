@@ -33,7 +33,9 @@ MOST_WORDS = 4
 #: Bits of the route key that each leading word takes.
 KEY_BITS = (22, 16, 13, 13)
 #: Text whose suffixes one task sorts, and the suffixes sampled for each part.
-PART_BYTES, SAMPLED_KEYS = 16_000_000, 200
+PART_BYTES, SAMPLED_KEYS = 8_000_000, 100
+#: Most parts that the driver keeps bounds of; beyond them parts grow with the texts.
+MOST_PARTS = 100_000
 # Text whose words a worker holds at a time; a longer text is a slice of its own.
 SLICE_BYTES = 8_000_000
 #: Rank groups of a language's phrases, so that no task ranks them all.
@@ -43,7 +45,7 @@ UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 # Upper case goes, tabs are spaces and what ends a piece becomes a byte that no text holds.
 READ = bytes.maketrans(UPPER + b"\t.,;:!?\n\x0b\x0c\r", LOWER + b" " + b"\xff" * 10)
 
-BLOCK = "part int, lang string, words array<binary>, suffixes binary, counts binary"
+BLOCK = "part int, lang string, words binary, suffixes binary, counts binary"
 
 
 class Numbers(dict):
@@ -83,6 +85,20 @@ def route_keys(suffixes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return keys
 
 
+def packed(words: list[bytes], suffixes: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
+    """Suffixes of the words numbered from 1 as compressed bytes."""
+    narrow = np.uint16 if len(words) < 1 << 16 else np.uint32
+    parts = {"words": b" ".join(words), "suffixes": suffixes.astype(narrow).tobytes(), "counts": counts.astype(np.int64).tobytes()}
+    return {name: zlib.compress(part, 1) for name, part in parts.items()}
+
+
+def unpacked(block: dict[str, bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    words, suffixes, counts = (zlib.decompress(block[name]) for name in ("words", "suffixes", "counts"))
+    counts = np.frombuffer(counts, np.int64)
+    narrow = np.uint16 if len(suffixes) == 2 * MOST_WORDS * len(counts) else np.uint32
+    return words.split(b" "), np.frombuffer(suffixes, narrow).reshape(MOST_WORDS, -1), counts
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
     """Texts of one language, up to ``SLICE_BYTES`` at a time."""
     held: dict[str, list[str]] = {}
@@ -100,7 +116,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]
 def part_bounds(texts: DataFrame, part_bytes: int = PART_BYTES) -> list[int]:
     """Route keys at which a new part begins, from suffixes of a sample of the texts; they only set the parts' sizes."""
     rows, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    parts = 1 + size // part_bytes
+    parts = min(MOST_PARTS, 1 + size // part_bytes)
     if parts == 1:
         return []
     wanted = SAMPLED_KEYS * parts
@@ -139,10 +155,8 @@ def routed_suffixes(texts: DataFrame, bounds: list[int]) -> DataFrame:
             for part in np.flatnonzero(np.diff(edges)).tolist():
                 span = slice(edges[part], edges[part + 1])
                 used, local = np.unique(np.append(0, suffixes[:, span]), return_inverse=True)
-                yield pa.RecordBatch.from_pydict({
-                    "part": pa.array([part], pa.int32()), "lang": [lang], "words": pa.array([[words[i] for i in used[1:].tolist()]], pa.list_(pa.binary())),
-                    "suffixes": [local[1:].astype(np.int32).tobytes()], "counts": [counts[span].astype(np.int64).tobytes()],
-                })
+                block = packed([words[i] for i in used[1:].tolist()], local[1:], counts[span])
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "lang": [lang], **{k: [v] for k, v in block.items()}})
 
     return texts.mapInArrow(route, BLOCK)
 
@@ -186,10 +200,11 @@ def _count_part(table: pa.Table, bounds: list[int], least: int) -> Iterator[tupl
     low, high = [0, *bounds][part], [*bounds, 1 << 64][part] - 1
     for lang in table["lang"].unique().to_pylist():
         numbers, suffixes, counts = Numbers(), [], []
-        for block in table.filter(pa.compute.equal(table["lang"], lang)).select(["words", "suffixes", "counts"]).to_pylist():
-            number = np.fromiter((0, *map(numbers.__getitem__, block["words"])), np.int32, 1 + len(block["words"]))
-            suffixes.append(number[np.frombuffer(block["suffixes"], np.int32).reshape(MOST_WORDS, -1)])
-            counts.append(np.frombuffer(block["counts"], np.int64))
+        for block in table.filter(pa.compute.equal(table["lang"], lang)).to_pylist():
+            words, local, times = unpacked(block)
+            number = np.fromiter((0, *map(numbers.__getitem__, words)), np.int32, 1 + len(words))
+            suffixes.append(number[local])
+            counts.append(times)
         suffixes, counts = np.concatenate(suffixes, axis=1), np.concatenate(counts)
         yield lang, "", 0, int(counts.sum())
         keys = route_keys(suffixes, numbers.hashes(lang))

@@ -6,7 +6,6 @@ import random
 import re
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
 from gridtrace.llm import collocations
@@ -62,5 +61,5 @@ def test_parts_split_a_common_word_and_even_a_common_pair(spark):
     draw = random.Random(6)
     texts = spark.createDataFrame([("en", " ".join(f"of the {draw.randrange(400)} {draw.randrange(400)}." for _ in range(3000)))], "lang string, text string")
     bounds = collocations.part_bounds(texts, part_bytes=1_000)
-    sizes = [len(np.frombuffer(r.counts, np.int64)) for r in collocations.routed_suffixes(texts, bounds).collect()]
+    sizes = [len(collocations.unpacked(r.asDict())[2]) for r in collocations.routed_suffixes(texts, bounds).collect()]
     assert len(sizes) > 30 and max(sizes) < sum(sizes) / 10
