@@ -14,6 +14,7 @@ from gridtrace.jobs.sqlparts import (
     active,
     entities_cte,
     new_cases_cte,
+    recursive_clause,
     refreshed_cte,
     step_literal,
     susceptible_cte,
@@ -25,7 +26,7 @@ from gridtrace.operators import cases as case_ops
 from gridtrace.operators import reports
 from gridtrace.operators.grid import assign_tiles
 from gridtrace.operators.movement import tiled_snapshots
-from gridtrace.plans import update
+from gridtrace.plans import chains, update
 from gridtrace.session import code_digest, fresh_dir, stable_dir
 from gridtrace.sources import store
 from gridtrace.sources.cases import case_rows, seed_ids
@@ -397,6 +398,37 @@ HAVING min(b.snapshot) > a.snapshot
 """
 
 
+def transmission_chains(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Every infection of the run: who infected whom at which step, how far down its chain, and the chain's first case."""
+    run_root, _ = _run(spark, root, run_id)
+    found = chains.infections(
+        spark, run_root, common.clean(spark, root), common.AS_OF, common.STEPS, common.PARAMS, common.HOURS_PER_STEP
+    )
+    return chains.resolve_chains(found, common.STEPS)
+
+
+def _infections_sql() -> str:
+    parts = ["SELECT id, -1 AS step, CAST(NULL AS BIGINT) AS infector_id FROM initial"]
+    for k in range(16):
+        as_of = f"(TIMESTAMPTZ '2026-05-04 00:00:00+00' + INTERVAL {6 * k} HOUR)"
+        parts.append(f"""
+SELECT f.id, {k} AS step, arg_min(o.id, (greatest(abs(f.tile_x - o.tile_x), abs(f.tile_y - o.tile_y)), o.id)) AS infector_id
+FROM fresh{k} f JOIN old{k} o ON abs(f.tile_x - o.tile_x) <= 10 AND abs(f.tile_y - o.tile_y) <= 10
+WHERE {active(as_of, "o.")} GROUP BY f.id""")
+    return "\ninfections AS (" + "\nUNION ALL\n".join(parts) + ")"
+
+
+TRANSMISSION_CHAINS_SQL = recursive_clause(*_run_chain(), _infections_sql(), """
+chains AS (
+  SELECT id, step, infector_id, 0 AS generation, id AS root_id FROM infections WHERE step = -1
+  UNION ALL
+  SELECT i.id, i.step, i.infector_id, c.generation + 1, c.root_id
+  FROM infections i JOIN chains c ON c.id = i.infector_id
+   AND c.step = (SELECT max(p.step) FROM infections p WHERE p.id = i.infector_id AND p.step < i.step))""") + """
+SELECT id, CAST(step AS INTEGER) AS step, infector_id, CAST(generation AS INTEGER) AS generation, root_id FROM chains
+"""
+
+
 def approx_infected_tile_count(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct tiles holding a case, per snapshot, each on its own grid.
 

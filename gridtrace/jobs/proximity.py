@@ -11,6 +11,7 @@ from gridtrace.jobs.sqlparts import (
     CLEAN_CTE,
     active,
     entities_cte,
+    recursive_clause,
     refreshed_cte,
     susceptible_cte,
     with_clause,
@@ -18,7 +19,7 @@ from gridtrace.jobs.sqlparts import (
 )
 from gridtrace.operators import cases as case_ops
 from gridtrace.operators import colonies as colony_ops
-from gridtrace.operators import proximity
+from gridtrace.operators import clusters, proximity
 
 _BASE = [CLEAN_CTE, CASES_CTE, entities_cte("ent", 0), refreshed_cte("old", "ent"), susceptible_cte("sus", "ent")]
 _ZONES = [*_BASE, zones_cte("zones", "old")]
@@ -166,3 +167,21 @@ SELECT colony, count(*) AS susceptibles, count(*) FILTER (WHERE hit) AS exposed,
        CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / count(*) AS share
 FROM flagged GROUP BY colony
 """
+
+
+def outbreak_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Separate clusters of the active cases of snapshot 0, with the size and extent of each."""
+    _, old, _ = _inputs(spark, root)
+    return clusters.outbreak_clusters(case_ops.active_cases(old, common.AS_OF), common.PARAMS.distance)
+
+
+OUTBREAK_CLUSTERS_SQL = recursive_clause(*_BASE, f"""
+sick AS (SELECT id, tile_x, tile_y FROM old WHERE {active()})""", """
+reach AS (
+  SELECT id, id AS other FROM sick
+  UNION
+  SELECT r.id, b.id AS other FROM reach r JOIN sick a ON a.id = r.other
+  JOIN sick b ON abs(a.tile_x - b.tile_x) <= 10 AND abs(a.tile_y - b.tile_y) <= 10)""") + """
+SELECT cluster_id, count(*) AS cases, min(tile_x) AS x_min, max(tile_x) AS x_max, min(tile_y) AS y_min, max(tile_y) AS y_max
+FROM (SELECT id, min(other) AS cluster_id FROM reach GROUP BY id) JOIN sick USING (id) GROUP BY cluster_id
+"""

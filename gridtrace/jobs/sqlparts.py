@@ -115,6 +115,10 @@ def with_clause(*ctes: str) -> str:
     return "WITH " + ",".join(ctes) + "\n"
 
 
+def recursive_clause(*ctes: str) -> str:
+    return "WITH RECURSIVE " + ",".join(ctes) + "\n"
+
+
 def refreshed_cte(name: str, entities: str, cases: str = "cases") -> str:
     return f"""
 {name} AS (

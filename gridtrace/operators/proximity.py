@@ -313,3 +313,23 @@ def nearest_active_case(points: DataFrame, cases: DataFrame, growth: int = 4) ->
         F.col("_b._qid").alias("nearest_case_id"), F.col("_b.d").cast("int").alias("tile_distance"),
     )
     return pts.join(found, ["tile_x", "tile_y"], "left").select("id", "nearest_case_id", "tile_distance")
+
+
+def nearest_within(points: DataFrame, cases: DataFrame, distance: int, by: list[str] | None = None) -> DataFrame:
+    """Per point, the nearest case within ``distance`` tiles and the smallest such id, as ``nearest_id``; null if none is that near.
+
+    With ``by`` only cases of the point's own group count. The search pairs
+    distinct tiles, at most ``(2 * distance + 1) ** 2`` for each, so crowded tiles
+    cost nothing extra.
+    """
+    by, cell = by or [], zone_cell_size(distance)
+    case_tiles = cases.groupBy(*by, "tile_x", "tile_y").agg(F.min("id").alias("_case"))
+    zones = _zone_cells(buffer_tiles(case_tiles, distance), cell, [*by, "_case"])
+    near = _inside()
+    for c in by:
+        near = near & (F.col(c) == F.col(f"_zb_{c}"))
+    tiles = _with_cell(points.select(*by, "tile_x", "tile_y").distinct(), cell)
+    away = F.greatest(*(F.abs(F.col(c) - F.col(f"_z{c[-1]}_min") - F.lit(int(distance))) for c in ("tile_x", "tile_y")))
+    best = tiles.join(zones, near).groupBy(*by, "tile_x", "tile_y").agg(F.min(F.struct(away.alias("away"), "_zb__case")).alias("_best"))
+    found = best.select(*by, "tile_x", "tile_y", F.col("_best._zb__case").alias("nearest_id"))
+    return points.join(found, [*by, "tile_x", "tile_y"], "left")

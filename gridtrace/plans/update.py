@@ -256,7 +256,7 @@ def run_updates(
     return refresh_positions(saved, snapshot_entities(clean, final, params.tile_m))
 
 
-def _saved_steps(spark: SparkSession, root: str, start: dt.datetime | str, steps: int, hours_per_step: float):
+def saved_steps(spark: SparkSession, root: str, start: dt.datetime | str, steps: int, hours_per_step: float):
     """Every step's saved state in one scan, and each row's step time as a column."""
     saved = store.read_case_state_steps(spark, f"{root.rstrip('/')}/state", list(range(steps)))
     step_us = int(round(hours_per_step * 3_600_000_000))
@@ -281,7 +281,7 @@ def step_summary(
 
     All steps are read in one scan and counted in one aggregation.
     """
-    saved, as_of = _saved_steps(spark, root, start, steps, hours_per_step)
+    saved, as_of = saved_steps(spark, root, start, steps, hours_per_step)
     per_step = saved.groupBy(F.col("step").cast("int").alias("step")).agg(
         F.count(F.when(F.col("infectedDate") == whole_seconds(as_of), 1)).alias("new_cases"),
         F.count(F.lit(1)).alias("total_cases"),
@@ -302,7 +302,7 @@ def reproduction_per_step(
     ``reproduction`` is new cases per infectious case (null when none).
     All steps are read in one scan and counted in one aggregation.
     """
-    saved, as_of = _saved_steps(spark, root, start, steps, hours_per_step)
+    saved, as_of = saved_steps(spark, root, start, steps, hours_per_step)
     is_new = F.col("infectedDate") == whole_seconds(as_of)
     per_step = saved.groupBy(F.col("step").cast("int").alias("step")).agg(
         F.count(F.when(~F.coalesce(is_new, F.lit(False)) & is_active(as_of), 1)).alias("infectious_cases"),
@@ -334,7 +334,7 @@ def exposure_per_entity(
     includes entities the draw spared. All steps share one range join, with
     the step in the join key.
     """
-    saved, as_of = _saved_steps(spark, root, start, steps, hours_per_step)
+    saved, as_of = saved_steps(spark, root, start, steps, hours_per_step)
     is_new = F.coalesce(F.col("infectedDate") == whole_seconds(as_of), F.lit(False))
     ent = (
         tiled_snapshots(clean.filter(F.col("snapshot") < F.lit(steps)), params.tile_m)
@@ -376,7 +376,7 @@ def secondary_cases_per_colony(
     case is one the step added. Colonies without cases in the run have no
     row; the ratio is null when no case was infectious there.
     """
-    saved, as_of = _saved_steps(spark, root, start, steps, hours_per_step)
+    saved, as_of = saved_steps(spark, root, start, steps, hours_per_step)
     is_new = F.coalesce(F.col("infectedDate") == whole_seconds(as_of), F.lit(False))
     where = clean.filter(F.col("snapshot") < F.lit(steps)).select(
         F.col("snapshot").cast("int").alias("step"), "id", "colony"

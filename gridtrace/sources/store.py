@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from gridtrace import schemas
 from gridtrace.functions.times import as_utc
+from gridtrace.session import fresh_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -97,6 +98,17 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").parquet(path)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written once to a new folder under the shared folder and read back.
+
+    Cuts the lineage of a table that is read several times or in a loop, and
+    survives lost executors.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     """The path of a complete copy of a derived table under ``folder``, written if none exists.
 
