@@ -12,7 +12,7 @@ from gridtrace.operators import colonies as colony_ops
 from gridtrace.operators import movement, quality
 from gridtrace.operators.grid import select_seed_cohort as seed_cohort
 from gridtrace.session import fresh_dir
-from gridtrace.sources import positions, store
+from gridtrace.sources import hourly, positions, store
 from gridtrace.sources.cases import seed_ids
 
 
@@ -28,6 +28,28 @@ def ingest_positions(spark: SparkSession, root: str) -> DataFrame:
 INGEST_POSITIONS_SQL = with_clause(CLEAN_CTE) + "SELECT * FROM clean"
 
 
+def load_positions_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Load all pings hour by hour into a new clean table; return what each hour added and corrected per snapshot."""
+    table = f"{fresh_dir(spark, 'hourly')}/positions"
+    hourly.load_hours(spark, common.raw_positions(spark, root), table)
+    return hourly.changes_per_hour(spark, table)
+
+
+LOAD_POSITIONS_HOURLY_SQL = with_clause(CLEAN_CTE) + """
+, pings AS (SELECT *, to_timestamp(floor(epoch_us(received_at) / 3600000000) * 3600) AS received_hour FROM valid),
+after AS (
+  SELECT h.id, h.snapshot, h.received_hour,
+         first(struct_pack(o := p.observed_at, r := p.received_at, a := p.latitude, b := p.longitude, c := p.colony, s := p.source)
+               ORDER BY p.observed_at DESC, p.received_at DESC NULLS LAST, p.latitude, p.longitude, p.colony NULLS LAST, p.source NULLS LAST) AS best
+  FROM (SELECT DISTINCT id, snapshot, received_hour FROM pings) h
+  JOIN pings p ON p.id = h.id AND p.snapshot = h.snapshot AND p.received_hour <= h.received_hour
+  GROUP BY h.id, h.snapshot, h.received_hour),
+steps AS (SELECT *, lag(best) OVER (PARTITION BY id, snapshot ORDER BY received_hour) AS before FROM after)
+SELECT received_hour, snapshot, count(*) FILTER (WHERE before IS NULL) AS added, count(*) FILTER (WHERE before IS NOT NULL) AS corrected
+FROM steps WHERE best IS DISTINCT FROM before GROUP BY received_hour, snapshot
+"""
+
+
 def quarantine_positions(spark: SparkSession, root: str) -> DataFrame:
     """Every invalid ping with the first validation rule it breaks."""
     return positions.quarantine_positions(common.raw_positions(spark, root))

@@ -57,3 +57,24 @@ SELECT p.snapshot,
           AND NOT EXISTS (SELECT 1 FROM seen a WHERE a.snapshot = p.snapshot AND a.id = b.id)) AS lost_entities
 FROM p
 """
+
+
+def fill_position_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Clean positions with the snapshots filled in which an entity was missed between two sightings."""
+    return movement.fill_position_gaps(common.clean(spark, root))
+
+
+FILL_POSITION_GAPS_SQL = with_clause(CLEAN_CTE) + """
+, own AS (SELECT id, min(snapshot) AS first, max(snapshot) AS last FROM clean GROUP BY id),
+due AS (SELECT o.id, s.snapshot FROM own o JOIN (SELECT DISTINCT snapshot FROM clean) s ON s.snapshot BETWEEN o.first AND o.last),
+around AS (
+  SELECT d.id, d.snapshot, c.latitude, c.longitude,
+         (SELECT max(a.snapshot) FROM clean a WHERE a.id = d.id AND a.snapshot < d.snapshot) AS a,
+         (SELECT min(b.snapshot) FROM clean b WHERE b.id = d.id AND b.snapshot > d.snapshot) AS b
+  FROM due d LEFT JOIN clean c ON c.id = d.id AND c.snapshot = d.snapshot)
+SELECT r.id, r.snapshot,
+       coalesce(r.latitude, p.latitude + (q.latitude - p.latitude) * (r.snapshot - r.a) / (r.b - r.a)) AS latitude,
+       coalesce(r.longitude, p.longitude + (q.longitude - p.longitude) * (r.snapshot - r.a) / (r.b - r.a)) AS longitude,
+       r.latitude IS NULL AS filled
+FROM around r LEFT JOIN clean p ON p.id = r.id AND p.snapshot = r.a LEFT JOIN clean q ON q.id = r.id AND q.snapshot = r.b
+"""

@@ -7,7 +7,7 @@ by the number of snapshots, however skewed colonies are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtrace.functions.geo import ground_metres
@@ -51,6 +51,34 @@ def entity_presence(clean: DataFrame) -> DataFrame:
     return agg.withColumn("gaps", (F.col("last_snapshot") - F.col("first_snapshot") + 1 - F.col("seen")).cast("int"))
 
 
+def fill_position_gaps(clean: DataFrame) -> DataFrame:
+    """Positions with the snapshots filled in which an entity was missed between two sightings.
+
+    One row per entity and snapshot from its first to its last sighting, for
+    every snapshot that any entity was seen in. Missed ones lie on the straight
+    line between the sightings around them and are marked ``filled``. Used as the
+    positions of a run, they keep known cases from dropping out of it.
+    """
+    seen = clean.select("id", "snapshot", "latitude", "longitude")
+    order = Window.orderBy("snapshot")
+    # One row per snapshot, so both tables are small enough to broadcast.
+    places = seen.select("snapshot").distinct().withColumn("_place", F.row_number().over(order))
+    every = places.agg(F.sort_array(F.collect_list("snapshot")).alias("_every"))
+    own = Window.partitionBy("id").orderBy("snapshot")
+    rows = seen.join(F.broadcast(places), "snapshot").withColumns(
+        {f"_next_{c}": F.lead(c).over(own) for c in ("snapshot", "latitude", "longitude", "_place")}
+    )
+    missed = F.coalesce(F.col("_next__place") - F.col("_place") - 1, F.lit(0))
+    rows = rows.crossJoin(F.broadcast(every)).withColumn("_at", F.explode(F.slice("_every", F.col("_place"), missed + 1)))
+    filled = F.col("_at") != F.col("snapshot")
+    gone, whole = F.col("_at") - F.col("snapshot"), F.col("_next_snapshot") - F.col("snapshot")
+
+    def between(c: str) -> Column:
+        return F.when(filled, F.col(c) + (F.col(f"_next_{c}") - F.col(c)) * gone / whole).otherwise(F.col(c)).alias(c)
+
+    return rows.select("id", F.col("_at").alias("snapshot"), between("latitude"), between("longitude"), filled.alias("filled"))
+
+
 def snapshot_coverage(clean: DataFrame) -> DataFrame:
     """Entities seen per snapshot, and how many appear or vanish since the previous one.
 

@@ -71,7 +71,7 @@ def valid_pings(raw: DataFrame) -> DataFrame:
     return raw.filter(is_valid()).withColumn("colony", clean_label(F.col("colony")))
 
 
-def _winner_key() -> Column:
+def winner_key() -> Column:
     """Sort key whose minimum is the ping kept for an (id, snapshot).
 
     Latest observed_at, then latest received_at (nulls last), then the
@@ -101,7 +101,7 @@ def clean_positions(raw: DataFrame) -> DataFrame:
     best = (
         valid_pings(raw)
         .groupBy("id", "snapshot")
-        .agg(F.min(_winner_key()).alias("w"))
+        .agg(F.min(winner_key()).alias("w"))
     )
     return best.select(
         "id",
