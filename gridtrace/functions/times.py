@@ -19,14 +19,32 @@ def as_utc(value: dt.datetime | str) -> dt.datetime:
     return value.astimezone(UTC)
 
 
-def ts_literal(value: dt.datetime | str | None) -> Column:
-    """A TIMESTAMP literal for an instant (null when ``value`` is None)."""
+NO_ZONE = "timestamp_ntz"
+
+
+def ts_literal(value: dt.datetime | str | None, kind: str = "timestamp") -> Column:
+    """A literal for an instant (null when ``value`` is None); of kind "timestamp_ntz" it is the instant's UTC time."""
     if value is None:
-        return F.lit(None).cast("timestamp")
+        return F.lit(None).cast(kind)
+    if kind == NO_ZONE:
+        return F.lit(as_utc(value).replace(tzinfo=None).isoformat(" ")).cast(kind)
     micros = int((as_utc(value) - dt.datetime(1970, 1, 1, tzinfo=UTC)).total_seconds() * 1_000_000)
     return F.timestamp_micros(F.lit(micros))
 
 
+def utc_instant(wall_clock: Column) -> Column:
+    """The instant of a UTC time without a time zone, whatever the session's zone."""
+    parts = [part(wall_clock) for part in (F.year, F.month, F.dayofmonth, F.hour, F.minute)]
+    return F.make_timestamp_ltz(*parts, F.date_part(F.lit("SECOND"), wall_clock), F.lit("UTC"))
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """The UTC time of an instant, without a time zone."""
+    seconds = F.unix_micros(ts).cast("decimal(20, 0)") / F.lit(1_000_000).cast("decimal(7, 0)")
+    epoch = F.lit("1970-01-01 00:00:00").cast(NO_ZONE)
+    return epoch + F.make_dt_interval(secs=seconds.cast("decimal(18, 6)"))
+
+
 def whole_seconds(ts: Column) -> Column:
     """Cut a timestamp down to whole seconds."""
     return F.timestamp_seconds(F.unix_seconds(ts))

@@ -29,7 +29,7 @@ from gridtrace.operators.movement import tiled_snapshots
 from gridtrace.plans import chains, update
 from gridtrace.session import code_digest, fresh_dir, stable_dir
 from gridtrace.sources import store
-from gridtrace.sources.cases import case_rows, seed_ids
+from gridtrace.sources.cases import case_rows, case_table, seed_ids
 
 _BASE = [CLEAN_CTE, CASES_CTE, entities_cte("ent", 0), refreshed_cte("old", "ent"), susceptible_cte("sus", "ent")]
 
@@ -255,18 +255,39 @@ def update_cases_run(spark: SparkSession, root: str, run_id: str | None = None)
     return _run(spark, root, run_id)[1]
 
 
+def resumed_run(spark: SparkSession, root: str, saved_cases: DataFrame, run_id: str | None = None) -> DataFrame:
+    """The case table after continuing from an earlier run's saved cases over all sixteen snapshots.
+
+    ``saved_cases`` may hold several rows for one id, and dates with or without
+    a time zone; the result has the same kind. Like ``update_cases_run`` it
+    resumes after the last complete step when called again with the same key.
+    """
+    inputs = store.input_fingerprint(spark, *(common.table_path(root, t) for t in ("rat_positions", "case_state")))
+    table = case_table(saved_cases)
+    run_root = stable_dir(
+        spark, "resumed-run", inputs, code_digest(), run_id, common.PARAMS, common.STEPS, common.HOURS_PER_STEP, common.AS_OF, table.schema
+    )
+    return update.run_updates(
+        spark, common.clean(spark, root), None, run_root, common.AS_OF, common.STEPS, common.PARAMS, common.HOURS_PER_STEP,
+        with_reports=False, first_cases=table,
+    )
+
+
 def run_new_cases_per_step(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """New, total and active cases after each step of the sixteen-snapshot run."""
     run_root, _ = _run(spark, root, run_id)
     return update.step_summary(spark, run_root, common.AS_OF, common.STEPS, common.HOURS_PER_STEP)
 
 
-def _run_chain(steps: int = 16) -> list[str]:
+def run_chain(steps: int = 16, first_cases: str | None = None) -> list[str]:
+    """The CTEs of a run's steps; it starts from the seeds or from the table ``first_cases``."""
     ctes = [CLEAN_CTE]
     for k in range(steps):
         as_of = f"(TIMESTAMPTZ '2026-05-04 00:00:00+00' + INTERVAL {6 * k} HOUR)"
         ctes.append(entities_cte(f"ent{k}", k))
-        if k == 0:
+        if k == 0 and first_cases:
+            ctes.append(f"\ntable0 AS (SELECT * FROM {first_cases})")
+        elif k == 0:
             init = INITIAL_CASES_CTE.replace("FROM ent ", "FROM ent0 ")
             ctes.append(init)
             ctes.append("\ntable0 AS (SELECT id, infectedDate, deadDate, recoveredDate FROM initial)")
@@ -280,9 +301,9 @@ def _run_chain(steps: int = 16) -> list[str]:
     return ctes
 
 
-UPDATE_CASES_RUN_SQL = with_clause(*_run_chain()) + "SELECT * FROM upd15"
+UPDATE_CASES_RUN_SQL = with_clause(*run_chain()) + "SELECT * FROM upd15"
 
-RUN_NEW_CASES_PER_STEP_SQL = with_clause(*_run_chain()) + "\nUNION ALL\n".join(
+RUN_NEW_CASES_PER_STEP_SQL = with_clause(*run_chain()) + "\nUNION ALL\n".join(
     f"""SELECT {k} AS step,
        count(*) FILTER (WHERE infectedDate = (TIMESTAMPTZ '2026-05-04 00:00:00+00' + INTERVAL {6 * k} HOUR)) AS new_cases,
        count(*) AS total_cases,
@@ -298,7 +319,7 @@ def reproduction_per_step(spark: SparkSession, root: str, run_id: str | None = N
     return update.reproduction_per_step(spark, run_root, common.AS_OF, common.STEPS, common.HOURS_PER_STEP)
 
 
-REPRODUCTION_PER_STEP_SQL = with_clause(*_run_chain()) + """
+REPRODUCTION_PER_STEP_SQL = with_clause(*run_chain()) + """
 SELECT step, infectious_cases, new_cases,
        CASE WHEN infectious_cases > 0 THEN new_cases / infectious_cases END AS reproduction
 FROM (""" + "\nUNION ALL\n".join(
@@ -318,7 +339,7 @@ def exposure_time_per_entity(spark: SparkSession, root: str, run_id: str | None
 
 
 EXPOSURE_TIME_PER_ENTITY_SQL = with_clause(
-    *_run_chain(),
+    *run_chain(),
     "\nexposed AS (" + "\nUNION ALL\n".join(
         f"""SELECT {k} AS step, s.id FROM sus{k} s WHERE EXISTS (
   SELECT 1 FROM zones{k} z WHERE s.tile_x BETWEEN z.x_min AND z.x_max AND s.tile_y BETWEEN z.y_min AND z.y_max)"""
@@ -355,7 +376,7 @@ FROM fresh{k} JOIN clean c ON c.id = fresh{k}.id AND c.snapshot = {k}"""
     return "\nplaced AS (" + "\nUNION ALL\n".join(parts) + ")"
 
 
-SECONDARY_CASES_PER_COLONY_SQL = with_clause(*_run_chain(), _placed_cases_sql()) + """
+SECONDARY_CASES_PER_COLONY_SQL = with_clause(*run_chain(), _placed_cases_sql()) + """
 SELECT colony, infectious_case_steps, new_cases,
        CASE WHEN infectious_case_steps > 0 THEN new_cases / infectious_case_steps END AS new_per_infectious
 FROM (SELECT colony, CAST(count(*) FILTER (WHERE infectious) AS BIGINT) AS infectious_case_steps,
@@ -376,7 +397,7 @@ def hot_tile_persistence(spark: SparkSession, root: str, run_id: str | None = No
     return reports.hot_tile_streaks(placed)
 
 
-HOT_TILE_PERSISTENCE_SQL = with_clause(*_run_chain()) + f"""
+HOT_TILE_PERSISTENCE_SQL = with_clause(*run_chain()) + f"""
 , placed AS ({" UNION ALL ".join(f"SELECT id, {k} AS snapshot FROM upd{k}" for k in range(16))})
 , counts AS (
   SELECT snapshot, CAST(floor((latitude - lat0) / {step_literal(10.0)}) AS INTEGER) AS tile_x,
@@ -418,7 +439,7 @@ WHERE {active(as_of, "o.")} GROUP BY f.id""")
     return "\ninfections AS (" + "\nUNION ALL\n".join(parts) + ")"
 
 
-TRANSMISSION_CHAINS_SQL = recursive_clause(*_run_chain(), _infections_sql(), """
+TRANSMISSION_CHAINS_SQL = recursive_clause(*run_chain(), _infections_sql(), """
 chains AS (
   SELECT id, step, infector_id, 0 AS generation, id AS root_id FROM infections WHERE step = -1
   UNION ALL
@@ -429,6 +450,38 @@ SELECT id, CAST(step AS INTEGER) AS step, infector_id, CAST(generation AS INTEGE
 """
 
 
+def export_run_reports(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """The three reports of every step of the run, one file each, read back as one table."""
+    run_root, _ = _run(spark, root, run_id)
+    return update.export_run_reports(
+        spark, run_root, common.clean(spark, root), f"{fresh_dir(spark, 'run-reports')}/reports", common.AS_OF, common.STEPS, common.PARAMS,
+        common.HOURS_PER_STEP,
+    )
+
+
+def _run_reports_sql() -> str:
+    tile_bounds = "min(tile_x), max(tile_x), min(tile_y), max(tile_y)"
+    parts = []
+    for k in range(16):
+        as_of = f"(TIMESTAMPTZ '2026-05-04 00:00:00+00' + INTERVAL {6 * k} HOUR) AS as_of"
+        nothing = ", ".join(["NULL"] * 8)
+        parts += [
+            f"""SELECT {as_of}, 'border_info' AS report, CAST(NULL AS INTEGER) AS tile_x, CAST(NULL AS INTEGER) AS tile_y,
+       CAST(NULL AS VARCHAR) AS dateRep, count(*) AS count, min(latitude) AS min_latitude, max(latitude) AS max_latitude,
+       min(longitude) AS min_longitude, max(longitude) AS max_longitude, {tile_bounds} FROM ent{k} HAVING count(*) > 0""",
+            f"SELECT {as_of}, 'infected_tiles', tile_x, tile_y, NULL, count(*), {nothing} FROM upd{k} GROUP BY tile_x, tile_y",
+            f"""SELECT {as_of}, 'infecteds_history', NULL, NULL, strftime(timezone('UTC', infectedDate), '%Y-%m-%d %H:%M') AS label,
+       count(*), {nothing} FROM upd{k} GROUP BY label""",
+        ]
+    return "\nUNION ALL\n".join(parts)
+
+
+EXPORT_RUN_REPORTS_SQL = with_clause(*run_chain()) + f"""
+SELECT * FROM ({_run_reports_sql()})
+  AS r(as_of, report, tile_x, tile_y, dateRep, count, min_latitude, max_latitude, min_longitude, max_longitude, min_tile_x, max_tile_x, min_tile_y, max_tile_y)
+"""
+
+
 def approx_infected_tile_count(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct tiles holding a case, per snapshot, each on its own grid.
 

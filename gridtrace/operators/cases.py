@@ -18,16 +18,16 @@ from gridtrace import schemas
 from gridtrace.functions.times import ts_literal
 
 
-def is_active(as_of: dt.datetime | str | Column) -> Column:
+def is_active(as_of: dt.datetime | str | Column, date_type: str = "timestamp") -> Column:
     """True while neither end date is before ``as_of``; infectedDate is not tested."""
-    t = as_of if isinstance(as_of, Column) else ts_literal(as_of)
+    t = as_of if isinstance(as_of, Column) else ts_literal(as_of, date_type)
     dead, rec = F.col("deadDate"), F.col("recoveredDate")
     return (dead.isNull() | (dead >= t)) & (rec.isNull() | (rec >= t))
 
 
 def active_cases(cases: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Cases that have neither died nor recovered by ``as_of``."""
-    return cases.filter(is_active(as_of))
+    return cases.filter(is_active(as_of, cases.schema["deadDate"].dataType.typeName()))
 
 
 def status_at(as_of: dt.datetime | str | Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridtrace import schemas
 from gridtrace.functions.geo import finite, tile_index, tile_step_degrees
-from gridtrace.functions.times import as_utc, ts_literal
+from gridtrace.functions.times import ts_literal
 
 
 def attach_bounds(df: DataFrame) -> DataFrame:
@@ -76,16 +76,13 @@ def to_entities(df: DataFrame, infected_at: dt.datetime | str | None = None, ts_
     """
     schemas.require_columns(df, ["id", "latitude", "longitude", "tile_x", "tile_y"], "tiled rows")
     null_ts = F.lit(None).cast(ts_type)
-    infected = ts_literal(infected_at)
-    if ts_type == "timestamp_ntz" and infected_at is not None:
-        infected = F.lit(as_utc(infected_at).replace(tzinfo=None).isoformat(" "))
     return df.select(
         "id",
         "latitude",
         "longitude",
         "tile_x",
         "tile_y",
-        infected.cast(ts_type).alias("infectedDate"),
+        ts_literal(infected_at, ts_type).alias("infectedDate"),
         null_ts.alias("deadDate"),
         null_ts.alias("recoveredDate"),
     )

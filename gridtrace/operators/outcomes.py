@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridtrace import schemas
 from gridtrace.functions.draws import DEATH_GAMMA, DEATH_SHARE, RECOVERY_GAMMA, gamma_days, keyed_uniform
 from gridtrace.functions.geo import disc_point
-from gridtrace.functions.times import plus_seconds
+from gridtrace.functions.times import NO_ZONE, plus_seconds, utc_instant, utc_wall_clock
 
 
 def _check_probability(p: float, what: str) -> None:
@@ -48,13 +48,17 @@ def assign_outcomes(cases: DataFrame, p_death: float = DEATH_SHARE, seed: int =
     of days; otherwise it recovers after Gamma(21.5, 1.2) days. The other end
     date is null; existing end dates are replaced; a null infection time
     gives two null end dates. Only the chosen branch's draws are evaluated.
+    End dates have the type of the infection times, with or without a time zone.
     """
     _check_probability(p_death, "p_death")
+    kind = cases.schema["infectedDate"].dataType.typeName()
     dies = keyed_uniform("id", "fate", seed) <= F.lit(float(p_death))
-    inf = F.col("infectedDate")
+    inf = utc_instant(F.col("infectedDate")) if kind == NO_ZONE else F.col("infectedDate")
     dead = plus_seconds(inf, F.floor(death_days(seed) * F.lit(86400.0)))
     rec = plus_seconds(inf, F.floor(recovery_days(seed) * F.lit(86400.0)))
-    null_ts = F.lit(None).cast("timestamp")
+    if kind == NO_ZONE:
+        dead, rec = utc_wall_clock(dead), utc_wall_clock(rec)
+    null_ts = F.lit(None).cast(kind)
     return cases.withColumns(
         {
             "deadDate": F.when(inf.isNull(), null_ts).when(dies, dead),

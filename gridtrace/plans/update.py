@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridtrace import schemas
 from gridtrace.functions.draws import DEATH_SHARE
-from gridtrace.functions.times import as_utc, ts_literal, whole_seconds
+from gridtrace.functions.times import as_utc, label, ts_literal, whole_seconds
 from gridtrace.operators.cases import (
     append_cases,
     is_active,
@@ -34,9 +34,9 @@ from gridtrace.operators.grid import buffer_tiles, snapshot_entities
 from gridtrace.operators.movement import tiled_snapshots
 from gridtrace.operators.outcomes import assign_outcomes, bernoulli_sample
 from gridtrace.operators.proximity import exposed_entities, infection_zones
-from gridtrace.operators.reports import cases_per_tile, incidence_history, population_extent
+from gridtrace.operators.reports import MINUTE, cases_per_tile, extent_by, incidence_history, population_extent
 from gridtrace.sources import store
-from gridtrace.sources.cases import case_rows, case_table
+from gridtrace.sources.cases import case_rows, case_table, date_type, with_date_type
 
 
 @dataclasses.dataclass(frozen=True)
@@ -103,11 +103,12 @@ def update_cases(
     """Advance a case table by one snapshot of entities.
 
     Known cases move to their new positions (those missing from the snapshot
-    drop out); new infections are added. One row per id.
+    drop out); new infections are added. One row per id. Dates keep the case
+    table's type; without a time zone, ``as_of`` counts as its UTC time.
     """
     old = refresh_positions(case_table, entities)
     susceptible = susceptible_entities(entities, case_table)
-    fresh = new_cases(susceptible, old, as_of, step, params)
+    fresh = with_date_type(new_cases(susceptible, old, as_of, step, params), date_type(case_table))
     return append_cases(old, fresh).select(*schemas.ENTITY_COLUMNS)
 
 
@@ -188,7 +189,7 @@ def _export_then_release(cases: DataFrame, susceptible: DataFrame, folder: str,
 def run_updates(
     spark: SparkSession,
     clean: DataFrame,
-    seed_ids: DataFrame,
+    seed_ids: DataFrame | None,
     root: str,
     start: dt.datetime | str,
     steps: int,
@@ -196,10 +197,13 @@ def run_updates(
     hours_per_step: float = 6.0,
     with_reports: bool = True,
     stop_after: int | None = None,
+    first_cases: DataFrame | None = None,
 ) -> DataFrame:
     """Run the update over snapshots 0..steps-1, saving every step's state.
 
-    Step 0 starts from the seeds (``initial_cases``); step k uses snapshot k,
+    Step 0 starts from the seeds (``initial_cases``), or continues from the case
+    table ``first_cases`` of an earlier run, whose dates keep their type
+    throughout; ``seed_ids`` may then be None. Step k uses snapshot k,
     ``as_of = start + k * hours_per_step`` and the state saved by step k-1.
     Each step's case state goes to ``<root>/state/step=<k>`` and, with
     ``with_reports``, its reports to ``<root>/reports/run=<time>``. A step
@@ -211,6 +215,7 @@ def run_updates(
     state_root = f"{root.rstrip('/')}/state"
     reports_root = f"{root.rstrip('/')}/reports"
     done = set(store.complete_steps(spark, state_root))
+    dates = date_type(first_cases) if first_cases is not None else "timestamp"
 
     def reports_folder(k: int) -> str:
         return f"{reports_root}/{store.run_folder_name(step_as_of(start, k, hours_per_step))}"
@@ -234,16 +239,18 @@ def run_updates(
             # them for the step (recomputed from the clean table if lost).
             entities = snapshot_entities(clean, k, params.tile_m).persist(StorageLevel.MEMORY_AND_DISK)
             if k not in done:
-                if k == 0:
+                if k == 0 and first_cases is not None:
+                    table = case_rows(first_cases)
+                elif k == 0:
                     table = case_rows(initial_cases(seed_ids, entities, as_of, params))
                 else:
-                    table = store.read_case_state_step(spark, state_root, k - 1)
+                    table = store.read_case_state_step(spark, state_root, k - 1, dates)
                 updated = update_cases(entities, table, as_of, k, params)
                 store.write_apart(spark, store.step_path(state_root, k), partial(store.write_cases, updated))
                 done.add(k)
             if with_reports:
-                saved = store.read_case_state_step(spark, state_root, k)
-                cases = refresh_positions(saved, entities)
+                saved = store.read_case_state_step(spark, state_root, k, dates)
+                cases = refresh_positions(with_date_type(saved, "timestamp"), entities)
                 susceptible = susceptible_entities(entities, saved)
                 pending.append(reporter.submit(_export_then_release, cases, susceptible, reports_folder(k), entities))
             else:
@@ -252,7 +259,7 @@ def run_updates(
         for job in pending:
             job.result()
     final = max(0, min(last, steps - 1))
-    saved = store.read_case_state_step(spark, state_root, final)
+    saved = store.read_case_state_step(spark, state_root, final, dates)
     return refresh_positions(saved, snapshot_entities(clean, final, params.tile_m))
 
 
@@ -395,6 +402,52 @@ def secondary_cases_per_colony(
     )
 
 
+def export_run_reports(
+    spark: SparkSession,
+    root: str,
+    clean: DataFrame,
+    folder: str,
+    start: dt.datetime | str,
+    steps: int,
+    params: OutbreakParams,
+    hours_per_step: float = 6.0,
+) -> DataFrame:
+    """Write the three reports of every step of a run for charts, and return them read back as one table.
+
+    ``<folder>/run=<UTC time>/report=<name>`` holds one report in exactly one
+    file. All steps are counted in one scan of the saved states and one of the
+    positions. A step without cases has only its ``border_info``.
+    """
+    saved, _ = saved_steps(spark, root, start, steps, hours_per_step)
+    everyone = tiled_snapshots(clean.filter(F.col("snapshot") < F.lit(steps)), params.tile_m)
+    everyone = everyone.withColumn("step", F.col("snapshot").cast("int"))
+    tiles = saved.join(everyone.select("step", "id", "tile_x", "tile_y"), ["step", "id"])
+    reports = {
+        "infected_tiles": tiles.groupBy("step", "tile_x", "tile_y").agg(F.count(F.lit(1)).alias("count")),
+        "border_info": extent_by(everyone, ["step"]).withColumnRenamed("total", "count"),
+        "infecteds_history": saved.groupBy("step", label("infectedDate", MINUTE).alias("dateRep")).agg(F.count(F.lit(1)).alias("count")),
+    }
+    together = None
+    for name, report in reports.items():
+        report = report.withColumn("report", F.lit(name))
+        together = report if together is None else together.unionByName(report, allowMissingColumns=True)
+    names = F.array(*(F.lit(store.run_folder_name(step_as_of(start, k, hours_per_step)).removeprefix("run=")) for k in range(steps)))
+    # All rows of a report meet in one task, and so in one file.
+    named = together.withColumn("run", names[F.col("step")]).drop("step").repartition("run", "report")
+    named.write.option("maxRecordsPerFile", 0).partitionBy("run", "report").parquet(folder)
+    return read_run_reports(spark, folder)
+
+
+def read_run_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All reports that ``export_run_reports`` wrote, with ``as_of``, the time of their step."""
+    extent = [f"{side}_{c} {kind}" for c, kind in (("latitude", "DOUBLE"), ("longitude", "DOUBLE"), ("tile_x", "INT"), ("tile_y", "INT")) for side in ("min", "max")]
+    schema = ", ".join(["tile_x INT", "tile_y INT", "dateRep STRING", "count BIGINT", *extent, "run STRING", "report STRING"])
+    read = spark.read.schema(schema).parquet(folder)
+    part = lambda start, size: F.substring("run", start, size).cast("int")
+    as_of = F.make_timestamp_ltz(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), part(14, 2).cast("decimal(8, 6)"), F.lit("UTC"))
+    return read.select(as_of.alias("as_of"), "report", *(c for c in read.columns if c not in ("run", "report")))
+
+
 def merge_new_cases(spark: SparkSession, target_path: str, source: DataFrame) -> DataFrame:
     """Insert the source's ids that the case table lacks; keep existing rows.
 

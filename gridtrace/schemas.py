@@ -57,6 +57,14 @@ POSITIONS = T.StructType(
 SEED_IDS = T.StructType([T.StructField("id", T.LongType())])
 
 DATE_COLUMNS = ["infectedDate", "deadDate", "recoveredDate"]
+
+
+def case_state(date_type: str = "timestamp") -> T.StructType:
+    """Schema of a case state whose dates are instants, or with "timestamp_ntz" UTC times without a time zone."""
+    dates = T.TimestampNTZType() if date_type == "timestamp_ntz" else T.TimestampType()
+    return T.StructType([T.StructField("id", T.LongType()), *(T.StructField(c, dates) for c in DATE_COLUMNS)])
+
+
 ENTITY_COLUMNS = ["id", "latitude", "longitude", "tile_x", "tile_y", *DATE_COLUMNS]
 CASE_COLUMNS = ["id", *DATE_COLUMNS]
 ZONE_COLUMNS = ["x_min", "x_max", "y_min", "y_max"]

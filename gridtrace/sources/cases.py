@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtrace import schemas
+from gridtrace.functions.times import NO_ZONE, utc_instant, utc_wall_clock
 
 
 def read_case_state(spark: SparkSession, path: str) -> DataFrame:
@@ -36,15 +37,23 @@ def case_table(state: DataFrame) -> DataFrame:
     deadDate, then the earliest recoveredDate, nulls last in each. Rows
     with a null id are dropped. Dates are returned as stored.
     """
-    order = ",".join(
-        f"'{c}_missing', {c} IS NULL, '{c}_micros', coalesce(unix_micros({c}), 0L)" for c in schemas.DATE_COLUMNS
-    )
-    payload = ",".join(f"'{c}', {c}" for c in schemas.DATE_COLUMNS)
-    key = F.expr(f"named_struct({order}, {payload})")
+    key = F.expr("named_struct(" + ",".join(f"'{c}_missing', {c} IS NULL, '{c}', {c}" for c in schemas.DATE_COLUMNS) + ")")
     best = state.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min(key).alias("w"))
     return best.select("id", *[F.col(f"w.{c}").alias(c) for c in schemas.DATE_COLUMNS])
 
 
+def date_type(cases: DataFrame) -> str:
+    """The type of a case table's dates: "timestamp", or "timestamp_ntz" for UTC times without a time zone."""
+    return cases.schema["infectedDate"].dataType.typeName()
+
+
+def with_date_type(cases: DataFrame, wanted: str) -> DataFrame:
+    """The cases with their dates in the wanted type; the session's time zone plays no part."""
+    convert = utc_wall_clock if wanted == NO_ZONE else utc_instant
+    changed = {c: convert(F.col(c)) for c in schemas.DATE_COLUMNS if cases.schema[c].dataType.typeName() != wanted}
+    return cases.withColumns(changed) if changed else cases
+
+
 def seed_ids(index_cases: DataFrame) -> DataFrame:
     """Distinct reported ids with their first non-null report time."""
     return (

@@ -186,12 +186,12 @@ def write_cases(cases: DataFrame, path: str) -> None:
     cases.select(*schemas.CASE_COLUMNS).write.mode("overwrite").parquet(path)
 
 
-def read_case_state_step(spark: SparkSession, root: str, step: int) -> DataFrame:
-    """Read a step's saved state; fails unless its write completed."""
+def read_case_state_step(spark: SparkSession, root: str, step: int, date_type: str = "timestamp") -> DataFrame:
+    """Read a step's saved state, with dates of the type it was saved with; fails unless its write completed."""
     path = step_path(root, step)
     if not is_complete(spark, path):
         raise FileNotFoundError(f"no complete case state at {path}")
-    return spark.read.schema(schemas.CASE_STATE).parquet(path)
+    return spark.read.schema(schemas.case_state(date_type)).parquet(path)
 
 
 def read_case_state_steps(spark: SparkSession, root: str, steps: list[int]) -> DataFrame:

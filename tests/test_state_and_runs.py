@@ -139,3 +139,21 @@ def test_ingest_writes_clean_and_quarantine_covering_every_row(spark, data_root)
         "missing_key", "missing_coordinate", "non_finite", "out_of_range", "null_island"
     }
     assert clean.filter(F.col("colony") != F.lower(F.trim("colony"))).count() == 0
+
+
+def test_each_report_of_a_run_is_one_file(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    clean, seeds = common.clean(spark, src), seed_ids(common.index_cases(spark, src))
+    root = tempfile.mkdtemp(prefix="gridtrace-run-")
+    update.run_updates(spark, clean, seeds, root, common.AS_OF, 3, common.PARAMS)
+    got = update.export_run_reports(spark, root, clean, f"{root}/charts", common.AS_OF, 3, common.PARAMS)
+    assert got.columns[:6] == ["as_of", "report", "tile_x", "tile_y", "dateRep", "count"]
+    runs = [f"run=20260504T{hour:02d}0000" for hour in (0, 6, 12)]
+    assert sorted(n for n in os.listdir(f"{root}/charts") if n.startswith("run=")) == runs
+    for run in runs:
+        for name in update.REPORT_NAMES:
+            files = [f for f in os.listdir(f"{root}/charts/{run}/report={name}") if f.endswith(".parquet")]
+            assert len(files) == 1
+        # The same rows as the reports the run wrote for this step.
+        step = got.filter(F.date_format("as_of", "yyyyMMdd'T'HHmmss") == run.removeprefix("run=")).drop("as_of")
+        assert _sorted(step) == _sorted(update.read_reports(spark, f"{root}/reports/{run}"))
