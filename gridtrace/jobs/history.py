@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtrace.jobs import common
 from gridtrace.jobs.cases import status_sql
-from gridtrace.jobs.sqlparts import CASES_CTE, utc, with_clause
-from gridtrace.operators import reports
+from gridtrace.jobs.sqlparts import AS_OF, CASES_CTE, utc, with_clause
+from gridtrace.operators import reports, survival
 
 CURVE_LAST_DAY = dt.date(2026, 5, 7)
 
@@ -139,3 +139,28 @@ SELECT outcome, count(*) AS cases, quantile_disc(days, 0.5) AS p50, quantile_dis
        quantile_disc(days, 0.99) AS p99
 FROM dur GROUP BY outcome
 """
+
+
+def fatality_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a case of the case table is to have died or recovered by each day after infection."""
+    return survival.fatality_by_day(common.cases(spark, root), common.AS_OF)
+
+
+FATALITY_BY_DAY_SQL = with_clause(CASES_CTE) + f"""
+, good AS (
+  SELECT infectedDate, CASE WHEN deadDate < {AS_OF} THEN deadDate END AS dead, CASE WHEN recoveredDate < {AS_OF} THEN recoveredDate END AS recovered
+  FROM cases
+  WHERE infectedDate < {AS_OF} AND (deadDate IS NULL OR recoveredDate IS NULL)
+    AND coalesce(deadDate >= infectedDate, true) AND coalesce(recoveredDate >= infectedDate, true)),
+lengths AS (
+  SELECT CAST(floor((epoch_us(coalesce(dead, recovered, {AS_OF})) - epoch_us(infectedDate)) / 86400000000) AS INTEGER) AS length, dead, recovered FROM good),
+days AS (
+  SELECT CAST(d.day AS INTEGER) AS day, count(*) AS at_risk, count(*) FILTER (WHERE length = d.day AND dead IS NOT NULL) AS deaths,
+         count(*) FILTER (WHERE length = d.day AND recovered IS NOT NULL) AS recoveries
+  FROM (SELECT unnest(range(0, (SELECT max(length) + 1 FROM lengths))) AS day) d JOIN lengths ON length >= d.day GROUP BY d.day),
+sick AS (SELECT *, product(1 - (deaths + recoveries) / at_risk) OVER (ORDER BY day) AS still_sick FROM days),
+before AS (SELECT *, lag(still_sick, 1, 1.0) OVER (ORDER BY day) AS before FROM sick)
+SELECT day, at_risk, deaths, recoveries, still_sick, sum(before * deaths / at_risk) OVER (ORDER BY day) AS died,
+       sum(before * recoveries / at_risk) OVER (ORDER BY day) AS recovered
+FROM before
+"""

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import pytest
 
-from gridtrace.jobs import cases, grid, history, ingest, movement, outbreak, proximity, streams
+from gridtrace.jobs import areas, cases, grid, history, ingest, movement, outbreak, proximity, streams
 from tests.conftest import duck_for
 from tests.support import assert_same_rows
 
-MODULES = [ingest, grid, cases, proximity, outbreak, history, movement, streams]
+MODULES = [areas, ingest, grid, cases, proximity, outbreak, history, movement, streams]
 SLOW = {"update_cases_run", "run_new_cases_per_step", "reproduction_per_step", "exposure_time_per_entity", "secondary_cases_per_colony", "hot_tile_persistence", "transmission_chains", "export_run_reports"}
 
 
