@@ -11,7 +11,9 @@ A batch of texts is cut into chunks that all advance together, one character
 a step. Chunks begin between words, where every state leads on alike. Where a
 stretch without such a place is too long, it is cut anyway: each of its
 chunks gets a map from the states it may start in to the state and count it
-ends with, and a parallel prefix scan composes the maps.
+ends with, and a parallel prefix scan composes the maps. All chunks start at
+once, in the state that the characters just before them suggest; a state that
+turns out to be missing is added for all chunks that follow the same characters.
 
 Counts equal the length of the library's ``encode`` without begin and end ids.
 Null and empty texts count 0.
@@ -27,9 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtrace.llm.piece_codec import SPACE, Vocabulary, vocabulary
+from gridtrace.llm.piece_codec import SPACE, Vocabulary, encode_batch, vocabulary
 
-CHUNK_CHARS = 120
+# A multiple of all lengths that pieces of one repeated character have: a long run of it then
+# brings a chunk back to the state it started in.
+CHUNK_CHARS = 128
+# Characters before a chunk that suggest its state.
+CONTEXT_CHARS = 32
 # Characters whose chunks advance together; a longer text is a slice of its own.
 SLICE_CHARS = 8_000_000
 # Compiled transitions a worker keeps before it starts afresh; bounds its memory.
@@ -40,6 +46,11 @@ STATE_BITS, CLASS_BITS, GROWTH_BITS = 21, 13, 8
 VALUE_BITS = STATE_BITS + GROWTH_BITS
 STATE_MASK, CLASS_MASK, GROWTH_MASK = (1 << STATE_BITS) - 1, (1 << CLASS_BITS) - 1, (1 << GROWTH_BITS) - 1
 GROWTH_ZERO = 1 << GROWTH_BITS - 1
+MOST_STATES = 1 << STATE_BITS
+
+
+class TooManyStates(Exception):
+    """The texts need more states than a transition has room for."""
 
 
 class Transducer:
@@ -118,6 +129,8 @@ class Transducer:
             ]
             key = (*live, ("", token if char in self.joins_on else None, 0))
             if key not in self.number:
+                if len(self.states) == MOST_STATES:
+                    raise TooManyStates
                 self.number[key] = len(self.states)
                 self.states.append((text if across else char, count if across else grown, key))
             values.append(self.number[key] << GROWTH_BITS | grown + GROWTH_ZERO)
@@ -157,14 +170,21 @@ def cut_chunks(spaces: np.ndarray, text_starts: np.ndarray, size: int) -> tuple[
 def scan_maps(transducer: Transducer, classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, continues: np.ndarray) -> np.ndarray:
     """Tokens that each stretch of chunks adds, at its first chunk; 0 at the chunks that continue one.
 
-    Nodes are chunks with a state they may start in. Each round runs the
-    nodes that the last round's end states lead to; then pointer jumping adds
-    up every chain in a logarithmic number of steps.
+    Nodes are chunks with a state they may start in. The first round runs every
+    chunk, each later one the states that are missing, so the number of rounds
+    doesn't depend on the length of a stretch. Then pointer jumping adds up every
+    chain in a logarithmic number of steps.
     """
-    chunk, state = np.arange(len(starts)), np.zeros(len(starts), np.int64)
-    chunk = chunk[~continues]
-    state = state[: len(chunk)]
-    firsts = len(chunk)
+    firsts, later = np.flatnonzero(~continues), np.flatnonzero(continues)
+    before = starts[later] - CONTEXT_CHARS
+    suggested, _ = transducer.run(classes, before, np.full(len(later), CONTEXT_CHARS), np.zeros(len(later), np.int64))
+    context = np.zeros(len(starts), np.int64)
+    if len(later):
+        same = np.lib.stride_tricks.sliding_window_view(classes, CONTEXT_CHARS)[before]
+        context[later] = 1 + np.unique(same, axis=0, return_inverse=True)[1].ravel()
+    alike = np.argsort(context, kind="stable")
+    edges = np.searchsorted(context[alike], np.arange(context.max(initial=0) + 2))
+    chunk, state = np.concatenate((firsts, later)), np.concatenate((np.zeros(len(firsts), np.int64), suggested))
     follows = np.append(continues[1:], False)
     known, seen, ends, counts = [], np.zeros(0, np.int64), [], []
     while len(chunk):
@@ -173,7 +193,10 @@ def scan_maps(transducer: Transducer, classes: np.ndarray, starts: np.ndarray, l
         seen = np.union1d(seen, known[-1])
         ends.append(np.where(follows[chunk], (chunk + 1) << 32 | out, -1))
         counts.append(count)
-        fresh = np.setdiff1d(ends[-1][ends[-1] >= 0], seen)
+        missing = np.setdiff1d(ends[-1][ends[-1] >= 0], seen)
+        kinds = np.unique(context[missing >> 32] << 32 | missing & 0xFFFFFFFF)
+        spread = [alike[edges[k >> 32] : edges[(k >> 32) + 1]] << 32 | k & 0xFFFFFFFF for k in kinds.tolist()]
+        fresh = np.setdiff1d(np.concatenate([missing, *spread]), seen)
         chunk, state = fresh >> 32, fresh & 0xFFFFFFFF
     nodes, target, total = np.concatenate(known), np.concatenate(ends), np.concatenate(counts)
     order = np.argsort(nodes)
@@ -183,7 +206,7 @@ def scan_maps(transducer: Transducer, classes: np.ndarray, starts: np.ndarray, l
     while (jump < len(nodes)).any():
         total, jump = total + total[jump], jump[jump]
     out = np.zeros(len(starts), np.int64)
-    out[np.flatnonzero(~continues)] = total[:firsts]
+    out[firsts] = total[: len(firsts)]
     return out
 
 
@@ -195,6 +218,20 @@ def _transducer(model_file: str, _generation: int) -> Transducer:
 _generation = 0
 
 
+def _count(transducer: Transducer, texts: list[str]) -> np.ndarray:
+    """The number of tokens of each text; none of them is empty."""
+    if not texts:
+        return np.zeros(0, np.int64)
+    joined = np.frombuffer("".join(" " + text for text in texts).encode("utf-32-le"), np.uint32)
+    classes = transducer.class_of[joined]
+    sizes = np.fromiter((len(text) + 1 for text in texts), np.int64, len(texts))
+    text_starts = np.cumsum(sizes) - sizes
+    starts, continues = cut_chunks(classes == transducer.class_of[ord(" ")], text_starts, len(joined))
+    lengths = np.diff(np.append(starts, len(joined)))
+    counts = scan_maps(transducer, classes, starts, lengths, continues)
+    return np.add.reduceat(counts, np.searchsorted(starts, text_starts))
+
+
 def count_batch(texts: list[str], model_file: str) -> np.ndarray:
     """The number of tokens of each text."""
     global _generation
@@ -204,20 +241,19 @@ def count_batch(texts: list[str], model_file: str) -> np.ndarray:
         while end < len(texts) and chars + len(texts[end]) <= SLICE_CHARS:
             chars += len(texts[end])
             end += 1
-        transducer = _transducer(model_file, _generation)
-        if transducer.filled > MOST_TRANSITIONS:
+        if _transducer(model_file, _generation).filled > MOST_TRANSITIONS:
             _generation += 1
-            transducer = _transducer(model_file, _generation)
         full = [i for i in range(start, end) if texts[i]]
-        if full:
-            joined = np.frombuffer("".join(" " + texts[i] for i in full).encode("utf-32-le"), np.uint32)
-            classes = transducer.class_of[joined]
-            sizes = np.fromiter((len(texts[i]) + 1 for i in full), np.int64, len(full))
-            text_starts = np.cumsum(sizes) - sizes
-            starts, continues = cut_chunks(classes == transducer.class_of[ord(" ")], text_starts, len(joined))
-            lengths = np.diff(np.append(starts, len(joined)))
-            counts = scan_maps(transducer, classes, starts, lengths, continues)
-            out[full] = np.add.reduceat(counts, np.searchsorted(starts, text_starts))
+        try:
+            out[full] = _count(_transducer(model_file, _generation), [texts[i] for i in full])
+        except TooManyStates:
+            # Start afresh; texts that alone need too many states are encoded instead.
+            _generation += 1
+            try:
+                out[full] = _count(_transducer(model_file, _generation), [texts[i] for i in full])
+            except TooManyStates:
+                _generation += 1
+                out[full] = encode_batch([texts[i] for i in full], model_file)[1]
         start = end
     return out
 
