@@ -1,23 +1,25 @@
 """Score texts for quality with a factorisation machine.
 
 A text's features are its hashed words, each with its share of the text, and
-statistics of its structure: length, kinds of characters, repetition. The
+statistics of its structure: length, kinds of characters, repetition. Numbers
+from other columns, its metadata, count like statistics. The
 machine gives every feature a weight and a short vector; a pair of features
 interacts by the product of their vectors. The sum over all pairs is half of
 the squared sum less the sum of squares, so a score takes time linear in the
 number of features.
 
-The model is trained in memory on a bounded sample of labelled texts and
-applied to every text where it lies.
+The model is trained in memory on a bounded sample of labelled texts, whose
+features are made where the texts lie, and applied to every text in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +62,9 @@ class Features:
     statistics: np.ndarray
 
 
-def features_of(texts: list[str | None]) -> Features:
-    """Features of each text; those of a text without words are all 0 but for its length."""
+def features_of(texts: list[str | None], metadata: np.ndarray | None = None) -> Features:
+    """Features of each text, with its row of ``metadata``; those of a text without words are all 0 but for its length."""
+    metadata = np.zeros((len(texts), 0)) if metadata is None else metadata
     raw = [(t or "").encode() for t in texts]
     sizes = np.fromiter(map(len, raw), np.int64, len(raw))
     joined = b" ".join(raw)
@@ -78,7 +81,7 @@ def features_of(texts: list[str | None]) -> Features:
     owner, buckets = pairs // BUCKETS, pairs % BUCKETS
     counts = np.bincount(owner, minlength=len(raw))
     statistics = np.column_stack([
-        np.sqrt(kinds / np.maximum(sizes, 1)[:, None]), np.log1p(words), sizes / some / 10, again / some, np.log1p(words) - np.log1p(counts),
+        np.sqrt(kinds / np.maximum(sizes, 1)[:, None]), np.log1p(words), sizes / some / 10, again / some, np.log1p(words) - np.log1p(counts), np.arcsinh(metadata),
     ])
     return Features(counts, buckets, np.sqrt(times / some[owner]).astype(np.float32), statistics.astype(np.float32))
 
@@ -86,20 +89,20 @@ def features_of(texts: list[str | None]) -> Features:
 class Machine:
     """Weights and factor vectors of words and statistics."""
 
-    def __init__(self, middle: np.ndarray, spread: np.ndarray, bias: float, seed: int = 1):
+    def __init__(self, middle: np.ndarray, spread: np.ndarray, bias: float, metadata: Sequence[str] = (), seed: int = 1):
         draw = np.random.default_rng(seed)
-        self.middle, self.spread, self.bias = middle, spread, bias
+        self.middle, self.spread, self.bias, self.metadata = middle, spread, bias, list(metadata)
         # The first column is the weight, the others are the factors.
-        self.values = (draw.normal(size=(BUCKETS + STATISTICS, 1 + FACTORS)) * 0.01).astype(np.float32)
+        self.values = (draw.normal(size=(BUCKETS + len(middle), 1 + FACTORS)) * 0.01).astype(np.float32)
         self.values[:, 0] = 0
 
     def rows(self, f: Features) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Owner, number and value of every feature; words and statistics alike."""
         scaled = np.clip((f.statistics - self.middle) / self.spread, -5, 5)
-        texts = np.arange(len(f.counts))
+        texts, width = np.arange(len(f.counts)), len(self.middle)
         return (
-            np.concatenate((np.repeat(texts, f.counts), np.repeat(texts, STATISTICS))),
-            np.concatenate((f.buckets, np.tile(BUCKETS + np.arange(STATISTICS), len(texts)))),
+            np.concatenate((np.repeat(texts, f.counts), np.repeat(texts, width))),
+            np.concatenate((f.buckets, np.tile(BUCKETS + np.arange(width), len(texts)))),
             np.concatenate((f.shares, scaled.ravel())).astype(np.float32),
         )
 
@@ -110,30 +113,31 @@ class Machine:
         squares = np.bincount(owner, (parts[:, 1:] ** 2).sum(axis=1), texts)
         return self.bias + total[:, 0] + ((total[:, 1:] ** 2).sum(axis=1) - squares) / 2, total[:, 1:]
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
+    def score(self, texts: list[str | None], metadata: np.ndarray | None = None) -> np.ndarray:
         """Probability of label 1 for each text."""
-        out = [np.zeros(0)]
+        metadata = np.zeros((len(texts), 0)) if metadata is None else metadata
+        out, start = [np.zeros(0)], 0
         for part in slices(texts):
-            z = self.sums(*self.rows(features_of(part)), len(part))[0]
+            z = self.sums(*self.rows(features_of(part, metadata[start : start + len(part)])), len(part))[0]
             out.append(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+            start += len(part)
         return np.concatenate(out)
 
 
-def trained(texts: list[str | None], labels: np.ndarray, epochs: int = 12, step: float = 0.08, decay: float = 1e-4) -> Machine:
+def trained(f: Features, labels: np.ndarray, metadata: Sequence[str] = (), epochs: int = 12, step: float = 0.08, decay: float = 1e-4) -> Machine:
     """A machine fitted by gradient steps that shrink for features as they are used (AdaGrad)."""
-    if not len(texts):
-        return Machine(np.zeros(STATISTICS), np.ones(STATISTICS), 0.0)
-    parts = [features_of(part) for part in slices(texts)]
-    f = Features(*(np.concatenate([getattr(part, name) for part in parts]) for name in ("counts", "buckets", "shares", "statistics")))
+    width = STATISTICS + len(metadata)
+    if not len(labels):
+        return Machine(np.zeros(width), np.ones(width), 0.0, metadata)
     share = (labels.sum() + 1) / (len(labels) + 2)
-    machine = Machine(f.statistics.mean(axis=0), f.statistics.std(axis=0) + 1e-3, float(np.log(share / (1 - share))))
+    machine = Machine(f.statistics.mean(axis=0), f.statistics.std(axis=0) + 1e-3, float(np.log(share / (1 - share))), metadata)
     owner, number, value = machine.rows(f)
     order = np.argsort(owner, kind="stable")
     owner, number, value = owner[order], number[order], value[order]
-    edges = np.searchsorted(owner, np.arange(len(texts) + 1))
+    edges = np.searchsorted(owner, np.arange(len(labels) + 1))
     past, draw = np.full(machine.values.shape, 1e-6, np.float32), np.random.default_rng(2)
     for _ in range(epochs):
-        for batch in np.array_split(draw.permutation(len(texts)), max(1, len(texts) // 64)):
+        for batch in np.array_split(draw.permutation(len(labels)), max(1, len(labels) // 64)):
             at = np.concatenate([np.arange(edges[i], edges[i + 1]) for i in batch])
             own = np.repeat(np.arange(len(batch)), edges[batch + 1] - edges[batch])
             n, x = number[at], value[at]
@@ -147,17 +151,53 @@ def trained(texts: list[str | None], labels: np.ndarray, epochs: int = 12, step:
     return machine
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, doc_id: str = "doc_id", text: str = "text", label: str = "quality") -> Machine:
+def _inputs(text: str, metadata: Sequence[str]) -> Column:
+    """A text and its metadata as one column; null and NaN count as 0."""
+    numbers = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in metadata]
+    return F.struct(F.col(text).alias("text"), F.array(*numbers).cast("array<double>").alias("metadata"))
+
+
+def _read(batch: pa.StructArray) -> tuple[list[str | None], np.ndarray]:
+    numbers = batch.field("metadata").flatten().to_numpy(zero_copy_only=False).astype(float)
+    return batch.field("text").to_pylist(), numbers.reshape(len(batch), -1)
+
+
+def fit(
+    docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
+    metadata: Sequence[str] = (),
+) -> Machine:
     """Train on up to ``rows`` labelled documents, picked by a hash of their id.
 
-    Labels are 0 or 1; null ones are left out. Without any label every text scores 0.5.
+    Labels are 0 or 1; null ones are left out. Without any label every text scores
+    0.5. ``metadata`` names columns of numbers to use next to the text. Only the
+    features leave the executors, at most ``BUCKETS`` words of each text.
     """
     known = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("known_id"), F.col(label).cast("double").alias("label"))
     chosen = known.orderBy(F.xxhash64("known_id"), "known_id", "label").limit(rows)
+
+    @F.arrow_udf("struct<buckets: array<int>, shares: array<float>, statistics: array<float>>")
+    def featured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts, numbers = _read(batch)
+            found, start = [], 0
+            for part in slices(texts):
+                f = features_of(part, numbers[start : start + len(part)])
+                edges = np.cumsum(f.counts)[:-1]
+                found += zip(np.split(f.buckets, edges), np.split(f.shares, edges), f.statistics, strict=True)
+                start += len(part)
+            names = ["buckets", "shares", "statistics"]
+            kinds = [pa.list_(pa.int32()), pa.list_(pa.float32()), pa.list_(pa.float32())]
+            columns = zip(*found, strict=True) if found else ([], [], [])
+            yield pa.StructArray.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds, strict=True)], names)
+
     # At most ``rows`` ids, so they are small enough to broadcast.
-    sample = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), F.col("id") == F.col("known_id"))
-    sample = sample.orderBy(F.xxhash64("id"), "id", "text", "label").limit(rows).select("text", "label").toArrow()
-    return trained(sample["text"].to_pylist(), sample["label"].to_numpy())
+    sample = docs.select(F.col(doc_id).alias("id"), _inputs(text, metadata).alias("inputs")).join(F.broadcast(chosen), F.col("id") == F.col("known_id"))
+    sample = sample.select("id", "label", F.xxhash64("inputs").alias("digest"), featured("inputs").alias("features"))
+    sample = sample.orderBy(F.xxhash64("id"), "id", "digest", "label").limit(rows).select("features.*", "label").toArrow().combine_chunks()
+    counts = pa.compute.list_value_length(sample["buckets"]).to_numpy().astype(np.int64)
+    flat = lambda name: pa.compute.list_flatten(sample[name]).to_numpy()
+    statistics = flat("statistics").reshape(len(counts), STATISTICS + len(metadata))
+    return trained(Features(counts, flat("buckets").astype(np.int64), flat("shares"), statistics), sample["label"].to_numpy(), metadata)
 
 
 def with_score(docs: DataFrame, machine: Machine, text: str = "text", score: str = "score") -> DataFrame:
@@ -166,9 +206,9 @@ def with_score(docs: DataFrame, machine: Machine, text: str = "text", score: str
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(machine.score(batch.to_pylist()))
+            yield pa.array(machine.score(*_read(batch)))
 
-    return docs.withColumn(score, scored(F.col(text)))
+    return docs.withColumn(score, scored(_inputs(text, machine.metadata)))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -61,8 +61,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, from a model trained on two thirds of the labelled documents."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
-    machine = quality.fit(docs, labels.where(~quality.held_out(F.col("doc_id"))))
-    scored = quality.with_score(docs.select("doc_id", "text"), machine)
+    machine = quality.fit(docs, labels.where(~quality.held_out(F.col("doc_id"))), metadata=["n_chars"])
+    scored = quality.with_score(docs.select("doc_id", "text", "n_chars"), machine)
     return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -13,3 +13,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     folder = fresh_dir(spark, name)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` doesn't have, in any spelling of upper and lower case: ``name``, or that with underscores."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

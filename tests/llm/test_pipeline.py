@@ -58,3 +58,18 @@ def test_missing_and_repeated_ids_decide_nothing(spark, folder):
 
 def test_run_gives_the_last_stage(spark, folder):
     assert corpus_pipeline.run(spark, folder).columns == [*(c.split()[0] for c in COLUMNS.split(", ")), "ids", "n_tokens"]
+
+
+def test_extra_columns_come_through_whatever_their_names(spark, folder):
+    extra = {"_row": "long", "row": "string", "Score": "string", "spans": "int", "_pii": "int", "a.b`c": "string", "key": "int", "fingerprint": "string"}
+    kind = COLUMNS + "".join(f", `{name.replace('`', '``')}` {type_}" for name, type_ in extra.items())
+    texts = [prose(1), None, "", prose(2)]
+    docs = written(spark.createDataFrame([(i, t, None, None, len(t or ""), i, "r", "s", 5, 6, "x", 7, "f") for i, t in enumerate(texts)], kind), "documents")
+    given = {r.doc_id: r for r in docs.collect()}
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, folder)
+        assert found.schema == docs.schema
+        assert all(r == given[r.doc_id] for r in found.collect())
+    assert corpus_pipeline.masked_documents(spark, docs, folder).count() == 4
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), folder).count() == 0

@@ -25,7 +25,8 @@ def made_up_texts(number: int, seed: int) -> tuple[list[str], np.ndarray]:
 
 @pytest.fixture(scope="module")
 def machine():
-    return quality.trained(*made_up_texts(1000, 1))
+    texts, labels = made_up_texts(1000, 1)
+    return quality.trained(quality.features_of(texts), labels)
 
 
 def test_held_out_accuracy(machine):
@@ -59,3 +60,15 @@ def test_tables_with_nulls_repeats_and_no_labels(spark):
         rows = quality.with_score(docs, quality.fit(docs, known)).collect()
         assert len(rows) == 4 and all(0 <= r.score <= 1 for r in rows)
     assert quality.with_score(docs.limit(0), quality.fit(docs.limit(0), labels)).count() == 0
+
+
+def test_metadata_counts_and_interacts(spark):
+    """The texts are alike; only a number, or a number together with a word, tells the labels apart."""
+    draw = random.Random(5)
+    rows = [(i, draw.choice(["red", "blue"]) + " paint " * 3, draw.randrange(2), draw.randrange(2)) for i in range(1500)]
+    docs = spark.createDataFrame([(i, t, 900 * a, float(b) or None) for i, t, a, b in rows], "doc_id long, text string, views int, kind double")
+    for metadata, label in ((["views"], lambda t, a, b: a), (["views", "kind"], lambda t, a, b: int((t[0] == "r") == (b == 1)))):
+        labels = spark.createDataFrame([(i, label(t, a, b)) for i, t, a, b in rows], "doc_id long, quality int")
+        machine = quality.fit(docs, labels.where("doc_id % 3 > 0"), metadata=metadata)
+        scored = quality.with_score(docs.where("doc_id % 3 = 0"), machine).join(labels, "doc_id").collect()
+        assert sum((r.score >= 0.5) == r.quality for r in scored) > 0.95 * len(scored)
