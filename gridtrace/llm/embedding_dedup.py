@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtrace.llm.components import component_roots
-from gridtrace.llm.tables import written
+from gridtrace.llm.tables import joined_with_groups, written
 
 BLOCK_ROWS = 6_000
 # Pivots are broadcast with the task that assigns cells; past this number cells get more blocks instead.
@@ -162,7 +162,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9, vec_id: str = "vec_
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other rows linked directly, ``component_id`` is the
-    smallest id reachable and ``kept`` marks the row that has it. Vectors
+    smallest id reachable and ``kept`` marks the row that has it. Rows that repeat
+    an id count one by one; null ids are never the smallest. Vectors
     that are null, zero or hold null or non-finite components link with
     nothing, nor do vectors of different lengths.
     """
@@ -177,11 +178,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9, vec_id: str = "vec_
     found = groups.select(
         "vector",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "least").alias("component_id"),
-    )
-    return rows.join(found, "vector", "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.col("vec_id") == F.coalesce("component_id", "vec_id")).alias("kept"),
+        F.coalesce("component", "least").alias("component_id"), "copies",
     )
+    linked = joined_with_groups(rows, written(found, "embedding-components"), "vector", "copies").select("vec_id", "n_links", "component_id")
+    alone = rows.where("vector IS NULL").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return linked.unionByName(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

@@ -11,7 +11,8 @@ range join on a grid of the vectors finds all pairs that may link: the
 segments are grouped into twice as many blocks as bits may differ, close
 vectors agree on at least half of the blocks, and every choice of half the
 blocks is one grid to join on. Candidates are then compared bit by bit.
-Equal fingerprints are one row throughout.
+Equal fingerprints are one row throughout, and of the links between them each
+task hands on only what keeps its components whole.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtrace.llm.components import component_roots
-from gridtrace.llm.tables import written
+from gridtrace.llm.components import component_roots, spanning_links
+from gridtrace.llm.tables import joined_with_groups, written
 
 HASH_SEED = 42
 
@@ -107,17 +108,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
 
     The component is the smallest id reachable over links, the document's own
     included. Null texts count as empty: their fingerprint is 0 and links like
-    any other. ``max_bits`` is at least 1.
+    any other. Null ids count as the largest of all; a component without any
+    other id has none. ``max_bits`` is at least 1.
     """
     marked = with_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle_words)
     marked = written(marked.select("doc_id", "fingerprint"), "fingerprints")
-    distinct = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprint-groups")
-    roots = component_roots(close_pairs(distinct, max_bits))
+    distinct = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("documents")), "fingerprint-groups")
+    roots = component_roots(spanning_links(close_pairs(distinct, max_bits)))
     # Few fingerprints link to others: only these need their component's smallest id.
     linked = distinct.join(roots, F.col("fingerprint") == F.col("node"))
     least = linked.groupBy("root").agg(F.min("least").alias("component_id"))
     linked = linked.join(least, "root").select("fingerprint", "component_id")
     groups = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "least").alias("component_id")
+        "fingerprint", F.coalesce("component_id", "least").alias("component_id"), "documents"
     )
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return joined_with_groups(marked, written(groups, "fingerprint-components"), "fingerprint", "documents").select("doc_id", "fingerprint", "component_id")

@@ -38,3 +38,10 @@ def test_links_and_components_equal_all_pairs(spark, monkeypatch, block_rows):
 
 def test_an_empty_table(spark):
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_null_and_repeated_ids_and_clashing_names(spark):
+    rows = [(5, [1.0, 0.0], 1), (5, [1.0, 0.0], 2), (None, [1.0, 0.1], 3), (None, None, 4), (7, [0.0, 0.0], 5)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, n_links int").withColumnRenamed("n_links", "node")
+    got = embedding_dedup.near_duplicates(vectors).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(5, 2, 5, True), (5, 2, 5, True), (None, 2, 5, False), (None, 0, None, False), (7, 0, 7, True)]))

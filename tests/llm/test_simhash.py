@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from gridtrace.llm import components, simhash
+from gridtrace.llm import components, simhash, tables
 
 
 def slow_fingerprint(text: str | None) -> int:
@@ -55,6 +57,41 @@ def test_documents_link_as_all_pairs_say(spark):
     assert {r.doc_id: r.fingerprint % 2**64 for r in got} == prints
 
 
+def test_links_grow_in_proportion_to_close_fingerprints(spark):
+    """Fingerprints that differ in a few of ten bits: most pairs link, but few links are handed on."""
+    for size in (250, 1000):
+        close = spark.range(size).select((F.col("id") * 64 + 7).alias("fingerprint"))
+        pairs = simhash.close_pairs(close, 3)
+        few = components.spanning_links(pairs.coalesce(2))
+        assert few.count() <= 2 * size < pairs.count()
+        rows = lambda df: sorted(map(tuple, components.component_roots(df).collect()))
+        assert rows(few) == rows(pairs)
+
+
+def test_spanning_links_keep_components(monkeypatch):
+    draw = np.random.default_rng(4)
+    a, b = draw.integers(0, 900, (2, 700))
+    low, high = components.spanning(a, b)
+    want = slow_components(range(900), list(zip(a.tolist(), b.tolist(), strict=True)))
+    assert {h: w for h, w in want.items() if h != w} == dict(zip(high.tolist(), low.tolist(), strict=True))
+
+
+def test_a_large_group_of_copies_stays_spread_out(spark):
+    """Common keys are joined where the rows are; rare ones and keys without a group behave as in any join."""
+    rows = spark.range(6000, numPartitions=6).selectExpr("id", "IF(id % 2 = 0, 1, IF(id % 7 = 0, NULL, id)) AS key")
+    groups = rows.where("key IS NOT NULL AND key != 3").groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("least"))
+    got = tables.joined_with_groups(rows, groups, "key", "n")
+    want = rows.join(groups, "key")
+    assert sorted(map(tuple, got.select("id", "least").collect())) == sorted(map(tuple, want.select("id", "least").collect()))
+    largest = got.where("key = 1").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest <= 501
+
+
+def test_null_ids_belong_to_components_but_name_none(spark):
+    docs = spark.createDataFrame([(None, "a b c d"), (3, "a b c d"), (None, "other words in here")], "doc_id long, text string")
+    assert sorted(((r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()), key=str) == [(3, 3), (None, 3), (None, None)]
+
+
 def test_repeated_rows_and_an_empty_table(spark):
     docs = spark.createDataFrame([(7, "a b c d"), (7, "a b c d"), (3, "a b c d")], "doc_id long, text string")
     assert [r.component_id for r in simhash.near_duplicates(docs).collect()] == [3, 3, 3]
