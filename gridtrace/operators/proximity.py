@@ -252,13 +252,16 @@ def area_at_risk(zones: DataFrame, entities: DataFrame, distance: int = 10) -> D
     )
 
 
-def _finer(pairs: DataFrame, tiles: DataFrame, case_tiles: DataFrame, size: int, growth: int) -> DataFrame:
-    """Replace each pair of cells by the pairs of occupied cells of ``size`` tiles inside them."""
-    for table, x, y in ((tiles, "_tx", "_ty"), (case_tiles, "_qx", "_qy")):
-        inner = table.select(_cell(F.col(x), size).alias("_nx"), _cell(F.col(y), size).alias("_ny")).distinct()
-        inner = inner.withColumns({x: _cell(F.col("_nx"), growth), y: _cell(F.col("_ny"), growth)})
-        pairs = pairs.join(inner, [x, y]).drop(x, y).withColumnsRenamed({"_nx": x, "_ny": y})
-    return pairs
+def _levels(tiles: DataFrame, x: str, y: str, sizes: int, growth: int) -> list[DataFrame]:
+    """Occupied cells of 1, ``growth``, ``growth ** 2`` tiles and so on, each level made from the finer one before it.
+
+    A cell ``_nx, _ny`` comes with the cell around it, ``x, y``.
+    """
+    levels, finer = [], tiles.select(F.col(x).alias("_nx"), F.col(y).alias("_ny")).distinct()
+    for _ in range(sizes):
+        levels.append(finer.withColumns({x: _cell(F.col("_nx"), growth), y: _cell(F.col("_ny"), growth)}))
+        finer = levels[-1].select(F.col(x).alias("_nx"), F.col(y).alias("_ny")).distinct()
+    return levels
 
 
 def nearest_candidates(tiles: DataFrame, case_tiles: DataFrame, span: int, growth: int = 4) -> DataFrame:
@@ -271,17 +274,21 @@ def nearest_candidates(tiles: DataFrame, case_tiles: DataFrame, span: int, growt
     one farther away than the closest. A cell far from all cases keeps the
     near edge of their cluster, not the whole of it.
     """
-    size = growth
-    while size <= span:
-        size *= growth
+    sizes = 1
+    while growth**sizes <= span:
+        sizes += 1
+    levels = list(zip(_levels(tiles, "_tx", "_ty", sizes, growth), _levels(case_tiles, "_qx", "_qy", sizes, growth), strict=True))
     pairs = tiles.sparkSession.range(1).select(*(F.lit(0).alias(c) for c in ("_tx", "_ty", "_qx", "_qy")))
     apart = F.greatest(F.abs(F.col("_tx") - F.col("_qx")), F.abs(F.col("_ty") - F.col("_qy")))
     closest = F.min("_apart").over(Window.partitionBy("_tx", "_ty"))
-    while size > growth:
-        size //= growth
-        pairs = _finer(pairs, tiles, case_tiles, size, growth).withColumn("_apart", apart)
-        pairs = pairs.withColumn("_closest", closest).filter("_apart <= _closest + 1").drop("_apart", "_closest")
-    return _finer(pairs, tiles, case_tiles, 1, growth)
+    for level in range(sizes - 1, -1, -1):
+        # Each pair of cells becomes the pairs of occupied cells inside them.
+        for inner, x, y in zip(levels[level], ("_tx", "_qx"), ("_ty", "_qy"), strict=True):
+            pairs = pairs.join(inner, [x, y]).drop(x, y).withColumnsRenamed({"_nx": x, "_ny": y})
+        if level:
+            pairs = pairs.withColumn("_apart", apart).withColumn("_closest", closest)
+            pairs = pairs.filter("_apart <= _closest + 1").drop("_apart", "_closest")
+    return pairs
 
 
 def nearest_active_case(points: DataFrame, cases: DataFrame, growth: int = 4) -> DataFrame:

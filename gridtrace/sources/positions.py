@@ -124,8 +124,10 @@ def ingest_positions(
     prune to one folder. Returns both tables as read back from storage.
     """
     raw = read_positions(spark, raw_path)
+    # Gathered by snapshot, each snapshot is a few large files however many tasks made its rows.
+    clean = clean_positions(raw).hint("rebalance", "snapshot")
     store.write_tables(
-        [(quarantine_positions(raw), quarantine_path), (clean_positions(raw), clean_path)],
+        [(quarantine_positions(raw), quarantine_path), (clean, clean_path)],
         partition_by={clean_path: ["snapshot"]},
     )
     clean = spark.read.parquet(clean_path).select(*schemas.CLEAN_POSITION_COLUMNS)
