@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gridtrace.jobs import common
 from gridtrace.jobs.sqlparts import CASES_CTE, CLEAN_CTE, entities_cte, step_literal, with_clause
-from gridtrace.operators import maps, reach
+from gridtrace.operators import excess, maps, reach
 from gridtrace.operators import visitors as visitor_ops
-from gridtrace.operators.cases import lookup_seeds
+from gridtrace.operators.cases import active_cases, lookup_seeds
 from gridtrace.operators.grid import assign_tiles
 from gridtrace.operators.movement import tiled_snapshots
 from gridtrace.session import fresh_dir
@@ -36,6 +36,12 @@ FROM own JOIN placed USING (id, level) JOIN squares USING (level, x, y)
 """
 
 
+def excess_case_areas(spark: SparkSession, root: str) -> DataFrame:
+    """The ten areas whose active cases exceed most clearly what their population of snapshot 0 explains."""
+    sick = active_cases(common.cases(spark, root), common.AS_OF)
+    return excess.excess_areas(common.entities(spark, root, tile_m=AREA_M), sick, most=10)
+
+
 def area_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Approximate number of entities seen on each 100 m tile in every period of whole snapshots."""
     stored = fresh_dir(spark, "visitors")
