@@ -139,11 +139,13 @@ def export_reports(
 
 
 def reports_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether all three reports were written to the end, directly in the folder."""
     return all(store.is_complete(spark, f"{folder}/{name}") for name in REPORT_NAMES)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The three reports of a run folder as one table, with a ``report`` column."""
+    folder = store.whole_copy(spark, folder, reports_complete) or folder
     tiles = spark.read.parquet(f"{folder}/infected_tiles")
     border = spark.read.parquet(f"{folder}/border_info")
     history = spark.read.parquet(f"{folder}/infecteds_history")
@@ -221,7 +223,7 @@ def run_updates(
         return f"{reports_root}/{store.run_folder_name(step_as_of(start, k, hours_per_step))}"
 
     def step_done(k: int) -> bool:
-        return k in done and (not with_reports or reports_complete(spark, reports_folder(k)))
+        return k in done and (not with_reports or store.whole_copy(spark, reports_folder(k), reports_complete) is not None)
 
     k = 0
     while k < steps and step_done(k):

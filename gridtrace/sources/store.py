@@ -125,29 +125,26 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
     return path
 
 
-def write_apart(
-    spark: SparkSession, path: str, write: Callable[[str], None], whole: Callable[[SparkSession, str], bool] = is_complete
-) -> None:
-    """Write a folder next to ``path`` and move it there once it is whole.
-
-    When several writers make the same rows, the first one's folder stays and
-    the others remove their own, so no reader ever sees a folder change. A
-    folder at ``path`` that isn't ``whole``, as an interrupted copy leaves it,
-    is written over.
-    """
+Whole = Callable[[SparkSession, str], bool]
+
+
+def whole_copy(spark: SparkSession, path: str, whole: Whole = is_complete) -> str | None:
+    """Where the table of ``path`` was written to the end: there, or in its first whole attempt; None if nowhere."""
     if whole(spark, path):
-        return
-    if path_exists(spark, path):
-        write(path)
-        return
-    parent = path.rstrip("/").rsplit("/", 1)[0]
-    # Readers skip names that start with an underscore.
-    attempt = f"{parent}/_attempt-{uuid.uuid4().hex}"
-    write(attempt)
-    fs, made = _fs(spark, attempt)
-    target = _fs(spark, path)[1]
-    if fs.exists(target) or not fs.rename(made, target):
-        fs.delete(made, True)
+        return path
+    attempts = (f"{path.rstrip('/')}/{name}" for name in sorted(list_children(spark, path)) if name.startswith("attempt="))
+    return next((attempt for attempt in attempts if whole(spark, attempt)), None)
+
+
+def write_apart(spark: SparkSession, path: str, write: Callable[[str], None], whole: Whole = is_complete) -> None:
+    """Write a table into an attempt folder of its own below ``path``, unless a whole copy is there.
+
+    Nothing is moved or written over, so this is safe on object stores, where a
+    folder can't be renamed at once. When several writers make the same rows,
+    readers take the first whole attempt by name.
+    """
+    if whole_copy(spark, path, whole) is None:
+        write(f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}")
 
 
 def step_path(root: str, step: int) -> str:
@@ -188,10 +185,14 @@ def write_cases(cases: DataFrame, path: str) -> None:
 
 def read_case_state_step(spark: SparkSession, root: str, step: int, date_type: str = "timestamp") -> DataFrame:
     """Read a step's saved state, with dates of the type it was saved with; fails unless its write completed."""
-    path = step_path(root, step)
-    if not is_complete(spark, path):
-        raise FileNotFoundError(f"no complete case state at {path}")
-    return spark.read.schema(schemas.case_state(date_type)).parquet(path)
+    return spark.read.schema(schemas.case_state(date_type)).parquet(_whole_step(spark, root, step))
+
+
+def _whole_step(spark: SparkSession, root: str, step: int) -> str:
+    path = whole_copy(spark, step_path(root, step))
+    if path is None:
+        raise FileNotFoundError(f"no complete case state at {step_path(root, step)}")
+    return path
 
 
 def read_case_state_steps(spark: SparkSession, root: str, steps: list[int]) -> DataFrame:
@@ -200,14 +201,9 @@ def read_case_state_steps(spark: SparkSession, root: str, steps: list[int]) -> D
     Every step must be complete; the step folders are read as partitions of
     ``root``, so Spark lists and splits them like one table.
     """
-    paths = []
-    for k in steps:
-        path = step_path(root, k)
-        if not is_complete(spark, path):
-            raise FileNotFoundError(f"no complete case state at {path}")
-        paths.append(path)
+    paths = [_whole_step(spark, root, k) for k in steps]
     schema = T.StructType([*schemas.CASE_STATE.fields, T.StructField("step", T.IntegerType())])
-    return spark.read.schema(schema).option("basePath", root.rstrip("/")).parquet(*paths)
+    return spark.read.schema(schema).option("basePath", root.rstrip("/")).parquet(*paths).select(*schema.names)
 
 
 def complete_steps(spark: SparkSession, root: str) -> list[int]:
@@ -219,7 +215,7 @@ def complete_steps(spark: SparkSession, root: str) -> list[int]:
                 k = int(name.split("=", 1)[1])
             except ValueError:
                 continue
-            if is_complete(spark, step_path(root, k)):
+            if whole_copy(spark, step_path(root, k)):
                 steps.append(k)
     return sorted(steps)
 

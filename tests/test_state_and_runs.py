@@ -82,17 +82,24 @@ def test_two_runs_in_one_folder_leave_each_other_whole(spark, data_root):
     assert len(os.listdir(f"{shared}/reports")) == 3
 
 
-def test_a_late_writer_removes_its_own_copy_only(spark):
-    root = tempfile.mkdtemp(prefix="gridtrace-apart-")
+def test_writers_never_touch_each_others_copies(spark):
+    path = f"{tempfile.mkdtemp(prefix='gridtrace-apart-')}/table"
+    os.makedirs(f"{path}/attempt=0-interrupted")
+    assert store.whole_copy(spark, path) is None
+
+    def slower(attempt):
+        if not calls:  # another writer begins and finishes meanwhile
+            calls.append(attempt)
+            store.write_apart(spark, path, slower)
+        calls.append(attempt)
+        spark.range(5).write.parquet(attempt)
 
-    def slower(path):
-        spark.range(2).write.parquet(path)
-        if "_attempt" in path:  # another writer finishes meanwhile
-            spark.range(5).write.parquet(f"{root}/table")
-
-    store.write_apart(spark, f"{root}/table", slower)
-    assert os.listdir(root) == ["table"]
-    assert spark.read.parquet(f"{root}/table").count() == 5
+    calls = []
+    store.write_apart(spark, path, slower)
+    store.write_apart(spark, path, slower)  # a whole copy is there
+    assert len(set(calls)) == 2 and len(os.listdir(path)) == 3
+    assert store.whole_copy(spark, path) == min(calls)
+    assert spark.read.parquet(store.whole_copy(spark, path)).count() == 5
 
 
 def test_reports_in_single_files(spark, data_root):
