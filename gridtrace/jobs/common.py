@@ -1,8 +1,8 @@
 """Inputs and settings shared by the jobs.
 
 A job takes the Spark session and the folder holding the tables
-(``rat_positions``, ``index_cases``, ``case_state``, ``colonies``, one Parquet
-file or folder each) and returns a DataFrame. Jobs that persist something
+(``rat_positions``, ``index_cases``, ``case_state``, ``colonies``,
+``sick_reports``, ``track_fixes``, one Parquet file or folder each) and returns a DataFrame. Jobs that persist something
 write under the session's shared folder (see ``gridtrace.session``).
 """
 
@@ -77,5 +77,13 @@ def index_cases(spark: SparkSession, root: str) -> DataFrame:
     return read_index_cases(spark, table_path(root, "index_cases"))
 
 
+def sick_reports(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(schemas.SICK_REPORTS).parquet(table_path(root, "sick_reports"))
+
+
+def track_fixes(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(schemas.TRACK_FIXES).parquet(table_path(root, "track_fixes"))
+
+
 def colonies(spark: SparkSession, root: str) -> DataFrame:
     return read_colonies(spark, table_path(root, "colonies"))

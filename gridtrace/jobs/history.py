@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtrace.jobs import common
 from gridtrace.jobs.cases import status_sql
 from gridtrace.jobs.sqlparts import AS_OF, CASES_CTE, utc, with_clause
-from gridtrace.operators import reports, survival
+from gridtrace.operators import delays, reports, survival
 
 CURVE_LAST_DAY = dt.date(2026, 5, 7)
 
@@ -164,3 +164,40 @@ SELECT day, at_risk, deaths, recoveries, still_sick, sum(before * deaths / at_ri
        sum(before * recoveries / at_risk) OVER (ORDER BY day) AS recovered
 FROM before
 """
+
+
+def report_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Per source, how long it takes from an entity's first symptoms to its test and its report."""
+    return delays.report_delays(common.sick_reports(spark, root))
+
+
+REPORT_DELAYS_SQL = r"""
+WITH r AS (
+  SELECT nullif(lower(regexp_replace(reported_by, '^\s+|\s+$', '', 'g')), '') AS reported_by,
+         CASE WHEN onset_at <= reported_at THEN (epoch_us(reported_at) - epoch_us(onset_at)) / 86400000000 END AS delay,
+         CASE WHEN onset_at <= tested_at AND tested_at <= reported_at THEN (epoch_us(tested_at) - epoch_us(onset_at)) / 86400000000 END AS test_delay
+  FROM (SELECT DISTINCT * FROM sick_reports))
+SELECT reported_by, count(*) AS reports, count(delay) AS usable, quantile_cont(delay, 0.5) AS median_days, quantile_cont(delay, 0.9) AS p90_days,
+       quantile_cont(test_delay, 0.5) AS median_test_days
+FROM r GROUP BY reported_by
+"""
+
+
+def nowcast_onsets(spark: SparkSession, root: str) -> DataFrame:
+    """How many reported entities fell ill on each day, allowing for reports still to come."""
+    return delays.nowcast_onsets(common.sick_reports(spark, root), common.AS_OF)
+
+
+NOWCAST_ONSETS_SQL = f"""
+WITH r AS (
+  SELECT CAST({utc('onset_at')} AS DATE) AS day, CAST({utc('reported_at')} AS DATE) - CAST({utc('onset_at')} AS DATE) AS delay
+  FROM (SELECT DISTINCT * FROM sick_reports) WHERE reported_at < {AS_OF} AND onset_at <= reported_at),
+h AS (
+  SELECT d.d, coalesce((SELECT count(*) FILTER (WHERE delay = d.d) / nullif(count(*), 0) FROM r
+                        WHERE delay <= d.d AND day <= DATE '2026-05-03' - CAST(d.d AS INTEGER)), 0) AS h
+  FROM (SELECT unnest(range(1, (SELECT max(delay) + 1 FROM r))) AS d) d),
+days AS (SELECT CAST(unnest(generate_series((SELECT min(day) FROM r), DATE '2026-05-03', INTERVAL 1 DAY)) AS DATE) AS day),
+f AS (SELECT day, (SELECT count(*) FROM r WHERE r.day = days.day) AS reported,
+             coalesce((SELECT product(1 - h) FROM h WHERE h.d > DATE '2026-05-03' - days.day), 1) AS completeness FROM days)
+SELECT day, reported, completeness, CASE WHEN completeness > 0 THEN reported / completeness END AS expected FROM f
+"""

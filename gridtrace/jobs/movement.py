@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtrace.jobs import common
 from gridtrace.jobs.sqlparts import CLEAN_CTE, with_clause
-from gridtrace.operators import movement
+from gridtrace.operators import movement, tracks
 
 
 def entity_moves(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +78,50 @@ SELECT r.id, r.snapshot,
        r.latitude IS NULL AS filled
 FROM around r LEFT JOIN clean p ON p.id = r.id AND p.snapshot = r.a LEFT JOIN clean q ON q.id = r.id AND q.snapshot = r.b
 """
+
+
+def track_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trips that entities made within the tracked snapshot, with length, direction and top speed."""
+    return tracks.track_trips(common.track_fixes(spark, root))
+
+
+FIXES_CTE = """
+fixes AS (
+  SELECT id, fixed_at, latitude, longitude, speed, minute FROM (
+    SELECT *, floor(epoch_us(fixed_at) / 60000000) AS minute, row_number() OVER (
+      PARTITION BY id, floor(epoch_us(fixed_at) / 60000000) ORDER BY fixed_at DESC, latitude, longitude, speed NULLS LAST) AS rn
+    FROM track_fixes WHERE isfinite(latitude) AND isfinite(longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180)
+  WHERE rn = 1)"""
+
+TRACK_TRIPS_SQL = with_clause(FIXES_CTE) + """
+, known AS (SELECT *, sum(CASE WHEN speed < 0.1 THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY fixed_at) AS trip FROM fixes WHERE isfinite(speed)),
+steps AS (
+  SELECT *, (latitude - lag(latitude) OVER w) * 111000 AS dn, (longitude - lag(longitude) OVER w) * 111000 * cos(radians(lag(latitude) OVER w)) AS de
+  FROM known WHERE speed >= 0.1 WINDOW w AS (PARTITION BY id, trip ORDER BY fixed_at)),
+trips AS (
+  SELECT id, min(fixed_at) AS started_at, max(fixed_at) AS ended_at, count(*) AS fixes, coalesce(sum(sqrt(dn * dn + de * de)), 0) AS metres,
+         max(speed) AS top_speed, arg_min(latitude, fixed_at) AS lat1, arg_min(longitude, fixed_at) AS lon1,
+         arg_max(latitude, fixed_at) AS lat2, arg_max(longitude, fixed_at) AS lon2
+  FROM steps GROUP BY id, trip)
+SELECT id, started_at, ended_at, fixes, metres, top_speed,
+       CASE WHEN lat1 != lat2 OR lon1 != lon2 THEN
+         (degrees(atan2((lon2 - lon1) * 111000 * cos(radians(lat1)), (lat2 - lat1) * 111000)) + 360) % 360 END AS bearing
+FROM trips
+"""
+
+
+def close_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Which entities met within the tracked snapshot, when and for how long."""
+    return tracks.close_encounters(common.track_fixes(spark, root))
+
+
+CLOSE_ENCOUNTERS_SQL = with_clause(FIXES_CTE) + """
+, pairs AS (
+  SELECT a.id AS id_a, b.id AS id_b, a.minute, (b.latitude - a.latitude) * 111000 AS dn, (b.longitude - a.longitude) * 111000 * cos(radians(a.latitude)) AS de
+  FROM fixes a JOIN fixes b ON a.minute = b.minute AND a.id < b.id),
+near AS (SELECT *, sqrt(dn * dn + de * de) AS apart FROM pairs WHERE sqrt(dn * dn + de * de) <= 2),
+starts AS (SELECT *, CASE WHEN minute - lag(minute) OVER (PARTITION BY id_a, id_b ORDER BY minute) <= 5 THEN 0 ELSE 1 END AS new FROM near),
+met AS (SELECT *, sum(new) OVER (PARTITION BY id_a, id_b ORDER BY minute) AS encounter FROM starts)
+SELECT id_a, id_b, to_timestamp(min(minute) * 60) AS started_at, to_timestamp(max(minute) * 60) AS ended_at, count(*) AS minutes, min(apart) AS min_metres
+FROM met GROUP BY id_a, id_b, encounter
+"""

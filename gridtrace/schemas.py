@@ -35,6 +35,28 @@ CASE_STATE = T.StructType(
     ]
 )
 
+SICK_REPORTS = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("onset_at", T.TimestampType()),
+        T.StructField("tested_at", T.TimestampType()),
+        T.StructField("reported_at", T.TimestampType()),
+        T.StructField("reported_by", T.StringType()),
+        T.StructField("result", T.StringType()),
+    ]
+)
+
+TRACK_FIXES = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("fixed_at", T.TimestampType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("speed", T.DoubleType()),
+        T.StructField("heading", T.IntegerType()),
+    ]
+)
+
 COLONIES = T.StructType(
     [
         T.StructField("colony", T.StringType()),

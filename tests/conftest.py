@@ -10,7 +10,7 @@ import pytest
 
 from gridtrace.session import build_session
 
-TABLES = ["rat_positions", "index_cases", "case_state", "colonies"]
+TABLES = ["rat_positions", "index_cases", "case_state", "colonies", "sick_reports", "track_fixes"]
 
 
 @pytest.fixture(scope="session")
