@@ -19,7 +19,7 @@ from gridtrace.jobs.sqlparts import (
 )
 from gridtrace.operators import cases as case_ops
 from gridtrace.operators import colonies as colony_ops
-from gridtrace.operators import clusters, proximity
+from gridtrace.operators import clusters, proximity, traps
 
 _BASE = [CLEAN_CTE, CASES_CTE, entities_cte("ent", 0), refreshed_cte("old", "ent"), susceptible_cte("sus", "ent")]
 _ZONES = [*_BASE, zones_cte("zones", "old")]
@@ -185,3 +185,9 @@ reach AS (
 SELECT cluster_id, count(*) AS cases, min(tile_x) AS x_min, max(tile_x) AS x_max, min(tile_y) AS y_min, max(tile_y) AS y_max
 FROM (SELECT id, min(other) AS cluster_id FROM reach GROUP BY id) JOIN sick USING (id) GROUP BY cluster_id
 """
+
+
+def place_traps(spark: SparkSession, root: str) -> DataFrame:
+    """Traps that together reach every active case of snapshot 0, the most useful first."""
+    _, old, _ = _inputs(spark, root)
+    return traps.place_traps(case_ops.active_cases(old, common.AS_OF), common.PARAMS.distance)

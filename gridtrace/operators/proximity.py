@@ -322,6 +322,18 @@ def nearest_active_case(points: DataFrame, cases: DataFrame, growth: int = 4) ->
     return pts.join(found, ["tile_x", "tile_y"], "left").select("id", "nearest_case_id", "tile_distance")
 
 
+def tiles_within(tiles: DataFrame, case_tiles: DataFrame, distance: int) -> DataFrame:
+    """Pairs of a tile and a case tile, ``case_x, case_y``, within ``distance`` on both axes; other columns of the latter stay.
+
+    Both have one row per tile, so a tile has at most ``(2 * distance + 1) ** 2`` partners.
+    """
+    cell, others = zone_cell_size(distance), [c for c in case_tiles.columns if c not in ("tile_x", "tile_y")]
+    zones = _zone_cells(buffer_tiles(case_tiles, distance), cell, others)
+    pairs = _with_cell(tiles.select("tile_x", "tile_y"), cell).join(zones, _inside())
+    middle = [(F.col(f"_z{axis}_min") + F.lit(int(distance))).alias(f"case_{axis}") for axis in "xy"]
+    return pairs.select("tile_x", "tile_y", *middle, *(F.col(f"_zb_{c}").alias(c) for c in others))
+
+
 def nearest_within(points: DataFrame, cases: DataFrame, distance: int, by: list[str] | None = None) -> DataFrame:
     """Per point, the nearest case within ``distance`` tiles and the smallest such id, as ``nearest_id``; null if none is that near.
 
