@@ -26,7 +26,7 @@ from gridtrace.operators import cases as case_ops
 from gridtrace.operators import reports
 from gridtrace.operators.grid import assign_tiles
 from gridtrace.operators.movement import tiled_snapshots
-from gridtrace.plans import chains, update
+from gridtrace.plans import chains, forecast, update
 from gridtrace.session import code_digest, fresh_dir, stable_dir
 from gridtrace.sources import store
 from gridtrace.sources.cases import case_rows, case_table, seed_ids
@@ -482,6 +482,18 @@ SELECT * FROM ({_run_reports_sql()})
 """
 
 
+FORECAST_STEP = 11
+FORECAST_AHEAD = 4
+
+
+def infection_forecast(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Each healthy entity's risk to become a case within a day of snapshot 11, learned from the run up to then."""
+    run_root, _ = _run(spark, root, run_id)
+    return forecast.infection_forecast(
+        spark, run_root, common.clean(spark, root), common.AS_OF, FORECAST_STEP, FORECAST_AHEAD, common.HOURS_PER_STEP, common.PARAMS.tile_m
+    )
+
+
 def approx_infected_tile_count(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct tiles holding a case, per snapshot, each on its own grid.
 
