@@ -145,7 +145,9 @@ def contamination(
 
     ``n_hit`` counts the document's words inside any occurrence of a window,
     ``items`` are the ids (as sorted strings) of the items with such windows,
-    and ``spans`` the covered stretches as ``from`` and ``to`` in words.
+    and ``spans`` the covered stretches as ``from`` and ``to`` in words. Items
+    without an id cover words like any other but are not named. Null texts have
+    no words.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     shingles = written(item_windows(items, window_words, item_id, item_text), "item-shingles")

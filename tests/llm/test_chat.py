@@ -39,3 +39,11 @@ def test_nulls_ties_and_an_empty_table(spark):
     got = {r.conv_id: [(t.role, t.text) for t in r.turns] for r in formed.select("conv_id", chat.turns_of(formed.formatted).alias("turns")).collect()}
     assert got == {1: [("", ""), ("user", "a"), ("user", "b"), ("user", "b")], None: [("user", "x")]}
     assert chat.formatted_conversations(table.limit(0)).count() == 0
+
+
+def test_long_conversations_and_turns(spark):
+    turns = [("user" if i % 2 == 0 else "assistant", f"made-up turn {i} </turn>") for i in range(6_000)] + [("user", "<" * 400_000), ("assistant", "\\ " * 200_000)]
+    table = spark.createDataFrame([(1, i, role, text) for i, (role, text) in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    formed = chat.formatted_conversations(table)
+    got = formed.select(chat.turns_of(formed.formatted).alias("turns"), "broken_at").first()
+    assert [(t.role, t.text) for t in got.turns] == turns and got.broken_at is None

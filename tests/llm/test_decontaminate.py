@@ -60,3 +60,11 @@ def test_empty_tables_and_repeated_rows(spark):
     assert [(r.n_hit, r["items"]) for r in decontaminate.contamination(docs, items).collect()] == [(2, ["9"])] * 2
     assert [r.n_hit for r in decontaminate.contamination(docs, items.limit(0)).collect()] == [0, 0]
     assert decontaminate.contamination(docs.limit(0), items).count() == 0
+
+
+def test_long_texts_and_items_without_an_id(spark):
+    filler = " ".join(f"f{i}" for i in range(150_000))
+    docs = spark.createDataFrame([(1, f"{filler} red fox {filler} owl"), (2, "owl red")], "doc_id long, text string")
+    items = spark.createDataFrame([(9, "red fox"), (None, "owl"), (None, None)], "item_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontaminate.contamination(docs, items).collect()}
+    assert got == {1: (300_003, 3, ["9"]), 2: (2, 1, [])}

@@ -34,3 +34,11 @@ def test_verdicts_equal_a_scan_of_the_rules(spark):
     for i, url in enumerate(urls):
         assert got[i] == slow_verdict(url), url
     assert url_filter.judged(pages.limit(0), RULES).count() == 0
+
+
+def test_very_long_urls(spark):
+    urls = ["http://" + "a." * 50_000 + "example.org/en/1" + "x/" * 100_000, "http://example.org/" + "es/" * 300_000, "x" * 500_000]
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judged(rows, RULES).collect()}
+    assert [got[i][2:] for i in range(3)] == [("example.org/en/1", "block"), ("example.org/es/", "block"), (None, "allow")]
+    assert all(got[i] == slow_verdict(url) for i, url in enumerate(urls))
