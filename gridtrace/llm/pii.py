@@ -22,6 +22,7 @@ LEAST_SCORE = 0.5
 CONTEXT_SCORE = 0.3
 # How far before a span its context words may stand, in characters.
 CONTEXT_CHARS = 40
+BLOCK_CHARS = 1024
 
 
 def _digits(hit: Column) -> Column:
@@ -88,25 +89,41 @@ BASE_KINDS = [kind.name for kind in KINDS if kind.always]
 SPAN = "struct<start: int, rank: int, end: int, kind: string, score: double>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each value joined with all before it, in passes that reach back 1, 2, 4 ... places."""
+
+    def reach_back(done: Column, power: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(done, lambda value, i: F.coalesce(join(value, F.get(done, i - back)), value))
+
+    passes = lambda all_: F.sequence(F.lit(0), F.length(F.bin(F.size(all_))) - 1)
+    return _with(values, lambda all_: F.aggregate(passes(all_), all_, reach_back))
+
+
 def _spans(text: Column, hits: Column, rank: int, kind: Kind) -> Column:
     """The valid hits of one kind with their places, which follow from the texts between the hits."""
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
+    def span(part: Column) -> Column:
         near = F.lower(F.substring(part["gap"], -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(kind.context)
         score = F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
         counts = part["hit"].isNotNull() & kind.valid(part["hit"]) & (F.lit(kind.always) | (score >= LEAST_SCORE))
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
-            F.round(F.least(score, F.lit(1.0)), 2).alias("score"),
-        ).cast(SPAN)
-        return F.struct(end.alias("at"), F.when(counts, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+        found = F.struct(
+            (part["end"] - F.length(part["hit"])).alias("start"), F.lit(rank).alias("rank"), part["end"].alias("end"),
+            F.lit(kind.name).alias("kind"), F.round(F.least(score, F.lit(1.0)), 2).alias("score"),
+        )
+        return F.when(counts, found.cast(SPAN))
 
-    parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), hits.alias("hit"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    found = F.aggregate(parts, start, step, lambda done: done["spans"])
-    return F.when(F.exists(hits, kind.valid), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def placed(gaps: Column) -> Column:
+        sizes = F.transform(gaps, lambda gap, i: F.length(gap) + F.coalesce(F.length(F.get(hits, i)), F.lit(0)))
+        ends = _running(sizes, lambda size, before: size + before)
+        return F.array_compact(F.transform(F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), ends.alias("end")), span))
+
+    return F.when(F.exists(hits, kind.valid), _with(F.split(text, kind.pattern, -1), placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def with_spans(docs: DataFrame, text: str = "text", spans: str = "pii") -> DataFrame:
@@ -135,22 +152,21 @@ def masked(text: Column, spans: Column) -> Column:
     The merged span goes by the kind of the first. A null text stays null.
     """
 
-    def merge(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"), last["kind"].alias("kind"))
-        apart = F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"))
-        overlaps = (F.size(done) > 0) & (F.get(done, F.size(done) - 1)["end"] > span["start"])
-        return F.when(overlaps, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(apart)))
-
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        part = F.concat(before, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(span["end"].alias("at"), F.concat(done["parts"], F.array(part)).alias("parts"))
-
-    merged = F.aggregate(spans, F.array().cast("array<struct<start: int, end: int, kind: string>>"), merge)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rebuilt = F.aggregate(
-        merged, start, step,
-        lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK_CHARS).cast("int")
+        near = F.slice(blocks, first + 1, F.floor(end / BLOCK_CHARS).cast("int") - first + 1)
+        return F.substring(F.array_join(near, ""), start - first * BLOCK_CHARS + 1, end - start)
+
+    def rebuilt(blocks: Column, ends: Column) -> Column:
+        def part(span: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(ends, i - 1), F.lit(0))
+            name = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= before, F.concat(between(blocks, before, span["start"]), name)).otherwise("")
+
+        rest = F.substring(text, F.element_at(ends, -1) + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(spans, part), ""), rest)
+
+    # A place in a text is found by counting from its start, so the parts between spans are taken from short blocks.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    ends = _running(F.transform(spans, lambda span: span["end"]), F.greatest)
+    return F.when(F.size(spans) > 0, _with(blocks, lambda b: _with(ends, lambda e: rebuilt(b, e)))).otherwise(text)

@@ -73,6 +73,30 @@ def test_masking(spark):
     assert [clean for _, clean in found(spark, texts)] == ["é mail [EMAIL], then [PHONE]", "[CARD]", "", None, "nothing"]
 
 
+def slow_mask(text, spans):
+    out, at = [], 0
+    for start, _, end, kind in spans:
+        if start >= at:
+            out.append(f"{text[at:start]}[{kind.upper()}]")
+        at = max(at, end)
+    return "".join(out) + text[at:]
+
+
+def test_masking_equals_cutting_the_text_at_its_spans(spark):
+    draw = random.Random(2)
+    parts = ["+49 4111 1111 1111 1111", "1.2.3.4", "a@b.cc", "+1 913 555 3797@x.yz", "é🙂 " * 300, "word\n" * 700, " ", ", "]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(1, 40))) for _ in range(200)]
+    for text, (spans, clean) in zip(texts, found(spark, texts), strict=True):
+        assert clean == slow_mask(text, spans)
+
+
+def test_many_spans_in_one_text(spark):
+    text = "write to a.b@example.com, " * 50_000
+    [(spans, clean)] = found(spark, [text])
+    assert [s[0] for s in spans] == list(range(9, len(text), 26))
+    assert clean == "write to [EMAIL], " * 50_000
+
+
 def test_no_python_runs_and_an_empty_table_works(spark):
     docs = spark.createDataFrame([(1, "x", "y")], "doc_id long, text string, pii string")
     plan = pii.with_spans(docs)._jdf.queryExecution().executedPlan().toString()
