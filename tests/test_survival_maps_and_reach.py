@@ -96,3 +96,14 @@ def test_an_infection_passes_one_contact_per_snapshot(spark):
     tiled = spark.createDataFrame(places, "snapshot INT, id BIGINT, tile_x INT, tile_y INT")
     got = reach.seed_reach(tiled, spark.createDataFrame([(i,) for i in [*seeds, 0, None]], "id BIGINT"), steps=4, distance=3)
     assert {r.id: (r.direct, r.reached, r.last_snapshot) for r in got.collect()} == expected
+
+
+def test_reach_crosses_the_borders_of_cells_and_far_seeds_are_followed_apart(spark):
+    # A row of entities over several cells, each in touch with the next one only; another far away.
+    places = [(k, i, 5 * i - 200, -130 + i % 2) for k in range(3) for i in range(80)] + [(0, 99, 9_000, 9_000)]
+    tiled = spark.createDataFrame(places, "snapshot INT, id BIGINT, tile_x INT, tile_y INT")
+    seeds = spark.createDataFrame([(0,), (40,), (99,), (1_000,)], "id BIGINT")
+    got = reach.seed_reach(tiled, seeds, steps=3, distance=5)
+    assert sorted(map(tuple, got.collect())) == [(0, 1, 3, 2), (40, 2, 6, 2), (99, 0, 0, None), (1_000, 0, 0, None)]
+    groups = {r.id: r.group for r in reach._numbered(seeds, tiled.filter("snapshot = 0")).collect()}
+    assert len({groups[i] for i in (0, 40, 99)}) == 3
