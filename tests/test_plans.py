@@ -12,6 +12,7 @@ import re
 import pytest
 
 from gridtrace.jobs import cases, grid, history, ingest, movement, outbreak, proximity
+from gridtrace.sources.positions import clean_positions
 
 JOBS = [
     ingest.quarantine_positions,
@@ -68,3 +69,13 @@ def test_snapshot_filter_and_pruning_reach_the_scan(spark, data_root):
     assert "Exchange hashpartitioning" not in text
     unused = ("observed_at", "received_at", "colony", "source", "device_tag")
     assert schemas and all(not any(c in line for c in unused) for line in schemas)
+
+
+def test_pings_are_sorted_once_after_they_are_dealt_out(spark):
+    raw = spark.range(20).selectExpr(
+        "id % 7 AS id", "1 AS snapshot", "current_timestamp() AS observed_at", "current_timestamp() AS received_at",
+        "10.0D AS latitude", "10.0D AS longitude", "'a' AS colony", "'collar' AS source",
+    )
+    plan = _plan(clean_positions(raw))
+    assert "SortAggregate" not in plan
+    assert re.findall(r"(?:\+- |:- )(Sort|Exchange) ", plan) == ["Sort", "Exchange"]
