@@ -2,9 +2,9 @@
 
 A case's status follows from its three dates and a point in time: active
 while each end date is null or not yet passed (an end date equal to the
-time still counts as active). Joins on id are left to the planner: the case
-table grows with the outbreak, so adaptive execution decides at run time
-whether it is small enough to broadcast.
+time still counts as active). Joins on id merge both tables: the case table
+grows with the outbreak, and a run of many steps that broadcast it in each of
+them would pass it through the driver again and again.
 """
 
 from __future__ import annotations
@@ -51,19 +51,19 @@ def refresh_positions(cases: DataFrame, entities: DataFrame, keep_missing: bool
     """
     dates = cases.select(*schemas.CASE_COLUMNS)
     where = entities.select("id", "latitude", "longitude", "tile_x", "tile_y")
-    joined = dates.join(where, on="id", how="left" if keep_missing else "inner")
+    joined = dates.join(where.hint("merge"), on="id", how="left" if keep_missing else "inner")
     return joined.select(*schemas.ENTITY_COLUMNS)
 
 
 def susceptible_entities(entities: DataFrame, cases: DataFrame) -> DataFrame:
     """Entities whose id never occurs among the cases, whatever their dates."""
-    return entities.join(cases.select("id"), on="id", how="left_anti")
+    return entities.join(cases.select("id").hint("merge"), on="id", how="left_anti")
 
 
 def lookup_seeds(seed_ids: DataFrame, entities: DataFrame) -> DataFrame:
     """Entity rows of the seed ids present in the snapshot; unknown ids drop out."""
     ids = seed_ids.select("id").filter(F.col("id").isNotNull()).distinct()
-    return entities.join(ids, on="id", how="left_semi")
+    return entities.join(ids.hint("merge"), on="id", how="left_semi")
 
 
 def append_cases(new: DataFrame, existing: DataFrame) -> DataFrame:

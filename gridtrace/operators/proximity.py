@@ -104,7 +104,7 @@ def exposed_entities(
     cond = _inside()
     for c in by or []:
         cond = cond & (F.col(c) == F.col(f"_zb_{c}"))
-    return p.join(_zone_cells(zones, cell, by), cond, "left_semi").drop("_pcx", "_pcy")
+    return p.join(_zone_cells(zones, cell, by).hint("merge"), cond, "left_semi").drop("_pcx", "_pcy")
 
 
 def zones_per_tile(tiles: DataFrame, zones: DataFrame, distance: int = 10) -> DataFrame:

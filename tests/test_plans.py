@@ -12,6 +12,8 @@ import re
 import pytest
 
 from gridtrace.jobs import cases, grid, history, ingest, movement, outbreak, proximity
+from gridtrace.operators.cases import lookup_seeds, refresh_positions, susceptible_entities
+from gridtrace.operators.proximity import exposed_entities
 from gridtrace.sources.positions import clean_positions
 
 JOBS = [
@@ -79,3 +81,12 @@ def test_pings_are_sorted_once_after_they_are_dealt_out(spark):
     plan = _plan(clean_positions(raw))
     assert "SortAggregate" not in plan
     assert re.findall(r"(?:\+- |:- )(Sort|Exchange) ", plan) == ["Sort", "Exchange"]
+
+
+def test_tables_that_grow_with_the_outbreak_are_not_broadcast(spark):
+    entities = spark.range(20).selectExpr("id", "10.0D AS latitude", "10.0D AS longitude", "int(id) AS tile_x", "int(id) AS tile_y")
+    cases = spark.range(5).selectExpr("id", *(f"timestamp(null) AS {c}" for c in ("infectedDate", "deadDate", "recoveredDate")))
+    zones = spark.range(5).selectExpr("int(id) AS x_min", "int(id) AS x_max", "int(id) AS y_min", "int(id) AS y_max")
+    joined = [refresh_positions(cases, entities), susceptible_entities(entities, cases), lookup_seeds(cases, entities), exposed_entities(entities, zones)]
+    for df in joined:
+        assert "Broadcast" not in _plan(df)
