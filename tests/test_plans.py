@@ -14,6 +14,7 @@ import pytest
 from gridtrace.jobs import cases, grid, history, ingest, movement, outbreak, proximity
 from gridtrace.operators.cases import lookup_seeds, refresh_positions, susceptible_entities
 from gridtrace.operators.proximity import exposed_entities
+from gridtrace.plans import update
 from gridtrace.sources.positions import clean_positions
 
 JOBS = [
@@ -90,3 +91,21 @@ def test_tables_that_grow_with_the_outbreak_are_not_broadcast(spark):
     joined = [refresh_positions(cases, entities), susceptible_entities(entities, cases), lookup_seeds(cases, entities), exposed_entities(entities, zones)]
     for df in joined:
         assert "Broadcast" not in _plan(df)
+
+
+def test_dates_of_the_first_cases_are_drawn_for_seeds_only(spark, tmp_path, monkeypatch):
+    plans, update_cases = [], update.update_cases
+
+    def seen(entities, table, *settings):
+        updated = update_cases(entities, table, *settings)
+        plans.append(_plan(updated.filter("latitude IS NOT NULL")))
+        return updated
+
+    monkeypatch.setattr(update, "update_cases", seen)
+    clean = spark.range(20).selectExpr("id", "0 AS snapshot", "10.0D + id / 1e5 AS latitude", "10.0D AS longitude")
+    settings = update.OutbreakParams(p=1.0)
+    final = update.run_updates(spark, clean, spark.range(2), str(tmp_path), "2026-05-04", 1, settings, with_reports=False)
+    # A filter on dates that are still draws would make them for every entity of the snapshot.
+    assert not [line for line in plans[0].splitlines() if "Filter" in line and "3:fate:" in line]
+    # Zones of the seeds 0 and 1 reach up to tile 11, where entity 10 stands.
+    assert final.count() == 11
