@@ -15,6 +15,7 @@ from gridtrace.jobs import cases, grid, history, ingest, movement, outbreak, pro
 from gridtrace.operators.cases import lookup_seeds, refresh_positions, susceptible_entities
 from gridtrace.operators.proximity import exposed_entities
 from gridtrace.plans import update
+from gridtrace.sources import store
 from gridtrace.sources.positions import clean_positions
 
 JOBS = [
@@ -109,3 +110,10 @@ def test_dates_of_the_first_cases_are_drawn_for_seeds_only(spark, tmp_path, monk
     assert not [line for line in plans[0].splitlines() if "Filter" in line and "3:fate:" in line]
     # Zones of the seeds 0 and 1 reach up to tile 11, where entity 10 stands.
     assert final.count() == 11
+
+
+def test_saved_steps_are_merged(spark, tmp_path):
+    cases = spark.range(5).selectExpr("id", *(f"timestamp(null) AS {c}" for c in ("infectedDate", "deadDate", "recoveredDate")))
+    store.write_case_state(cases, str(tmp_path), 0)
+    saved = store.read_case_state_steps(spark, str(tmp_path), [0])
+    assert "Broadcast" not in _plan(saved.filter("id > 1").select("step", "id").join(spark.range(9), "id"))
