@@ -349,6 +349,6 @@ def nearest_within(points: DataFrame, cases: DataFrame, distance: int, by: list[
         near = near & (F.col(c) == F.col(f"_zb_{c}"))
     tiles = _with_cell(points.select(*by, "tile_x", "tile_y").distinct(), cell)
     away = F.greatest(*(F.abs(F.col(c) - F.col(f"_z{c[-1]}_min") - F.lit(int(distance))) for c in ("tile_x", "tile_y")))
-    best = tiles.join(zones, near).groupBy(*by, "tile_x", "tile_y").agg(F.min(F.struct(away.alias("away"), "_zb__case")).alias("_best"))
+    best = tiles.join(zones.hint("merge"), near).groupBy(*by, "tile_x", "tile_y").agg(F.min(F.struct(away.alias("away"), "_zb__case")).alias("_best"))
     found = best.select(*by, "tile_x", "tile_y", F.col("_best._zb__case").alias("nearest_id"))
-    return points.join(found, [*by, "tile_x", "tile_y"], "left")
+    return points.join(found.hint("merge"), [*by, "tile_x", "tile_y"], "left")

@@ -48,12 +48,13 @@ def resolve_chains(infections: DataFrame, steps: int) -> DataFrame:
 
     An infection comes from its infector's latest infection before that step.
     Infections without a known infector start a chain. Each round doubles how far
-    back a pointer reaches, and no chain is longer than the run has steps.
+    back a pointer reaches, and no chain is longer than the run has steps. Tables
+    grow with the outbreak and are merged, not broadcast.
     """
     every = written(infections.select("id", F.col("step").cast("int").alias("step"), "infector_id"), "infections")
     source = every.select(F.col("id").alias("infector_id"), F.col("step").alias("source_step"))
-    latest = every.join(source, "infector_id").filter("source_step < step").groupBy("id", "step").agg(F.max("source_step").alias("source_step"))
-    pointers = every.join(latest, ["id", "step"], "left").select(
+    latest = every.join(source.hint("merge"), "infector_id").filter("source_step < step").groupBy("id", "step").agg(F.max("source_step").alias("source_step"))
+    pointers = every.join(latest.hint("merge"), ["id", "step"], "left").select(
         "id", "step", "infector_id",
         F.when(F.col("source_step").isNull(), F.col("id")).otherwise(F.col("infector_id")).alias("root_id"),
         F.coalesce("source_step", "step").alias("root_step"), F.col("source_step").isNotNull().cast("int").alias("generation"),
@@ -65,7 +66,7 @@ def resolve_chains(infections: DataFrame, steps: int) -> DataFrame:
             F.col("root_step").alias("next_step"), F.col("generation").alias("more"),
         )
         # A pointer to the start of a chain finds that start again, no generation further.
-        pointers = pointers.join(ahead, ["root_id", "root_step"]).select(
+        pointers = pointers.join(ahead.hint("merge"), ["root_id", "root_step"]).select(
             "id", "step", "infector_id", F.col("next_id").alias("root_id"), F.col("next_step").alias("root_step"),
             (F.col("generation") + F.col("more")).alias("generation"),
         )

@@ -13,8 +13,8 @@ import pytest
 
 from gridtrace.jobs import cases, grid, history, ingest, movement, outbreak, proximity
 from gridtrace.operators.cases import lookup_seeds, refresh_positions, susceptible_entities
-from gridtrace.operators.proximity import exposed_entities
-from gridtrace.plans import update
+from gridtrace.operators.proximity import exposed_entities, nearest_within
+from gridtrace.plans import chains, update
 from gridtrace.sources import store
 from gridtrace.sources.positions import clean_positions
 
@@ -117,3 +117,10 @@ def test_saved_steps_are_merged(spark, tmp_path):
     store.write_case_state(cases, str(tmp_path), 0)
     saved = store.read_case_state_steps(spark, str(tmp_path), [0])
     assert "Broadcast" not in _plan(saved.filter("id > 1").select("step", "id").join(spark.range(9), "id"))
+
+
+def test_chains_are_merged(spark):
+    places = spark.range(5).selectExpr("id", "int(id) AS tile_x", "int(id) AS tile_y")
+    infections = spark.range(3).selectExpr("id", "int(id) - 1 AS step", "nullif(id, 0) - 1 AS infector_id")
+    for df in (nearest_within(places, places, 2), chains.resolve_chains(infections, 2)):
+        assert "Broadcast" not in _plan(df)
