@@ -2,24 +2,28 @@
 
 A page is read into blocks of text. Blocks in elements that are never content
 (menus, footers, adverts, comments and so on) go, and so do forms, unless they
-hold most of the page. Where the markup says which element is the main part or
-the article, its blocks are the main text, whole: passages that several
-articles share stay. A mark doesn't decide if another element, next to it, holds
-more text outside of links, as a story next to a teaser does. Then that one
-element is the main text, never the whole page.
-
-Other pages are judged by what their host repeats. The word streams of all
-such pages of a host form one suffix array: a table of suffixes, cut to
-``RUN_WORDS`` words and hashed, in which equal ones from different pages are
-long repeated substrings. They are boilerplate if a tenth of the host's pages
-have them, and at least ``LEAST_PAGES``; what fewer pages share, such as a
-quotation, stays.
+hold most of the page.
+
+Then every page is judged by what its host repeats. The word streams of all
+pages of a host form one suffix array: a table of suffixes, cut to ``RUN_WORDS``
+words and hashed, in which equal ones from different pages are long repeated
+substrings. They are boilerplate if a tenth of the host's pages have them, and at
+least ``LEAST_PAGES``; what fewer pages share, such as a quotation, stays.
+
+The main text is the part of the page that has most text left without
+boilerplate. If the markup says that this is the main part or the article, its
+blocks are the main text, whole: passages that several articles share stay. So
+they do if a mark decides on the page with its boilerplate. A mark doesn't decide
+if another element, next to it, holds more text outside of links, as a story next
+to a teaser does. Then that one element is the main text, never the whole page.
 
 Near copies of a page count as one page, so a text isn't boilerplate for being
 published twice. Near copies differ in a tenth of their runs, or in a line or
 two. What half of a host's pages have, and at least ``TEMPLATE_PAGES``, is its
-template and makes no page a copy of another. Spark groups the suffixes, counts
-first, so a host may hold any share of all pages.
+template and makes no page a copy of another.
+
+Spark deals the suffixes to parts by host and hash. A task sorts the suffixes of
+its parts and passes on only those that several pages have.
 """
 
 from __future__ import annotations
@@ -27,21 +31,31 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from itertools import compress, islice
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtrace.llm.components import component_roots
+from gridtrace.llm.hashing import shingle_hashes, word_hashes
 from gridtrace.llm.tables import written
 from gridtrace.llm.url_filter import host_of
 
 RUN_WORDS = 8
 LEAST_PAGES = 3
 TEMPLATE_PAGES = 10
+#: A run's key: its bucket and further bits. A host has a part for each bucket and one for the sizes of its pages.
+BUCKET_BITS, KEY_BITS = 4, 32
+BUCKETS, PARTS_OF_HOST = 1 << BUCKET_BITS, 2 << BUCKET_BITS
+# Runs that a task holds at least before it compares them.
+RUNS_AT_ONCE = 2_000_000
+#: Runs that several pages of a host have, with the first of these pages and their number, and the number of runs of every page.
+SHARED = "host long, page long, run long, first long, pages long, size long"
 #: Parts of a page; an article inside the main part belongs to that.
 OTHER, ARTICLE, MAIN = range(3)
 SHOWN, FORM, HIDDEN = range(3)
@@ -203,45 +217,123 @@ def story(blocks: list[Block]) -> tuple[list[int], bool]:
     return [i for i, b in enumerate(blocks) if not b.part and b.element == element], False
 
 
-def _boilerplate(texts: DataFrame) -> DataFrame:
+def run_keys(words: np.ndarray) -> np.ndarray:
+    """A key of each run of ``RUN_WORDS`` words, from the words' hashes: a bucket in the highest bits, then ``KEY_BITS`` bits."""
+    return (shingle_hashes(words, RUN_WORDS) >> np.uint64(64 - KEY_BITS - BUCKET_BITS)).astype(np.int64)
+
+
+def _stream(blocks: list[Block]) -> bytes:
+    """The words of a page, with a space between."""
+    return " ".join(block.text for block in blocks).encode()
+
+
+def _page_key(host: int, stream: bytes) -> int:
+    """The key of a host's page; copies of its text have the same."""
+    return int.from_bytes(blake2b(stream, digest_size=8, salt=host.to_bytes(8, "big", signed=True)).digest(), "big", signed=True)
+
+
+def _page_runs(hosts: pa.Array, html: pa.Array) -> pa.Array:
+    """Each page's key and its different runs by bucket; one more list holds their number, if there are any."""
+    pages, runs, ends = [], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for host, page in zip(hosts.to_pylist(), html.to_pylist(), strict=True):
+        stream = _stream(blocks_of(page or ""))
+        keys = np.unique(run_keys(word_hashes(stream)[0]))
+        pages.append(_page_key(host, stream))
+        runs += [keys, np.array([len(keys)])[: len(keys)]]
+        within = np.append(np.searchsorted(keys, np.arange(1, BUCKETS + 1) << KEY_BITS), len(keys) + min(len(keys), 1))
+        ends.append(ends[-1][-1] + within)
+    low = pa.array(np.concatenate(runs).astype(np.uint32).view(np.int32))
+    buckets = pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), low)
+    starts = pa.array(np.arange(len(pages) + 1, dtype=np.int32) * (BUCKETS + 1))
+    return pa.StructArray.from_arrays([pa.array(pages, pa.int64()), pa.ListArray.from_arrays(starts, buckets)], ["page", "runs"])
+
+
+def _shared(part: np.ndarray, page: np.ndarray, size: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``SHARED``, from all rows of some parts in order: number of runs of each row, and all runs."""
+    bucket = part & (PARTS_OF_HOST - 1)
+    # Runs that more than one row has, sorted with their pages; copies of a page are one.
+    row = np.repeat(np.arange(len(part), dtype=np.int32), size)
+    key = (np.cumsum(np.diff(part, prepend=part[:1]) != 0)[row] << KEY_BITS) | runs.view(np.uint32)
+    order = np.argsort(key)
+    same = np.diff(key[order]) == 0
+    order = order[(np.append(same, False) | np.append(False, same)) & (bucket[row[order]] < BUCKETS)] if len(order) else order
+    order = order[np.lexsort((page[row[order]], key[order]))]
+    key, row, low = key[order], row[order], runs.view(np.uint32)[order].astype(np.int64)
+    new = np.ones(len(key), bool)
+    new[1:] = (np.diff(key) != 0) | (np.diff(page[row]) != 0)
+    key, row, low = key[new], row[new], low[new]
+    _, first, group, pages = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+    first, pages = page[row][first][group], pages[group]
+    kept = pages > 1
+    row, low, first, pages = row[kept], low[kept], first[kept], pages[kept]
+    # Numbers of runs: one for each page.
+    sized = np.flatnonzero(bucket == BUCKETS)
+    sized = sized[np.unique(page[sized], return_index=True)[1]]
+    numbers = runs[np.cumsum(size)[sized] - 1]
+    none, rows = np.zeros(len(sized), np.int64), np.concatenate((row, sized))
+    is_size = np.arange(len(rows)) >= len(row)
+    columns = [part[rows] & -PARTS_OF_HOST, page[rows], *(np.concatenate((x, none)) for x in ((bucket[row] << KEY_BITS) | low, first, pages))]
+    columns = [pa.array(x, pa.int64(), mask=is_size if i > 1 else None) for i, x in enumerate(columns)]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate((row * 0, numbers)), pa.int64(), mask=~is_size)], [c.split()[0] for c in SHARED.split(", ")])
+
+
+def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``SHARED`` from rows of ``part, page, runs`` sorted by part. Only whole parts are compared."""
+    held, size = [], 0
+    for batch in batches:
+        part, page, runs = (batch.column(i) for i in range(3))
+        part, page, sizes, runs = part.to_numpy(), page.to_numpy(), runs.value_lengths().to_numpy(), runs.flatten().to_numpy()
+        if size >= RUNS_AT_ONCE and len(part) and part[-1] != held[-1][0][-1]:
+            # Rows that still belong to the last part held.
+            cut = np.searchsorted(part, held[-1][0][-1], "right")
+            at = sizes[:cut].sum()
+            held.append((part[:cut], page[:cut], sizes[:cut], runs[:at]))
+            yield _shared(*map(np.concatenate, zip(*held, strict=True)))
+            held, size, part, page, sizes, runs = [], 0, part[cut:], page[cut:], sizes[cut:], runs[at:]
+        if len(part):
+            held.append((part, page, sizes, runs))
+            size += len(runs)
+    if held:
+        yield _shared(*map(np.concatenate, zip(*held, strict=True)))
+
+
+def _boilerplate(shared: DataFrame) -> DataFrame:
     """``host`` and ``run`` of the runs that belong to a host's pages in general, not to one text and its copies."""
-    pages = texts.groupBy("host", "page").agg(F.first("runs").alias("runs"))
-    runs = written(pages.select("host", "page", F.explode(F.array_distinct("runs")).alias("run")), "page-runs")
-    sizes = runs.groupBy("host", "page").agg(F.count("*").alias("size"))
-    tallies = runs.groupBy("host", "run").agg(F.min("page").alias("first"), F.count("*").alias("pages"))
+    sizes = shared.where("size IS NOT NULL").select("host", "page")
+    hosts = written(sizes.groupBy("host").agg(F.count("*").alias("of")), "hosts")
     template = (F.col("pages") >= TEMPLATE_PAGES) & (2 * F.col("pages") >= F.col("of"))
-    own = runs.join(tallies, ["host", "run"]).join(sizes.groupBy("host").agg(F.count("*").alias("of")), "host").where(~template)
-    own = written(own.select("page", "run", "first"), "own-runs")
+    own = F.collect_list(F.when(~template, F.struct("run", "first"))).alias("own")
+    pages = shared.join(hosts, "host").groupBy("page").agg(own, (F.max("size") - F.count_if(template)).alias("all"))
+    # Copies have over half of their own runs in common, so only such pages are compared.
+    pages = written(pages.where(2 * F.size("own") > F.col("all")), "close-pages")
     # A page is compared with the first page of each run, if that one leads a tenth of its runs: ten pages at most.
-    others = own.groupBy("page").agg(F.collect_list("run").alias("runs"))
-    led = own.groupBy("page", "first").agg(F.count("*").alias("led")).where("page != first")
-    pairs = led.join(others, "page").where(10 * F.col("led") >= F.size("runs"))
-    pairs = pairs.join(others.select(F.col("page").alias("first"), F.col("runs").alias("first_runs")), "first")
-    pairs = pairs.select("page", "first", F.size(F.array_intersect("runs", "first_runs")).alias("both"), F.greatest(F.size("runs"), F.size("first_runs")).alias("all"))
+    led = pages.select("page", "all", F.explode("own.first").alias("first")).groupBy("page", "all", "first").agg(F.count("*").alias("led"))
+    led = led.where((F.col("page") != F.col("first")) & (10 * F.col("led") >= F.col("all"))).select("page", "first")
+    pairs = led.join(pages.select("page", F.col("own.run").alias("runs"), "all"), "page")
+    pairs = pairs.join(pages.select(F.col("page").alias("first"), F.col("own.run").alias("first_runs"), F.col("all").alias("first_all")), "first")
+    pairs = pairs.select("page", "first", F.size(F.array_intersect("runs", "first_runs")).alias("both"), F.greatest("all", "first_all").alias("all"))
     copies = pairs.where((2 * F.col("both") > F.col("all")) & (F.col("all") - F.col("both") <= F.greatest(F.col("all") / 10, F.lit(2 * RUN_WORDS))))
-    roots = component_roots(copies, "page", "first").withColumnRenamed("node", "page")
+    roots = written(component_roots(copies, "page", "first").withColumnRenamed("node", "page"), "copies")
     original = F.coalesce("root", "page").alias("original")
     originals = sizes.join(roots, "page", "left").select("host", original).distinct().groupBy("host").agg(F.count("*").alias("of"))
-    found = runs.join(roots, "page", "left").select("host", "run", original).distinct().groupBy("host", "run").agg(F.count("*").alias("on")).where(F.col("on") >= LEAST_PAGES)
-    return found.join(originals, "host").where(10 * F.col("on") >= F.col("of")).select("host", "run")
-
-
-def _covered_words(pages: DataFrame) -> DataFrame:
-    """``row`` and ``spans`` of pages with boilerplate: sorted, separate ranges of words, the end exclusive, over all blocks in a row."""
-    stream = F.flatten(F.transform("blocks", lambda b: F.split(b["text"], " ")))
-    streams = pages.select("row", "host", stream.alias("words")).where(F.size("words") >= RUN_WORDS)
-    starts = F.sequence(F.lit(1), F.size("words") - RUN_WORDS + 1)
-    runs = F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, RUN_WORDS)))
-    # Pages that are copies of each other count as one.
-    texts = written(streams.select("row", "host", F.xxhash64("host", "words").alias("page"), runs.alias("runs")), "runs")
-    suffixes = texts.select("row", "host", F.posexplode("runs").alias("at", "run"))
-    covered = suffixes.join(_boilerplate(texts), ["host", "run"]).select("row", "at")
-    # Runs that touch or overlap are one range: it begins where the run before ended earlier.
-    order = Window.partitionBy("row").orderBy("at")
-    covered = covered.withColumn("first", F.coalesce(F.col("at") > F.lag("at").over(order) + RUN_WORDS, F.lit(True)).cast("int"))
-    covered = covered.withColumn("range", F.sum("first").over(order))
-    ranges = covered.groupBy("row", "range").agg(F.struct(F.min("at").alias("start"), (F.max("at") + RUN_WORDS).alias("end")).alias("span"))
-    return ranges.groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    found = shared.where(F.col("pages") >= LEAST_PAGES).join(roots, "page", "left").select("host", "run", original).distinct()
+    found = found.groupBy("host", "run").agg(F.count("*").alias("on")).where(F.col("on") >= LEAST_PAGES)
+    return written(found.join(originals, "host").where(10 * F.col("on") >= F.col("of")).select("host", "run"), "boilerplate")
+
+
+def _repeated_runs(pages: DataFrame) -> DataFrame:
+    """``page`` and ``gone``, the keys of its runs that are boilerplate, of the pages that have any.
+
+    A page sends its runs to the parts of its host, one for each bucket. Only
+    runs that several pages have go on from there.
+    """
+    read = F.arrow_udf(_page_runs, "struct<page: long, runs: array<array<int>>>")
+    runs = pages.select("host", read("host", "html").alias("read")).select("host", "read.page", F.posexplode("read.runs").alias("bucket", "runs"))
+    part = F.col("host").bitwiseOR(F.col("bucket").cast("long")).alias("part")
+    parts = runs.where(F.size("runs") > 0).select(part, "page", "runs").repartition("part").sortWithinPartitions("part")
+    shared = written(parts.mapInArrow(_shared_runs, SHARED), "shared-runs")
+    found = shared.select("host", "page", "run").join(_boilerplate(shared), ["host", "run"])
+    return written(found.groupBy("page").agg(F.collect_list("run").alias("gone")), "repeated")
 
 
 def without_spans(blocks: list[Block], spans: list[tuple[int, int]]) -> list[Block]:
@@ -255,6 +347,23 @@ def without_spans(blocks: list[Block], spans: list[tuple[int, int]]) -> list[Blo
     return [b._replace(text=" ".join(compress(own, islice(stays, len(own))))) for b, own in zip(blocks, words, strict=True)]
 
 
+def main_text(blocks: list[Block], gone: list[int]) -> str:
+    """The main text of a page, given the keys of its runs that are boilerplate.
+
+    What is left without them says which part it is. If that is a marked one, or
+    if a mark decides on the whole page, its text is whole.
+    """
+    left = blocks
+    if gone:
+        starts = np.flatnonzero(np.isin(run_keys(word_hashes(_stream(blocks))[0]), gone)).tolist()
+        left = without_spans(blocks, [(at, at + RUN_WORDS) for at in starts])
+    chosen, sure = story(left)
+    if gone and not sure:
+        marked, sure = story(blocks)
+        chosen = marked if sure else chosen
+    return "\n".join(text for i in chosen if (text := (blocks if sure else left)[i].text))
+
+
 def main_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """One row per page: ``page_id``, ``url`` and ``text``, blocks joined by line ends.
 
@@ -262,36 +371,22 @@ def main_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", htm
     Rows that repeat a page are rows of the result, too, and count as one page of
     their host.
     """
-
     kind = pa.list_(pa.struct([("text", pa.string()), ("part", pa.int32()), ("element", pa.int32()), ("links", pa.bool_())]))
-    blocks_type = "array<struct<text: string, part: int, element: int, links: boolean>>"
-
-    @F.arrow_udf(f"struct<text: string, blocks: {blocks_type}>")
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            rows = []
-            for page in batch.to_pylist():
-                blocks = blocks_of(page or "")
-                chosen, sure = story(blocks)
-                text = "\n".join(blocks[i].text for i in chosen)
-                rows.append({"text": text, "blocks": None if sure or not blocks else [b._asdict() for b in blocks]})
-            yield pa.array(rows, pa.struct([("text", pa.string()), ("blocks", kind)]))
+
+    @F.arrow_udf("struct<page: long, blocks: array<struct<text: string, part: int, element: int, links: boolean>>>")
+    def read(hosts: pa.Array, html: pa.Array) -> pa.Array:
+        blocks = [blocks_of(page or "") for page in html.to_pylist()]
+        keys = [_page_key(host, _stream(page)) for host, page in zip(hosts.to_pylist(), blocks, strict=True)]
+        return pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array([[b._asdict() for b in page] for page in blocks], kind)], ["page", "blocks"])
 
     @F.arrow_udf("string")
-    def judge(blocks: pa.Array, spans: pa.Array) -> pa.Array:
-        texts = []
-        for page, gone in zip(blocks.to_pylist(), spans.to_pylist(), strict=True):
-            page = [Block(**b) for b in page]
-            left = without_spans(page, [(s["start"], s["end"]) for s in gone or ()])
-            chosen, sure = story(left)
-            # A marked article is whole, whatever others repeat of it.
-            texts.append("\n".join(text for i in chosen if (text := (page if sure else left)[i].text)))
-        return pa.array(texts, pa.string())
-
-    pages = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), read(F.col(html)).alias("read"))
-    pages = written(pages.select("page_id", "url", "read.text", "read.blocks", F.monotonically_increasing_id().alias("row")), "pages")
-    unsure = pages.where("blocks IS NOT NULL")
-    found = _covered_words(unsure.select("row", host_of(F.col("url")).alias("host"), "blocks"))
-    judged = unsure.select("row", "page_id", "url", "blocks").join(found, "row", "left")
-    # Texts of marked articles stay where they are.
-    return pages.where("blocks IS NULL").select("page_id", "url", "text").unionByName(judged.select("page_id", "url", judge("blocks", "spans").alias("text")))
+    def judge(blocks: pa.Array, gone: pa.Array) -> pa.Array:
+        pages = ([Block(**b) for b in page] for page in blocks.to_pylist())
+        return pa.array([main_text(page, runs or []) for page, runs in zip(pages, gone.to_pylist(), strict=True)], pa.string())
+
+    # The lowest bits are for the bucket.
+    host = F.xxhash64(host_of(F.col(url))).bitwiseAND(F.lit(-PARTS_OF_HOST).cast("long"))
+    pages = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), host.alias("host"), F.col(html).alias("html"))
+    texts = pages.select("page_id", "url", read("host", "html").alias("read")).select("page_id", "url", "read.page", "read.blocks")
+    # Few pages with boilerplate are broadcast, so that texts stay where they are.
+    return texts.join(_repeated_runs(pages), "page", "left").select("page_id", "url", judge("blocks", "gone").alias("text"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from gridtrace.llm import html_text
@@ -132,3 +133,39 @@ def test_unmarked_pages_equal_plain_search(spark):
     assert any(len(expected[url].split()) < len(words) for url, words in pages.items())
     got = texts_of(spark, {url: f"<p>{' '.join(words[:200])}</p><div>{' '.join(words[200:])}</div>" for url, words in pages.items()})
     assert {url: text.replace("\n", " ") for url, text in got.items()} == expected
+
+
+def test_pages_with_a_marked_article_tell_what_their_host_repeats(spark):
+    notice = essay(1, 80)
+    own = {f"a.org/{i}": essay(10 + i) for i in range(4)}
+    pages = {url: f"<div>{notice}</div><article>{text}</article>" for url, text in own.items()}
+    pages["a.org/0"] = f"<div><p>{notice}</p><p>{own['a.org/0']}</p></div>"
+    assert texts_of(spark, pages) == own
+
+
+def test_an_article_of_repeated_text_is_whole(spark):
+    notice = essay(1, 80)
+    pages = {f"a.org/{i}": f"<article>{notice}</article><p>{essay(10 + i, 20)}</p>" for i in range(12)}
+    assert texts_of(spark, pages) == dict.fromkeys(pages, notice)
+
+
+@pytest.mark.parametrize("at_once", [1, 40, 10**6])
+def test_shared_runs_dont_depend_on_batches(monkeypatch, at_once):
+    monkeypatch.setattr(html_text, "RUNS_AT_ONCE", at_once)
+    draw, of_host = random.Random(3), html_text.PARTS_OF_HOST
+    rows, seen, expected = [], {}, set()
+    for host in (-2 * of_host, 0, 5 * of_host):
+        for page in range(host, host + 9):
+            runs = {bucket: draw.sample(range(-20, 20), draw.randrange(1, 6)) for bucket in (0, 3, 15)}
+            number = sum(map(len, runs.values()))
+            # Some pages have a copy.
+            rows += [(host + bucket, page, own) for bucket, own in [*runs.items(), (html_text.BUCKETS, [number])]] * draw.choice([1, 2])
+            expected.add((host, page, None, None, None, number))
+            for bucket, own in runs.items():
+                for run in own:
+                    seen.setdefault((host, bucket << html_text.KEY_BITS | run % 2**32), set()).add(page)
+    expected |= {(host, page, run, min(pages), len(pages), None) for (host, run), pages in seen.items() if len(pages) > 1 for page in pages}
+    rows.sort(key=lambda row: row[0])
+    table = pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int32())))], ["part", "page", "runs"])
+    got = [tuple(row.values()) for batch in html_text._shared_runs(iter(table.to_batches(7))) for row in batch.to_pylist()]
+    assert len(got) == len(set(got)) and set(got) == expected
